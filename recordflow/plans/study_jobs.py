@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from recordflow.plans import studies as st
+from recordflow.plans import study_reports as rep
 from recordflow.session import new_run_dir
 from recordflow.sources.jsonl import read_json_lines, write_json_fanout, write_json_lines
 from recordflow.sources.tables import STUDY_TABLES, read_tables
@@ -87,3 +88,90 @@ def document_schema(arrays: bool = False) -> T.StructType:
     return T.StructType(
         [T.StructField(c, st._type(c, arrays), True) for c in st.DOCUMENT_COLUMNS]
     )
+
+
+# --- reports --------------------------------------------------------------------
+
+def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.latest_study_versions(read_tables(spark, data_dir, ["studies"])["studies"])
+
+
+def duplicate_study_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rep.duplicate_study_keys(study_tables(spark, data_dir)["studies"])
+
+
+def orphan_child_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rep.orphan_child_rows(spark, study_tables(spark, data_dir))
+
+
+def invalid_study_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreadable date texts, written as a quarantine table and returned."""
+    rejected = rep.invalid_study_dates(study_tables(spark, data_dir)["studies"])
+    path = f"{new_run_dir(spark, 'study-date-quarantine')}/invalid_dates"
+    rejected.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
+
+
+def studies_by_status_phase_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rep.studies_by_status_phase(_latest(spark, data_dir))
+
+
+def condition_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rep.condition_frequency(study_tables(spark, data_dir)["conditions"])
+
+
+def top_conditions_by_phase_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rep.top_conditions_by_phase(_latest(spark, data_dir), study_tables(spark, data_dir)["conditions"])
+
+
+def sponsor_portfolio_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rep.sponsor_portfolio(study_tables(spark, data_dir)["sponsors"])
+
+
+def country_site_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rep.country_site_counts(study_tables(spark, data_dir)["facilities"])
+
+
+def enrollment_by_condition_term_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rep.enrollment_by_condition_term(
+        _latest(spark, data_dir), study_tables(spark, data_dir)["browse_terms"]
+    )
+
+
+def trial_durations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rep.trial_durations(_latest(spark, data_dir))
+
+
+def approx_duration_quantiles_by_phase_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rep.approx_duration_quantiles_by_phase(rep.trial_durations(_latest(spark, data_dir)))
+
+
+def outcome_type_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rep.outcome_type_variants(study_tables(spark, data_dir)["design_outcomes"])
+
+
+def condition_term_agreement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = study_tables(spark, data_dir)
+    return rep.condition_term_agreement(_latest(spark, data_dir), t["conditions"], t["browse_terms"])
+
+
+def intervention_synonyms_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rep.intervention_synonyms(study_tables(spark, data_dir)["interventions"])
+
+
+def largest_site_networks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = study_tables(spark, data_dir)
+    return rep.largest_site_networks(t["studies"], t["facilities"])
+
+
+def study_child_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rep.study_child_counts(study_tables(spark, data_dir))
+
+
+def sponsor_network_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rep.sponsor_network_components(study_tables(spark, data_dir)["sponsors"])
+
+
+def linked_registrations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = study_tables(spark, data_dir)
+    return rep.linked_registrations(t["studies"], t["id_information"])

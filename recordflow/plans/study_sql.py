@@ -254,3 +254,175 @@ LEFT JOIN site ON site.nct_id = s.nct_id
 UNION ALL
 {orphans_sql(_DETAIL_COLS)}
 """
+
+
+# --- study reports -------------------------------------------------------------
+
+
+def norm_sql(x: str) -> str:
+    """NFC, white-space runs collapsed, trimmed, lower-cased; NULL when empty."""
+    return f"NULLIF(lower(trim(regexp_replace(nfc_normalize({x}), '\\s+', ' ', 'g'))), '')"
+
+
+LATEST_CTE = f"latest AS ({LATEST_STUDY_VERSIONS_SQL})"
+
+DUPLICATE_STUDY_KEYS_SQL = f"""
+SELECT nct_id, count(*) AS rows, count(DISTINCT s) AS distinct_rows,
+  max({date_sql('last_update_posted_date')}) AS latest_update
+FROM (SELECT *, studies AS s FROM studies) GROUP BY nct_id HAVING count(*) >= 2
+"""
+
+_CHILDREN = ["conditions", "browse_terms", "interventions", "id_information", "sponsors",
+             "design_outcomes", "facilities", "designs"]
+
+ORPHAN_CHILD_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) FILTER (WHERE nct_id IS NULL) AS null_key_rows, "
+    f"count(*) FILTER (WHERE nct_id IS NOT NULL AND {_orphan(t)}) AS orphan_rows, "
+    f"count(DISTINCT nct_id) FILTER (WHERE nct_id IS NOT NULL AND {_orphan(t)}) AS orphan_keys "
+    f"FROM {t}"
+    for t in _CHILDREN
+)
+
+_DATE_COLUMNS = ["start_date", "study_first_posted_date", "last_update_posted_date",
+                 "results_first_posted_date", "primary_completion_date", "completion_date"]
+
+INVALID_STUDY_DATES_SQL = "\nUNION ALL\n".join(
+    f"SELECT nct_id, '{c}' AS column_name, {c} AS raw_text FROM studies "
+    f"WHERE {c} IS NOT NULL AND trim({c}) <> '' AND {date_sql(c)} IS NULL"
+    for c in _DATE_COLUMNS
+)
+
+STUDIES_BY_STATUS_PHASE_SQL = f"""WITH {LATEST_CTE}
+SELECT overall_status, phase, count(*) AS studies FROM latest GROUP BY overall_status, phase
+"""
+
+CONDITION_FREQUENCY_SQL = f"""
+SELECT {norm_sql('name')} AS condition, count(DISTINCT nct_id) AS studies, count(*) AS mentions,
+  count(DISTINCT name) AS spellings
+FROM conditions WHERE {norm_sql('name')} IS NOT NULL GROUP BY 1
+"""
+
+TOP_CONDITIONS_BY_PHASE_SQL = f"""WITH {LATEST_CTE},
+c AS (SELECT l.phase, {norm_sql('c.name')} AS condition, count(DISTINCT l.nct_id) AS studies
+      FROM latest l JOIN conditions c ON c.nct_id = l.nct_id
+      WHERE {norm_sql('c.name')} IS NOT NULL GROUP BY 1, 2)
+SELECT phase, rank::INTEGER AS rank, condition, studies FROM (
+  SELECT *, row_number() OVER (PARTITION BY phase ORDER BY studies DESC, condition ASC) AS rank
+  FROM c) WHERE rank <= 10
+"""
+
+SPONSOR_PORTFOLIO_SQL = f"""
+SELECT {norm_sql('name')} AS sponsor, count(DISTINCT nct_id) AS studies,
+  count(DISTINCT nct_id) FILTER (WHERE lead_or_collaborator = 'lead') AS lead_studies,
+  list_sort(list(DISTINCT agency_class) FILTER (WHERE agency_class IS NOT NULL)) AS classes
+FROM sponsors WHERE {norm_sql('name')} IS NOT NULL GROUP BY 1
+"""
+
+COUNTRY_SITE_COUNTS_SQL = """
+SELECT country, count(*) AS sites, count(DISTINCT nct_id) AS studies,
+  count(DISTINCT state) AS states FROM facilities GROUP BY country
+"""
+
+ENROLLMENT_BY_CONDITION_TERM_SQL = f"""WITH {LATEST_CTE},
+t AS (SELECT DISTINCT mesh_term, nct_id FROM browse_terms
+      WHERE vocabulary = 'condition' AND mesh_term IS NOT NULL)
+SELECT t.mesh_term, count(*) AS studies, count(l.enrollment) AS enrolled_studies,
+  sum(l.enrollment)::BIGINT AS total_enrollment,
+  CASE WHEN count(l.enrollment) > 0 THEN sum(l.enrollment)::DOUBLE / count(l.enrollment) END
+    AS mean_enrollment
+FROM t JOIN latest l ON l.nct_id = t.nct_id GROUP BY t.mesh_term
+"""
+
+TRIAL_DURATIONS_SQL = f"""WITH {LATEST_CTE}
+SELECT nct_id, phase, {date_sql('start_date')} AS start,
+  {date_sql('primary_completion_date')} AS primary_completion,
+  ({date_sql('primary_completion_date')} - {date_sql('start_date')})::INTEGER AS days
+FROM latest
+"""
+
+OUTCOME_TYPE_VARIANTS_SQL = """
+SELECT outcome_type, count(*) AS rows, count(DISTINCT nct_id) AS studies,
+  lower(trim(outcome_type)) AS normalised,
+  coalesce(outcome_type = 'primary', FALSE) AS counted_as_primary
+FROM design_outcomes GROUP BY outcome_type
+"""
+
+CONDITION_TERM_AGREEMENT_SQL = f"""WITH {LATEST_CTE},
+c AS (SELECT DISTINCT nct_id, {norm_sql('name')} AS t FROM conditions
+      WHERE {norm_sql('name')} IS NOT NULL),
+m AS (SELECT DISTINCT nct_id, {norm_sql('mesh_term')} AS t FROM browse_terms
+      WHERE vocabulary = 'condition' AND {norm_sql('mesh_term')} IS NOT NULL)
+SELECT l.nct_id,
+  (SELECT count(*) FROM c WHERE c.nct_id = l.nct_id)::INTEGER AS conditions,
+  (SELECT count(*) FROM m WHERE m.nct_id = l.nct_id)::INTEGER AS terms,
+  (SELECT count(*) FROM c JOIN m ON m.nct_id = c.nct_id AND m.t = c.t
+   WHERE c.nct_id = l.nct_id)::INTEGER AS matched
+FROM latest l
+"""
+
+INTERVENTION_SYNONYMS_SQL = f"""
+WITH n AS (SELECT {norm_sql('name')} AS name, nct_id, other_names FROM interventions
+           WHERE {norm_sql('name')} IS NOT NULL),
+s AS (SELECT name, {norm_sql('syn')} AS syn FROM (SELECT name, unnest(other_names) AS syn FROM n)),
+agg AS (SELECT name, list_sort(list(DISTINCT syn) FILTER (WHERE syn IS NOT NULL)) AS synonyms
+        FROM s GROUP BY name)
+SELECT c.name, c.rows, c.studies, coalesce(agg.synonyms, []::VARCHAR[]) AS synonyms
+FROM (SELECT name, count(*) AS rows, count(DISTINCT nct_id) AS studies FROM n GROUP BY name) c
+LEFT JOIN agg ON agg.name = c.name
+"""
+
+LARGEST_SITE_NETWORKS_SQL = """
+WITH c AS (SELECT k.nct_id, count(f.id) AS sites, count(DISTINCT f.country) AS countries
+           FROM (SELECT DISTINCT nct_id FROM studies) k LEFT JOIN facilities f
+           ON f.nct_id = k.nct_id GROUP BY k.nct_id)
+SELECT rank::INTEGER AS rank, nct_id, sites, countries FROM (
+  SELECT *, row_number() OVER (ORDER BY sites DESC, nct_id ASC) AS rank FROM c)
+WHERE rank <= 100
+"""
+
+STUDY_CHILD_COUNTS_SQL = """
+SELECT k.nct_id,
+  (SELECT count(*) FROM conditions x WHERE x.nct_id = k.nct_id) AS conditions,
+  (SELECT count(*) FROM browse_terms x WHERE x.nct_id = k.nct_id AND vocabulary = 'condition')
+    AS condition_terms,
+  (SELECT count(*) FROM browse_terms x WHERE x.nct_id = k.nct_id AND vocabulary = 'intervention')
+    AS intervention_terms,
+  (SELECT count(*) FROM interventions x WHERE x.nct_id = k.nct_id) AS interventions,
+  (SELECT coalesce(sum(coalesce(len(other_names), 0)), 0) FROM interventions x
+    WHERE x.nct_id = k.nct_id)::BIGINT AS other_names,
+  (SELECT count(*) FROM id_information x WHERE x.nct_id = k.nct_id) AS ids,
+  (SELECT count(*) FROM sponsors x WHERE x.nct_id = k.nct_id) AS sponsors,
+  (SELECT count(*) FROM design_outcomes x WHERE x.nct_id = k.nct_id AND outcome_type = 'primary')
+    AS primary_outcomes,
+  (SELECT count(*) FROM design_outcomes x WHERE x.nct_id = k.nct_id) AS outcomes,
+  (SELECT count(*) FROM facilities x WHERE x.nct_id = k.nct_id) AS facilities,
+  (SELECT count(*) FROM designs x WHERE x.nct_id = k.nct_id) AS designs
+FROM (SELECT DISTINCT nct_id FROM studies) k
+"""
+
+SPONSOR_NETWORK_COMPONENTS_SQL = f"""
+WITH RECURSIVE s AS (SELECT DISTINCT nct_id, {norm_sql('name')} AS sponsor FROM sponsors
+                     WHERE {norm_sql('name')} IS NOT NULL),
+nodes AS (SELECT DISTINCT sponsor AS node FROM s),
+edges AS (SELECT DISTINCT a.sponsor AS src, b.sponsor AS dst FROM s a JOIN s b
+          ON a.nct_id = b.nct_id AND a.sponsor <> b.sponsor WHERE a.nct_id IS NOT NULL),
+reach(node, comp) AS (SELECT node, node FROM nodes
+                      UNION SELECT e.dst, r.comp FROM reach r JOIN edges e ON e.src = r.node),
+comp AS (SELECT node, min(comp) AS network FROM reach GROUP BY node)
+SELECT node AS sponsor, network, count(*) OVER (PARTITION BY network) AS size FROM comp
+"""
+
+LINKED_REGISTRATIONS_SQL = """
+WITH RECURSIVE l AS (SELECT DISTINCT i.nct_id, upper(trim(i.id_value)) AS ident
+                     FROM id_information i
+                     WHERE upper(trim(i.id_value)) <> ''
+                       AND EXISTS (SELECT 1 FROM studies s WHERE s.nct_id = i.nct_id)),
+nodes AS (SELECT DISTINCT nct_id AS node FROM l),
+edges AS (SELECT DISTINCT a.nct_id AS src, b.nct_id AS dst FROM l a JOIN l b
+          ON a.ident = b.ident AND a.nct_id <> b.nct_id),
+reach(node, comp) AS (SELECT node, node FROM nodes
+                      UNION SELECT e.dst, r.comp FROM reach r JOIN edges e ON e.src = r.node),
+comp AS (SELECT node, min(comp) AS group_id FROM reach GROUP BY node),
+sized AS (SELECT node, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM comp)
+SELECT node AS nct_id, group_id, group_size FROM sized WHERE group_size >= 2
+"""
