@@ -183,3 +183,23 @@ def merge_batch_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     groups, _ = mg.migrate_replies(rsvps, lk.event_org_lookup(rsvps, _orgs(spark, data_dir)), f"{run}/archive")
     updates = lg.completion_updates(mg.batch_totals(groups))
     return write_ledger(lg.merge_batch_counts(_ledger(spark, data_dir), updates), f"{run}/ledger")
+
+
+def run_next_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim, check, migrate and record the next pending batch."""
+    from recordflow.plans.batch_runs import run_batches
+
+    return run_batches(
+        _ledger(spark, data_dir), _rsvps(spark, data_dir), _orgs(spark, data_dir),
+        new_run_dir(spark, "next-batch"), only_next=True,
+    )
+
+
+def run_pending_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim, check, migrate and record every pending batch in one run."""
+    from recordflow.plans.batch_runs import run_batches
+
+    return run_batches(
+        _ledger(spark, data_dir), _rsvps(spark, data_dir), _orgs(spark, data_dir),
+        new_run_dir(spark, "pending-batches"),
+    )

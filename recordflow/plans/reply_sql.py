@@ -244,3 +244,29 @@ SELECT coalesce(b.process_id, t.batch_id) AS process_id, b.data_key, b.verified_
   b.lookup_keys, b.created_at
 FROM batches b FULL JOIN t ON t.batch_id = b.process_id
 """
+
+
+def _run_sql(claimed: str) -> str:
+    return f"""
+WITH claimed AS ({claimed}),
+valid AS (SELECT process_id FROM claimed WHERE ({VERDICT_SQL}) = 'ok'),
+r AS (SELECT batch_id, {lenient_event_sql('event_id')} AS ev FROM rsvps
+      WHERE batch_id IN (SELECT process_id FROM valid)),
+stats AS (SELECT v.process_id, count(r.batch_id)::BIGINT AS records,
+            count(DISTINCT r.ev)::BIGINT AS keys,
+            count(r.batch_id) FILTER (WHERE r.ev IS NULL) AS invalid
+          FROM valid v LEFT JOIN r ON r.batch_id = v.process_id GROUP BY v.process_id),
+ok AS (SELECT * FROM stats WHERE invalid = 0)
+SELECT b.process_id, b.data_key, b.verified_status,
+  CASE WHEN ok.process_id IS NOT NULL THEN 'COMPLETED' ELSE b.migrated_status END AS migrated_status,
+  CASE WHEN ok.process_id IS NOT NULL THEN coalesce(b.migrated_count, 0) + ok.records
+       ELSE b.migrated_count END AS migrated_count,
+  CASE WHEN ok.process_id IS NOT NULL THEN 0 ELSE b.store_count END AS store_count,
+  CASE WHEN ok.process_id IS NOT NULL THEN ok.keys ELSE b.keys_count END AS keys_count,
+  b.lookup_keys, b.created_at
+FROM batches b LEFT JOIN ok ON ok.process_id = b.process_id
+"""
+
+
+RUN_NEXT_BATCH_SQL = _run_sql(f"SELECT * FROM batches WHERE {_CLAIMABLE} ORDER BY process_id LIMIT 1")
+RUN_PENDING_BATCHES_SQL = _run_sql(f"SELECT * FROM batches WHERE {_CLAIMABLE}")

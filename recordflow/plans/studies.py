@@ -278,7 +278,20 @@ def orphan_records(
 # --- documents ------------------------------------------------------------------
 
 
-def latest_study_versions(studies: DataFrame) -> DataFrame:
+def study_version(studies: DataFrame) -> Column:
+    """Ordering of study exports: parsed ``last_update_posted_date`` (NULL lowest),
+    then the remaining columns in table order (NULL lowest)."""
+    rest = [c for c in studies.columns if c not in ("nct_id", "_version")]
+    return F.struct(
+        parse_registry_date("last_update_posted_date").alias("_updated"),
+        *[F.col(c) for c in rest if c != "eligibility"],
+        *[F.col("eligibility")[f].alias(f"_e_{f}") for f in
+          ("gender", "gender_description", "minimum_age", "maximum_age")],
+        F.col("eligibility"),
+    )
+
+
+def latest_study_versions(studies: DataFrame, *, with_version: bool = False) -> DataFrame:
     """Newest export of each study, one row per ``nct_id``, with ``versions``.
 
     The greatest parsed ``last_update_posted_date`` wins (NULL lowest); ties go
@@ -287,15 +300,10 @@ def latest_study_versions(studies: DataFrame) -> DataFrame:
     study repeated many times never gathers its rows in one place.
     """
     rest = [c for c in studies.columns if c != "nct_id"]
-    order = F.struct(
-        parse_registry_date("last_update_posted_date").alias("_updated"),
-        *[F.col(c) for c in rest if c != "eligibility"],
-        *[F.col("eligibility")[f].alias(f"_e_{f}") for f in
-          ("gender", "gender_description", "minimum_age", "maximum_age")],
-        F.col("eligibility"),
-    )
+    order = F.struct(study_version(studies).alias("_version"), *[F.col(c) for c in rest])
     agg = studies.groupBy("nct_id").agg(F.max(order).alias("_best"), F.count(F.lit(1)).alias("versions"))
-    return agg.select("nct_id", *[F.col(f"_best.{c}").alias(c) for c in rest], "versions")
+    extra = [F.col("_best._version").alias("_version")] if with_version else []
+    return agg.select("nct_id", *[F.col(f"_best.{c}").alias(c) for c in rest], "versions", *extra)
 
 
 def study_documents(
@@ -304,6 +312,7 @@ def study_documents(
     orphans: str = "null_key",
     arrays: bool = False,
     latest: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The 26-column study documents.
 
@@ -312,12 +321,13 @@ def study_documents(
     rows with a NULL key stay keyless) or ``'drop'``.
     ``arrays``: deliver the five condition and intervention lists as arrays.
     ``latest``: build from each study's newest export only.
+    ``carry``: extra ``studies`` columns passed through (NULL on orphan records).
     """
     if orphans not in ("null_key", "keep_key", "drop"):
         raise ValueError(f"unknown orphan policy: {orphans}")
     studies = tables["studies"]
     if latest:
-        studies = latest_study_versions(studies).drop("versions")
+        studies = latest_study_versions(studies, with_version="_version" in carry).drop("versions")
     lists = child_lists(tables, ALL_KINDS)
     list_cols = _list_exprs(ALL_KINDS, arrays)
 
@@ -329,10 +339,17 @@ def study_documents(
     parent = studies.select(
         *[e.alias(c) for c, e in _study_columns().items()],
         *[e.alias(c) for c, e in _eligibility_columns().items()],
+        *[F.col(c) for c in carry],
     )
     known = parent.join(per_key, "NCT_Number", "left")
     known = known.withColumn("_d", F.explode_outer("_design")).withColumn("Designs", F.col("_d.v1"))
-    known = _fill(known.select(*DOCUMENT_COLUMNS), FILLED_COLUMNS)
+    known = _fill(known.select(*DOCUMENT_COLUMNS, *carry), FILLED_COLUMNS)
+    if carry:
+        orphan_cols = [F.col(c) for c in DOCUMENT_COLUMNS] + [
+            F.lit(None).cast(known.schema[c].dataType).alias(c) for c in carry
+        ]
+    else:
+        orphan_cols = [F.col(c) for c in DOCUMENT_COLUMNS]
     if orphans == "drop":
         return known
 
@@ -340,6 +357,7 @@ def study_documents(
     if orphans == "null_key":
         return known.unionByName(
             orphan_records(lists, parent_keys, ALL_KINDS, DOCUMENT_COLUMNS, arrays=arrays)
+            .select(*orphan_cols)
         )
 
     # keep_key: unknown non-NULL keys merge into one record per design row
@@ -412,3 +430,26 @@ def details_block(tables: dict[str, DataFrame]) -> DataFrame:
     return known.unionByName(
         orphan_records(lists, studies.select("nct_id"), DETAIL_KINDS, DETAILS_BLOCK_COLUMNS)
     )
+
+
+def merge_documents(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Upsert documents carrying a ``_version`` column into an existing table.
+
+    Per ``NCT_Number`` the side holding the newer study version wins, all its
+    records together (ties go to the incoming side), so versions can arrive in
+    any order.  Keyless orphan records are replaced wholesale by the incoming
+    ones.
+    """
+    key = "NCT_Number"
+    inc = incoming.where(F.col(key).isNotNull()).groupBy(key).agg(F.max("_version").alias("_vi"))
+    old = existing.where(F.col(key).isNotNull()).groupBy(key).agg(F.max("_version").alias("_ve"))
+    decide = inc.join(old, key, "full").select(
+        key, (F.col("_ve").isNull() | (F.col("_vi") >= F.col("_ve"))).alias("_take_incoming")
+    )
+    take_new = decide.where("_take_incoming").select(key)
+    keep_old = decide.where(~F.col("_take_incoming")).select(key)
+    return (
+        existing.join(keep_old, key, "left_semi")
+        .unionByName(incoming.join(take_new, key, "left_semi"))
+        .unionByName(incoming.where(F.col(key).isNull()))
+    )

@@ -175,3 +175,37 @@ def sponsor_network_components_job(spark: SparkSession, data_dir: str) -> DataFr
 def linked_registrations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = study_tables(spark, data_dir)
     return rep.linked_registrations(t["studies"], t["id_information"])
+
+
+# --- publishing and upserts -----------------------------------------------------
+
+def upsert_document_table(
+    spark: SparkSession, current: str | None, incoming: DataFrame, new_path: str
+) -> DataFrame:
+    """Merge versioned documents into the table at ``current`` (if any) and write
+    the result as a new table version at ``new_path``; returns it read back."""
+    existing = spark.read.parquet(current) if current else incoming.limit(0)
+    st.merge_documents(existing, incoming).write.mode("errorifexists").parquet(new_path)
+    return spark.read.parquet(new_path)
+
+
+def latest_study_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents rebuilt from each study's newest export, upserted into a
+    document table keyed by registry number."""
+    incoming = st.study_documents(study_tables(spark, data_dir), latest=True, carry=("_version",))
+    table = upsert_document_table(
+        spark, None, incoming, f"{new_run_dir(spark, 'document-table')}/v1"
+    )
+    return table.drop("_version")
+
+
+def publish_study_documents_job(
+    spark: SparkSession, data_dir: str, *, delete_source: bool = False
+) -> DataFrame:
+    """Stage the study documents, then publish them in files near 1024 MB,
+    checking record counts; the staging folder is removed only when asked."""
+    from recordflow.sources.publish import stage_and_publish
+
+    docs = st.study_documents(study_tables(spark, data_dir))
+    run = new_run_dir(spark, "study-documents-publish")
+    return stage_and_publish(docs, f"{run}/staged", f"{run}/published", delete_staged=delete_source)

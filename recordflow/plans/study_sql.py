@@ -426,3 +426,8 @@ comp AS (SELECT node, min(comp) AS group_id FROM reach GROUP BY node),
 sized AS (SELECT node, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM comp)
 SELECT node AS nct_id, group_id, group_size FROM sized WHERE group_size >= 2
 """
+
+PUBLISH_STUDY_DOCUMENTS_SQL = (
+    f"WITH docs AS (WITH {LISTS_SQL}\n{_known_sql('studies')}\nUNION ALL\n{orphans_sql(_DOC_COLS)}) "
+    "SELECT count(*) AS source_records, count(*) AS published_records, 1::INTEGER AS files FROM docs"
+)

@@ -43,3 +43,14 @@ CASES = [
 @pytest.mark.parametrize("name,job,query", CASES, ids=[c[0] for c in CASES])
 def test_reply_job_matches_sql(spark, mid_dir, name, job, query):
     assert_matches_sql(job(spark, mid_dir), mid_dir, query)
+
+
+@pytest.mark.parametrize(
+    "name,job,query",
+    [
+        ("run_next_batch", rj.run_next_batch_job, sql.RUN_NEXT_BATCH_SQL),
+        ("run_pending_batches", rj.run_pending_batches_job, sql.RUN_PENDING_BATCHES_SQL),
+    ],
+)
+def test_batch_runs_match_sql(spark, mid_dir, name, job, query):
+    assert_matches_sql(job(spark, mid_dir), mid_dir, query)

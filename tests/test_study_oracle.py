@@ -27,3 +27,34 @@ def test_study_job_matches_sql(spark, mid_dir, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_study_job_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql):
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_latest_study_documents_matches_sql(spark, mid_dir):
+    assert_matches_sql(
+        study_jobs.latest_study_documents_job(spark, mid_dir), mid_dir, study_sql.LATEST_STUDY_DOCUMENTS_SQL
+    )
+
+
+def test_publish_study_documents_matches_sql(spark, mid_dir):
+    assert_matches_sql(
+        study_jobs.publish_study_documents_job(spark, mid_dir), mid_dir, study_sql.PUBLISH_STUDY_DOCUMENTS_SQL
+    )
+
+
+def test_arrays_join_back_to_text(spark, mid_dir):
+    """Joining each array with ',' gives the text documents exactly."""
+    from pyspark.sql import functions as F
+
+    from recordflow.plans import studies as st
+
+    tables = study_jobs.study_tables(spark, mid_dir)
+    arrays = st.study_documents(tables, arrays=True)
+    joined = arrays.select(
+        *[
+            F.when(F.col(c).isNotNull(), F.concat_ws(",", c)).alias(c) if c in st.ARRAY_COLUMNS else F.col(c)
+            for c in arrays.columns
+        ]
+    )
+    text = st.study_documents(tables)
+    assert joined.exceptAll(text).count() == 0
+    assert text.exceptAll(joined).count() == 0
