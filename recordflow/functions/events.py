@@ -12,9 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_MIN = -(2**31)
-INT_MAX = 2**31 - 1
-
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -26,15 +23,14 @@ def is_blank(col: Column | str) -> Column:
 
 
 def strict_int(col: Column | str) -> Column:
-    """The 32-bit value of strictly formatted integer text, else NULL."""
+    """The 32-bit value of strictly formatted integer text, else NULL.
+
+    The pattern check rules out everything Spark's lenient cast would accept
+    but the format forbids (spaces, decimal points); ``try_cast`` then yields
+    NULL on overflow.
+    """
     c = _c(col)
-    well_formed = c.rlike(r"^[+-]?[0-9]+$")
-    sign = F.when(c.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    digits = F.regexp_replace(F.regexp_replace(c, r"^[+-]", ""), r"^0+(?=[0-9])", "")
-    # at most ten significant digits fit, so the long cast below cannot overflow
-    value = F.when(F.length(digits) <= 10, F.concat(sign, digits).cast("bigint"))
-    in_range = value.between(INT_MIN, INT_MAX)
-    return F.when(well_formed & in_range, value.cast("int"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("int"))
 
 
 def event_verdict(col: Column | str) -> Column:
@@ -56,11 +52,8 @@ def lenient_event_number(col: Column | str) -> Column:
 def required_event_number(col: Column | str) -> Column:
     """Event number where blank text means 0 and any other bad text fails the job."""
     c = _c(col)
-    parsed = lenient_event_number(c)
-    return F.when(
-        parsed.isNull(),
-        F.raise_error(F.concat(F.lit("event id is not a 32-bit integer: '"), c, F.lit("'"))),
-    ).otherwise(parsed).cast("int")
+    failure = F.raise_error(F.concat(F.lit("event id is not a 32-bit integer: '"), c, F.lit("'")))
+    return F.coalesce(lenient_event_number(c), failure).cast("int")
 
 
 def archive_key(event_number: Column | str) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.events import lenient_event_number
 from recordflow.plans import ledger as lg
 from recordflow.plans.lookup import event_org_lookup
-from recordflow.plans.migration import archive_run
+from recordflow.plans.migration import archive_run, org_table
 from recordflow.sources.tables import SCHEMAS
 
 
@@ -79,7 +79,7 @@ def run_batches(
     archive_run(
         passed_records,
         f"{work_dir}/archive",
-        lookup=event_org_lookup(passed_records, rsvp_orgs),
+        lookup=org_table(event_org_lookup(passed_records, rsvp_orgs)),
     )
     final = lg.merge_batch_counts(ledger, lg.completion_updates(passed))
     return _write_ledger(spark, final, f"{work_dir}/ledger")
