@@ -203,3 +203,12 @@ def run_pending_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
         _ledger(spark, data_dir), _rsvps(spark, data_dir), _orgs(spark, data_dir),
         new_run_dir(spark, "pending-batches"),
     )
+
+
+def forecast_event_attendance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event: early reply counts, final yes count where the event is closed,
+    and the model's forecast of the final yes count."""
+    from recordflow.plans.forecast import forecast_event_attendance
+
+    forecasts, _ = forecast_event_attendance(_rsvps(spark, data_dir))
+    return forecasts
