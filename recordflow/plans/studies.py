@@ -14,11 +14,13 @@ Plan shape (what makes it scale):
 * Designs are collected as a per-study array in the same aggregation and
   exploded after the join, so a study with two designs yields two records
   without a second join.
-* The parent rows join the rolled-up table once (left join), so repeated
-  parent rows give repeated records (``n``, not ``n^4``).
-* Child rows whose ``nct_id`` is missing from ``studies`` (orphans) are found
-  with an anti join against the parent keys and emitted as keyless records,
-  one per child source and key, as the export format requires.  Alternative
+* The parent rows meet the rolled-up table in one full outer join on the key.
+  The rolled-up side is already hash-partitioned by the key, so only the
+  parent is shuffled: two exchanges for the whole job, each table scanned
+  once.  Repeated parent rows give repeated records (``n``, not ``n^4``).
+* One generator then emits, per joined row, either the study's records or,
+  for a child key missing from ``studies`` (an orphan), keyless records, one
+  per child source and key, as the export format requires.  Alternative
   orphan policies: ``'keep_key'`` merges them into one record per unknown key,
   ``'drop'`` discards them.
 """
@@ -97,10 +99,6 @@ def _type(col: str, arrays: bool) -> T.DataType:
     return _TYPES.get(col, T.StringType())
 
 
-def _null(col: str, arrays: bool) -> Column:
-    return F.lit(None).cast(_type(col, arrays))
-
-
 # --- tall child table ----------------------------------------------------------
 
 
@@ -211,70 +209,6 @@ def _study_columns() -> dict[str, Column]:
     return cols
 
 
-def _fill(df: DataFrame, columns: Sequence[str], when: Column | None = None) -> DataFrame:
-    exprs = []
-    for c in df.columns:
-        if c in columns:
-            filled = F.coalesce(F.col(c), F.lit(MISSING))
-            exprs.append((filled if when is None else F.when(when, filled).otherwise(F.col(c))).alias(c))
-        else:
-            exprs.append(F.col(c))
-    return df.select(*exprs)
-
-
-# --- orphan records -------------------------------------------------------------
-
-
-def _orphan_pieces(
-    kinds: Sequence[str], columns: Sequence[str], arrays: bool
-) -> Column:
-    """Array of keyless records, one per child source present in an orphan group
-    (and one per design row).  A hidden ``_details`` flag marks detail records,
-    which get the missing-value fill."""
-    lists = _list_exprs(kinds, arrays)
-    pieces = []
-
-    def record(values: dict[str, Column], details: bool) -> Column:
-        fields = [values.get(c, _null(c, arrays)).alias(c) for c in columns]
-        return F.struct(*fields, F.lit(details).alias("_details"))
-
-    for k in kinds:
-        if k == "design":
-            pieces.append(
-                F.transform(F.col("design"), lambda d: record({"Designs": d["v1"]}, True))
-            )
-            continue
-        values = {col: lists[col] for col, _, _ in KIND_COLUMNS[k] if col in columns}
-        if not values:
-            continue
-        pieces.append(F.array(F.when(F.size(F.col(k)) > 0, record(values, k in DETAIL_KINDS))))
-    return F.concat(*pieces)
-
-
-def orphan_records(
-    lists: DataFrame,
-    parent_keys: DataFrame,
-    kinds: Sequence[str],
-    columns: Sequence[str],
-    *,
-    arrays: bool = False,
-    fill: Sequence[str] = FILLED_COLUMNS,
-    only_null_key: bool = False,
-) -> DataFrame:
-    """Keyless records for child groups whose key is NULL or absent from the parent."""
-    if only_null_key:
-        orphans = lists.where(F.col("nct_id").isNull())
-    else:
-        orphans = lists.join(parent_keys, "nct_id", "left_anti")
-    recs = (
-        orphans.select(F.explode(_orphan_pieces(kinds, columns, arrays)).alias("r"))
-        .where(F.col("r").isNotNull())
-        .select("r.*")
-    )
-    fill = [c for c in fill if c in columns]
-    return _fill(recs, fill, F.col("_details")).drop("_details")
-
-
 # --- documents ------------------------------------------------------------------
 
 
@@ -306,6 +240,26 @@ def latest_study_versions(studies: DataFrame, *, with_version: bool = False) ->
     return agg.select("nct_id", *[F.col(f"_best.{c}").alias(c) for c in rest], "versions", *extra)
 
 
+def _record(values: dict[str, Column], columns: Sequence[str], types: dict[str, T.DataType],
+            fill: bool) -> Column:
+    """One output record as a struct; missing columns are typed NULLs and, when
+    ``fill`` is set, the five filled columns default to 'N/A'."""
+    fields = []
+    for c in columns:
+        v = values.get(c, F.lit(None).cast(types[c]))
+        if fill and c in FILLED_COLUMNS:
+            v = F.coalesce(v, F.lit(MISSING))
+        fields.append(v.alias(c))
+    return F.struct(*fields)
+
+
+def _per_design(design: Column, make) -> Column:
+    """One record per design item, or a single record without a design."""
+    return F.when(F.size(design) > 0, F.transform(design, lambda d: make(d["v1"]))).otherwise(
+        F.array(make(F.lit(None).cast("string")))
+    )
+
+
 def study_documents(
     tables: dict[str, DataFrame],
     *,
@@ -322,114 +276,139 @@ def study_documents(
     ``arrays``: deliver the five condition and intervention lists as arrays.
     ``latest``: build from each study's newest export only.
     ``carry``: extra ``studies`` columns passed through (NULL on orphan records).
+
+    One pass: the parent rows and the rolled-up child lists meet in a single
+    full outer join on the key (the lists are already partitioned by it, so
+    only the parent side is shuffled), and one generator turns each joined row
+    into its records: a study's records (one per design), or the orphan
+    records of a child key missing from the parent.
     """
     if orphans not in ("null_key", "keep_key", "drop"):
         raise ValueError(f"unknown orphan policy: {orphans}")
     studies = tables["studies"]
     if latest:
         studies = latest_study_versions(studies, with_version="_version" in carry).drop("versions")
-    lists = child_lists(tables, ALL_KINDS)
+    lists = child_lists(tables, ALL_KINDS).withColumnRenamed("nct_id", "_key")
     list_cols = _list_exprs(ALL_KINDS, arrays)
 
-    per_key = lists.select(
-        F.col("nct_id").alias("NCT_Number"),
-        *[e.alias(c) for c, e in list_cols.items()],
-        F.col("design").alias("_design"),
-    )
     parent = studies.select(
         *[e.alias(c) for c, e in _study_columns().items()],
         *[e.alias(c) for c, e in _eligibility_columns().items()],
         *[F.col(c) for c in carry],
+        F.lit(True).alias("_parent"),
+    )
+    columns = list(DOCUMENT_COLUMNS) + list(carry)
+    types = {c: _type(c, arrays) for c in DOCUMENT_COLUMNS}
+    types.update({c: parent.schema[c].dataType for c in carry})
+    joined = parent.join(lists, parent["NCT_Number"] == lists["_key"], "full")
+
+    study_values = {c: F.col(c) for c in STUDY_COLUMNS + ("Age", "Gender", "Gender_Description")}
+    study_values.update({c: F.col(c) for c in carry})
+    study_values.update(list_cols)
+    known = _per_design(
+        F.col("design"), lambda d: _record({**study_values, "Designs": d}, columns, types, True)
     )
-    known = parent.join(per_key, "NCT_Number", "left")
-    known = known.withColumn("_d", F.explode_outer("_design")).withColumn("Designs", F.col("_d.v1"))
-    known = _fill(known.select(*DOCUMENT_COLUMNS, *carry), FILLED_COLUMNS)
-    if carry:
-        orphan_cols = [F.col(c) for c in DOCUMENT_COLUMNS] + [
-            F.lit(None).cast(known.schema[c].dataType).alias(c) for c in carry
-        ]
-    else:
-        orphan_cols = [F.col(c) for c in DOCUMENT_COLUMNS]
-    if orphans == "drop":
-        return known
 
-    parent_keys = studies.select("nct_id")
-    if orphans == "null_key":
-        return known.unionByName(
-            orphan_records(lists, parent_keys, ALL_KINDS, DOCUMENT_COLUMNS, arrays=arrays)
-            .select(*orphan_cols)
+    pieces = _orphan_piece_list(ALL_KINDS, columns, types, arrays)
+    if orphans == "drop":
+        orphan_records_ = F.array().cast(T.ArrayType(_record_type(columns, types)))
+    elif orphans == "null_key":
+        orphan_records_ = F.concat(*pieces)
+    else:
+        has_details = F.lit(False)
+        for k in DETAIL_KINDS:
+            has_details = has_details | (F.size(F.col(k)) > 0)
+        merged_values = {**list_cols, "NCT_Number": F.col("_key")}
+        merged = _per_design(
+            F.col("design"),
+            lambda d: F.when(
+                has_details, _record({**merged_values, "Designs": d}, columns, types, True)
+            ).otherwise(_record({**merged_values, "Designs": d}, columns, types, False)),
         )
+        orphan_records_ = F.when(F.col("_key").isNotNull(), merged).otherwise(F.concat(*pieces))
 
-    # keep_key: unknown non-NULL keys merge into one record per design row
-    unknown = lists.where(F.col("nct_id").isNotNull()).join(parent_keys, "nct_id", "left_anti")
-    has_details = F.lit(False)
-    for k in DETAIL_KINDS:
-        has_details = has_details | (F.size(F.col(k)) > 0)
-    merged = unknown.select(
-        F.col("nct_id").alias("NCT_Number"),
-        *[e.alias(c) for c, e in list_cols.items()],
-        F.explode_outer(F.col("design")).alias("_d"),
-        has_details.alias("_has_details"),
-    ).withColumn("Designs", F.col("_d.v1"))
-    merged = merged.select(
-        *[F.col(c) if c in merged.columns else _null(c, arrays).alias(c) for c in DOCUMENT_COLUMNS],
-        "_has_details",
+    records = F.when(F.col("_parent"), known).otherwise(orphan_records_)
+    return (
+        joined.select(F.explode(records).alias("r"))
+        .where(F.col("r").isNotNull())
+        .select(*[F.col(f"r.{c}").alias(c) for c in columns])
     )
-    merged = _fill(merged, FILLED_COLUMNS, F.col("_has_details")).drop("_has_details")
-    keyless = orphan_records(
-        lists, parent_keys, ALL_KINDS, DOCUMENT_COLUMNS, arrays=arrays, only_null_key=True
+
+
+def _record_type(columns: Sequence[str], types: dict[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(c, types[c], True) for c in columns])
+
+
+def _orphan_piece_list(
+    kinds: Sequence[str], columns: Sequence[str], types: dict[str, T.DataType], arrays: bool
+) -> list[Column]:
+    """Arrays of keyless records of one orphan child group: one record per child
+    source present (one per design row); detail records get the N/A fill."""
+    lists = _list_exprs(kinds, arrays)
+    pieces = []
+    for k in kinds:
+        if k == "design":
+            pieces.append(
+                F.transform(F.col("design"), lambda d: _record({"Designs": d["v1"]}, columns, types, True))
+            )
+            continue
+        values = {col: lists[col] for col, _, _ in KIND_COLUMNS[k] if col in columns}
+        if values:
+            rec = _record(values, columns, types, k in DETAIL_KINDS)
+            pieces.append(F.array(F.when(F.size(F.col(k)) > 0, rec)))
+    return pieces
+
+
+def _block(
+    parent: DataFrame,
+    tables: dict[str, DataFrame],
+    kinds: Sequence[str],
+    columns: Sequence[str],
+    extra: Sequence[str] = (),
+    fill: bool = False,
+) -> DataFrame:
+    """Parent rows (``nct_id`` plus ``extra`` columns) with their child lists for
+    ``kinds``, one record per design when designs are among the kinds, plus
+    keyless orphan records; the same single-join shape as the documents."""
+    lists = child_lists(tables, kinds).withColumnRenamed("nct_id", "_key")
+    types = {c: _type(c, False) for c in columns}
+    parent = parent.withColumn("_parent", F.lit(True))
+    joined = parent.join(lists, parent["nct_id"] == lists["_key"], "full")
+    values = {"nct_id": F.col("nct_id"), **{c: F.col(c) for c in extra}, **_list_exprs(kinds, False)}
+    if "design" in kinds:
+        known = _per_design(F.col("design"), lambda d: _record({**values, "Designs": d}, columns, types, fill))
+    else:
+        known = F.array(_record(values, columns, types, fill))
+    orphans = F.concat(*_orphan_piece_list(kinds, columns, types, False))
+    records = F.when(F.col("_parent"), known).otherwise(orphans)
+    return (
+        joined.select(F.explode(records).alias("r"))
+        .where(F.col("r").isNotNull())
+        .select(*[F.col(f"r.{c}").alias(c) for c in columns])
     )
-    return known.unionByName(merged).unionByName(keyless)
 
 
 def conditions_block(tables: dict[str, DataFrame]) -> DataFrame:
     """Per distinct study, its condition names and condition terms as comma lists,
     plus keyless rows for orphan child groups."""
-    lists = child_lists(tables, CONDITION_KINDS)
-    cols = _list_exprs(CONDITION_KINDS, False)
     keys = tables["studies"].select("nct_id").distinct()
-    known = keys.join(lists, "nct_id", "left").select(
-        "nct_id", *[cols[c].alias(c) for c in CONDITIONS_BLOCK_COLUMNS[1:]]
-    )
-    return known.unionByName(
-        orphan_records(lists, tables["studies"].select("nct_id"), CONDITION_KINDS,
-                       CONDITIONS_BLOCK_COLUMNS)
-    )
+    return _block(keys, tables, CONDITION_KINDS, CONDITIONS_BLOCK_COLUMNS)
 
 
 def interventions_block(tables: dict[str, DataFrame]) -> DataFrame:
     """Per distinct study, intervention names, intervention terms and synonyms as
     comma lists, plus keyless rows for orphan child groups."""
-    lists = child_lists(tables, INTERVENTION_KINDS)
-    cols = _list_exprs(INTERVENTION_KINDS, False)
     keys = tables["studies"].select("nct_id").distinct()
-    known = keys.join(lists, "nct_id", "left").select(
-        "nct_id", *[cols[c].alias(c) for c in INTERVENTIONS_BLOCK_COLUMNS[1:]]
-    )
-    return known.unionByName(
-        orphan_records(lists, tables["studies"].select("nct_id"), INTERVENTION_KINDS,
-                       INTERVENTIONS_BLOCK_COLUMNS)
-    )
+    return _block(keys, tables, INTERVENTION_KINDS, INTERVENTIONS_BLOCK_COLUMNS)
 
 
 def details_block(tables: dict[str, DataFrame]) -> DataFrame:
     """Per studies row and design: identifiers, sponsors, primary outcomes,
     eligibility, sites and the rendered design, with five missing values as N/A,
     plus keyless rows for orphan child groups."""
-    lists = child_lists(tables, DETAIL_KINDS)
-    cols = _list_exprs(DETAIL_KINDS, False)
-    studies = tables["studies"]
-    parent = studies.select("nct_id", *[e.alias(c) for c, e in _eligibility_columns().items()])
-    known = parent.join(lists, "nct_id", "left").select(
-        "nct_id",
-        *[cols[c].alias(c) for c in cols],
-        "Gender", "Gender_Description", "Age",
-        F.explode_outer("design").alias("_d"),
-    ).withColumn("Designs", F.col("_d.v1"))
-    known = _fill(known.select(*DETAILS_BLOCK_COLUMNS), FILLED_COLUMNS)
-    return known.unionByName(
-        orphan_records(lists, studies.select("nct_id"), DETAIL_KINDS, DETAILS_BLOCK_COLUMNS)
-    )
+    eligibility = _eligibility_columns()
+    parent = tables["studies"].select("nct_id", *[e.alias(c) for c, e in eligibility.items()])
+    return _block(parent, tables, DETAIL_KINDS, DETAILS_BLOCK_COLUMNS, extra=tuple(eligibility), fill=True)
 
 
 def merge_documents(existing: DataFrame, incoming: DataFrame) -> DataFrame:
