@@ -38,9 +38,10 @@ def _large_star(edges: DataFrame) -> DataFrame:
     und = _undirected(edges)
     mins = und.groupBy("u").agg(F.min("v").alias("mv"))
     out = und.join(mins, "u").where(F.col("v") > F.col("u")).select(
-        F.col("v").alias("x"), F.least(F.col("u"), F.col("mv")).alias("y")
+        F.col("v").alias("a"), F.least(F.col("u"), F.col("mv")).alias("b")
     )
-    return _normalise(out, "x", "y")
+    # repeated edges only repeat work in the small-star step, which removes them
+    return out
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

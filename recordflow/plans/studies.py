@@ -432,3 +432,28 @@ def merge_documents(existing: DataFrame, incoming: DataFrame) -> DataFrame:
         .unionByName(incoming.join(take_new, key, "left_semi"))
         .unionByName(incoming.where(F.col(key).isNull()))
     )
+
+
+# Display names of document columns in the published record format.
+DISPLAY_NAMES = {
+    "NCT_Number": "NCT Number",
+    "Study_Type": "Study Type",
+    "Trial_Acronym": "Trial Acronym",
+    "Number_Enrolled": "Number Enrolled",
+    "Study_Start": "Study Start",
+    "First_Posted": "First Posted",
+    "Last_Update_Posted": "Last Update Posted",
+    "Results_First_Posted": "Results First Posted",
+    "Primary_Completion": "Primary Completion",
+    "Study_Completion": "Study Completion",
+    "Funder_Type": "Funder Type",
+    "Gender_Description": "Gender Description",
+    "Other_Ids": "Other Ids",
+    "Outcome_Measures": "Outcome Measures",
+    "Sponsors_Collaborator": "Sponsors/Collaborator",
+}
+
+
+def with_display_names(docs: DataFrame) -> DataFrame:
+    """Rename document columns to their display names (spaces and a slash)."""
+    return docs.withColumnsRenamed({k: v for k, v in DISPLAY_NAMES.items() if k in docs.columns})

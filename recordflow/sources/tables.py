@@ -146,11 +146,20 @@ def read_table(
     data_dir: str,
     name: str,
     columns: Iterable[str] | None = None,
+    *,
+    partition_by: str | None = None,
 ) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` with its declared schema."""
+    """Read table ``name`` from ``data_dir`` with its declared schema.
+
+    ``partition_by`` hash-partitions the rows by that key right after the scan
+    (off by default: aggregations on the key already shuffle once, after
+    their partial aggregation).
+    """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     if columns is not None:
         df = df.select(*columns)
+    if partition_by is not None:
+        df = df.repartition(partition_by)
     return df
 
 

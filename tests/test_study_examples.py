@@ -163,3 +163,29 @@ def test_latest_versions_prefer_newest_update_then_greatest_columns(spark):
     # '2020-01' and '2020-01-01' are the same day; then 'Recruiting' > 'Completed'
     assert out["N1"]["overall_status"] == "Recruiting" and out["N1"]["versions"] == 3
     assert out["N2"]["versions"] == 2
+
+
+def test_display_names_and_generic_rollup(spark):
+    from recordflow.operators.rollup import rollup
+
+    docs = st.with_display_names(st.study_documents(_tables(spark), orphans="drop"))
+    assert "Sponsors/Collaborator" in docs.columns and "NCT Number" in docs.columns
+    sponsors = _tables(spark)["sponsors"]
+    lists = {r.nct_id: r for r in rollup(
+        sponsors, "nct_id", {"names": "name", "classes": "agency_class"}, order_by=["id"]
+    ).collect()}
+    assert (lists["T1"].names, lists["T1"].classes) == ("North Lab,South Fund", "Industry")
+    arrays = {r.nct_id: r.names for r in rollup(sponsors, "nct_id", {"names": "name"}, as_array=True,
+                                                  where=F.col("id") > 1).collect()}
+    assert arrays == {"T1": ["South Fund"], "T9": ["West Trust"]}
+
+
+def test_split_delimited_lines(spark):
+    from pyspark.sql import types as T
+
+    from recordflow.sources.delimited import split_delimited_lines
+
+    lines = spark.createDataFrame([('T1|Randomized|"a|b"',), ("T2||x",)], "line string")
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("nct_id", "allocation", "masking")])
+    got = [tuple(r) for r in split_delimited_lines(lines, "line", schema).collect()]
+    assert got == [("T1", "Randomized", "a|b"), ("T2", None, "x")]
