@@ -270,3 +270,16 @@ FROM batches b LEFT JOIN ok ON ok.process_id = b.process_id
 
 RUN_NEXT_BATCH_SQL = _run_sql(f"SELECT * FROM batches WHERE {_CLAIMABLE} ORDER BY process_id LIMIT 1")
 RUN_PENDING_BATCHES_SQL = _run_sql(f"SELECT * FROM batches WHERE {_CLAIMABLE}")
+
+
+ARCHIVE_KEY_RECORDS_SQL = f"""WITH {_PAIRS},
+lookup AS (SELECT event_id, max(event_org_id) AS event_org_id FROM pairs GROUP BY event_id),
+r AS (SELECT *, {lenient_event_sql('event_id')} AS event_number FROM rsvps),
+top AS (SELECT 'rsvp-' || event_number AS archive_key FROM r GROUP BY 1
+        ORDER BY count(*) DESC, archive_key LIMIT 1)
+SELECT r.rsvp_id, r.event_id, r.event_name, r.batch_id, r.member_id, r.member_name, r.response,
+  r.guests, r.mtime, r.received_at, r.event_number, 'rsvp-' || r.event_number AS archive_key,
+  l.event_org_id
+FROM r LEFT JOIN lookup l ON l.event_id = r.event_number
+WHERE 'rsvp-' || r.event_number = (SELECT archive_key FROM top)
+"""

@@ -209,3 +209,9 @@ def publish_study_documents_job(
     docs = st.study_documents(study_tables(spark, data_dir))
     run = new_run_dir(spark, "study-documents-publish")
     return stage_and_publish(docs, f"{run}/staged", f"{run}/published", delete_staged=delete_source)
+
+
+def study_documents_display_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study documents under their display column names ('NCT Number',
+    'Sponsors/Collaborator', ...), as the published record format names them."""
+    return st.with_display_names(st.study_documents(study_tables(spark, data_dir)))

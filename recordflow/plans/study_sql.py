@@ -431,3 +431,12 @@ PUBLISH_STUDY_DOCUMENTS_SQL = (
     f"WITH docs AS (WITH {LISTS_SQL}\n{_known_sql('studies')}\nUNION ALL\n{orphans_sql(_DOC_COLS)}) "
     "SELECT count(*) AS source_records, count(*) AS published_records, 1::INTEGER AS files FROM docs"
 )
+
+def _display_sql() -> str:
+    from recordflow.plans.studies import DISPLAY_NAMES
+
+    cols = ", ".join(f'{c} AS "{DISPLAY_NAMES.get(c, c)}"' for c in _DOC_COLS)
+    return f"SELECT {cols} FROM ({STUDY_DOCUMENTS_SQL})"
+
+
+STUDY_DOCUMENTS_DISPLAY_SQL = _display_sql()

@@ -54,3 +54,7 @@ def test_reply_job_matches_sql(spark, mid_dir, name, job, query):
 )
 def test_batch_runs_match_sql(spark, mid_dir, name, job, query):
     assert_matches_sql(job(spark, mid_dir), mid_dir, query)
+
+
+def test_archive_key_records_match_sql(spark, mid_dir):
+    assert_matches_sql(rj.archive_key_records_job(spark, mid_dir), mid_dir, sql.ARCHIVE_KEY_RECORDS_SQL)

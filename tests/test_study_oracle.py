@@ -58,3 +58,9 @@ def test_arrays_join_back_to_text(spark, mid_dir):
     text = st.study_documents(tables)
     assert joined.exceptAll(text).count() == 0
     assert text.exceptAll(joined).count() == 0
+
+
+def test_display_documents_match_sql(spark, mid_dir):
+    assert_matches_sql(
+        study_jobs.study_documents_display_job(spark, mid_dir), mid_dir, study_sql.STUDY_DOCUMENTS_DISPLAY_SQL
+    )
