@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,14 +15,30 @@ def _nfc(s: pd.Series) -> pd.Series:
     return s.str.normalize("NFC")
 
 
+def _fold(c: Column) -> Column:
+    folded = F.lower(F.trim(F.regexp_replace(c, r"\s+", " ")))
+    return F.when(folded != "", folded)
+
+
 def normalise_name(col: Column | str) -> Column:
     """Unicode NFC, trimmed, inner white-space runs collapsed, lower-cased.
 
     NULL, and text that is empty after this, gives NULL so callers can drop it.
     """
     c = F.col(col) if isinstance(col, str) else col
-    folded = F.lower(F.trim(F.regexp_replace(_nfc(c), r"\s+", " ")))
-    return F.when(folded != "", folded)
+    return _fold(_nfc(c))
+
+
+def with_normalised_name(df: DataFrame, source: str, target: str) -> DataFrame:
+    """Add ``target`` = :func:`normalise_name` of ``source``.
+
+    NFC leaves ASCII text unchanged, so only rows holding non-ASCII characters
+    go through the Python helper; all other rows stay in native expressions.
+    """
+    ascii_only = F.col(source).isNull() | F.col(source).rlike(r"^[\x00-\x7F]*$")
+    native = df.where(ascii_only).withColumn(target, _fold(F.col(source)))
+    other = df.where(~ascii_only).withColumn(target, normalise_name(source))
+    return native.unionByName(other)
 
 
 def normalise_response(col: Column | str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.dates import is_unreadable_date, parse_registry_date
-from recordflow.functions.text import normalise_name
+from recordflow.functions.text import with_normalised_name
 from recordflow.operators.components import connected_components
 from recordflow.sources.tables import STUDY_CHILD_TABLES, STUDY_DATE_COLUMNS
 
@@ -76,9 +76,7 @@ def studies_by_status_phase(latest: DataFrame) -> DataFrame:
 
 def condition_frequency(conditions: DataFrame) -> DataFrame:
     """Studies, mentions and stored spellings per normalised condition name."""
-    named = conditions.withColumn("condition", normalise_name("name")).where(
-        F.col("condition").isNotNull()
-    )
+    named = with_normalised_name(conditions, "name", "condition").where(F.col("condition").isNotNull())
     return named.groupBy("condition").agg(
         F.countDistinct("nct_id").alias("studies"),
         F.count(F.lit(1)).alias("mentions"),
@@ -88,7 +86,7 @@ def condition_frequency(conditions: DataFrame) -> DataFrame:
 
 def top_conditions_by_phase(latest: DataFrame, conditions: DataFrame, k: int = 10) -> DataFrame:
     """Per phase, the ``k`` conditions named by most current studies (ties by name)."""
-    named = conditions.select("nct_id", normalise_name("name").alias("condition")).where(
+    named = with_normalised_name(conditions.select("nct_id", "name"), "name", "condition").where(
         F.col("condition").isNotNull()
     )
     pairs = latest.select("nct_id", "phase").join(named, "nct_id").select(
@@ -102,7 +100,7 @@ def top_conditions_by_phase(latest: DataFrame, conditions: DataFrame, k: int = 1
 
 def sponsor_portfolio(sponsors: DataFrame) -> DataFrame:
     """Per normalised sponsor: studies, studies it leads and its funder classes."""
-    named = sponsors.withColumn("sponsor", normalise_name("name")).where(F.col("sponsor").isNotNull())
+    named = with_normalised_name(sponsors, "name", "sponsor").where(F.col("sponsor").isNotNull())
     return named.groupBy("sponsor").agg(
         F.countDistinct("nct_id").alias("studies"),
         F.countDistinct(F.when(F.col("lead_or_collaborator") == "lead", F.col("nct_id"))).alias(
@@ -175,12 +173,12 @@ def condition_term_agreement(
 ) -> DataFrame:
     """Per current study: distinct normalised conditions, condition terms and how
     many conditions match a term."""
-    conds = conditions.select("nct_id", normalise_name("name").alias("t")).where(
+    conds = with_normalised_name(conditions.select("nct_id", "name"), "name", "t").where(
         F.col("t").isNotNull()
-    ).distinct().withColumn("_c", F.lit(1))
-    terms = browse_terms.where(F.col("vocabulary") == "condition").select(
-        "nct_id", normalise_name("mesh_term").alias("t")
-    ).where(F.col("t").isNotNull()).distinct().withColumn("_m", F.lit(1))
+    ).select("nct_id", "t").distinct().withColumn("_c", F.lit(1))
+    terms = with_normalised_name(
+        browse_terms.where(F.col("vocabulary") == "condition").select("nct_id", "mesh_term"), "mesh_term", "t"
+    ).where(F.col("t").isNotNull()).select("nct_id", "t").distinct().withColumn("_m", F.lit(1))
     both = conds.join(terms, ["nct_id", "t"], "full")
     per_study = both.groupBy("nct_id").agg(
         F.count("_c").alias("conditions"),
@@ -195,13 +193,15 @@ def condition_term_agreement(
 
 def intervention_synonyms(interventions: DataFrame) -> DataFrame:
     """Per normalised intervention name: rows, studies and all normalised synonyms."""
-    named = interventions.withColumn("_name", normalise_name("name")).where(F.col("_name").isNotNull())
+    named = with_normalised_name(interventions, "name", "_name").where(F.col("_name").isNotNull())
     counts = named.groupBy(F.col("_name").alias("name")).agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("nct_id").alias("studies")
     )
     syns = (
-        named.select(F.col("_name").alias("name"), F.explode("other_names").alias("s"))
-        .select("name", normalise_name("s").alias("s"))
+        with_normalised_name(
+            named.select(F.col("_name").alias("name"), F.explode("other_names").alias("raw")), "raw", "s"
+        )
+        .select("name", "s")
         .where(F.col("s").isNotNull())
         .distinct()
         .groupBy("name")
@@ -282,9 +282,9 @@ def _star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
 def sponsor_network_components(sponsors: DataFrame) -> DataFrame:
     """Sponsors connected by any chain of shared studies form one network; each
     sponsor gets its network's smallest name and size."""
-    named = sponsors.select("nct_id", normalise_name("name").alias("sponsor")).where(
+    named = with_normalised_name(sponsors.select("nct_id", "name"), "name", "sponsor").where(
         F.col("sponsor").isNotNull()
-    )
+    ).select("nct_id", "sponsor")
     nodes = named.select(F.col("sponsor").alias("node")).distinct()
     members = named.where(F.col("nct_id").isNotNull()).distinct()
     comps = connected_components(nodes, _star_edges(members, "nct_id", "sponsor"))
