@@ -5,8 +5,9 @@ return what was written, read back with the declared schema.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from recordflow.plans import studies as st
 from recordflow.plans import study_reports as rep
@@ -14,6 +15,8 @@ from recordflow.session import new_run_dir
 from recordflow.sources.jsonl import read_json_lines, write_json_fanout, write_json_lines
 from recordflow.sources.tables import STUDY_TABLES, read_tables
 
+log = logging.getLogger(__name__)
+
 
 def study_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return read_tables(spark, data_dir, STUDY_TABLES)
@@ -42,7 +45,8 @@ def study_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     and return the published records."""
     docs = st.study_documents(study_tables(spark, data_dir))
     run = new_run_dir(spark, "study-documents")
-    publish_documents(docs, f"{run}/work", f"{run}/publish")
+    written = publish_documents(docs, f"{run}/work", f"{run}/publish")
+    log.info("study documents: %d records written to %s", written, run)
     return read_json_lines(spark, f"{run}/publish", docs.schema)
 
 
@@ -84,12 +88,6 @@ def latest_study_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.latest_study_versions(study_tables(spark, data_dir)["studies"])
 
 
-def document_schema(arrays: bool = False) -> T.StructType:
-    return T.StructType(
-        [T.StructField(c, st._type(c, arrays), True) for c in st.DOCUMENT_COLUMNS]
-    )
-
-
 # --- reports --------------------------------------------------------------------
 
 def _latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ create a private folder and register it as the checkpoint directory, so that
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -103,12 +102,3 @@ def delete_own_folder(spark: SparkSession, path: str) -> None:
     fs, jpath = _hadoop_path(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for the few helpers that need a local path."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
