@@ -39,11 +39,15 @@ def write_archive(
     ``partition_by + range_columns``: each task then writes into one or two
     folders, a large folder is split over many tasks by the range boundaries,
     and folders get few, evenly sized files.  Returns the rows written.
+
+    An archive is written to a new location: an existing path fails the job
+    (complete or not) unless ``overwrite`` is asked.
     """
     if range_columns:
         df = df.repartitionByRange(*partition_by, *range_columns)
     return write_json_lines(
-        df, path, overwrite=overwrite, compression=CODEC, partition_by=partition_by
+        df, path, compression=CODEC, partition_by=partition_by,
+        mode="overwrite" if overwrite else "errorifexists",
     )
 
 

@@ -131,3 +131,10 @@ def test_documents_do_not_depend_on_partitioning(spark, mid_dir):
     a = st.study_documents(tables)
     b = st.study_documents({k: v.repartition(7) for k, v in tables.items()})
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_day_archive_refuses_an_existing_location(spark, small_dir, scratch):
+    rsvps = read_table(spark, small_dir, "rsvps")
+    os.makedirs(f"{scratch}/taken")
+    with pytest.raises(Exception):
+        mg.archive_replies_by_day(rsvps, f"{scratch}/taken")
