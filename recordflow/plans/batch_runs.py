@@ -12,7 +12,7 @@ One run:
    added; failed batches are back to their old values (PENDING).
 
 All batches are handled by the same few jobs (per-batch statistics are one
-two-step aggregation), never by a driver loop over batches, and a batch's
+two-step aggregation), never by a loop over batches on the Spark driver, and a batch's
 outcome depends only on its own records.
 """
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reply jobs, used by the test-suite.
+"""Expected-result SQL (DuckDB dialect) for the reply jobs, used by the test-suite.
 
 Each constant states what the Spark job of the same name returns over the
 input tables registered as views under their own names.  Window functions are

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the study jobs, used by the test-suite.
+"""Expected-result SQL (DuckDB dialect) for the study jobs, used by the test-suite.
 
 Each constant states in plain SQL what the Spark plan of the same name in
 ``recordflow.plans.study_jobs`` returns, over the input tables registered as

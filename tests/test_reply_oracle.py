@@ -1,4 +1,4 @@
-"""Reply, lookup, migration and ledger jobs against their reference SQL on the
+"""Reply, lookup, migration and ledger jobs against the SQL that states their expected results on the
 generated tables (resent and changed replies, blank event ids, the hot event,
 repeated and conflicting organisation rows, irregular ledger statuses)."""
 

@@ -1,4 +1,4 @@
-"""Study jobs against their reference SQL on the generated tables (with orphans,
+"""Study jobs against the SQL that states their expected results on the generated tables (with orphans,
 NULL keys, repeated studies, multi-design studies and unreadable dates)."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Study reports against their reference SQL (normalised names with case, space
+"""Study reports against the SQL that states their expected results (normalised names with case, space
 and Unicode variants; repeated studies; orphan and NULL child keys)."""
 
 from __future__ import annotations
