@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_matches_sql
+from sql_check import assert_matches_sql
 from recordflow.plans import reply_jobs as rj
 from recordflow.plans import reply_sql as sql
 

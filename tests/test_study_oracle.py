@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_matches_sql
+from sql_check import assert_matches_sql
 from recordflow.plans import study_jobs, study_sql
 
 CASES = [
