@@ -53,6 +53,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalise(moved.unionByName(own), "x", "y")
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every component is a star around its smallest node: no node is
+    both a centre and a leaf, and every leaf has exactly one centre.  That is the
+    fixed point of the two steps; checked with one aggregation."""
+    roles = edges.select(F.col("a").alias("n"), F.lit(1).alias("centre"), F.lit(0).alias("leaf")).unionByName(
+        edges.select(F.col("b").alias("n"), F.lit(0).alias("centre"), F.lit(1).alias("leaf"))
+    )
+    bad = roles.groupBy("n").agg(F.sum("centre").alias("c"), F.sum("leaf").alias("l")).where(
+        (F.col("l") > 1) | ((F.col("l") > 0) & (F.col("c") > 0))
+    )
+    return bad.limit(1).count() == 0
+
+
 def connected_components(
     nodes: DataFrame, edges: DataFrame, *, max_rounds: int = 200
 ) -> DataFrame:
@@ -67,17 +80,8 @@ def connected_components(
     checkpoint_root(spark)
     current = _normalise(edges, "src", "dst").checkpoint(eager=True)
     for _ in range(max_rounds):
-        step = _small_star(_large_star(current)).checkpoint(eager=True)
-        before = current.withColumn("_old", F.lit(True))
-        after = step.withColumn("_new", F.lit(True))
-        changed = (
-            before.join(after, ["a", "b"], "full_outer")
-            .where(F.col("_old").isNull() | F.col("_new").isNull())
-            .limit(1)
-            .count()
-        )
-        current = step
-        if changed == 0:
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        if _is_star_forest(current):
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

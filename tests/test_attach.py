@@ -32,3 +32,25 @@ def test_keep_key_and_drop(spark):
     assert ("z1", "z2", "Z", None) in keyed  # both orphan children merged on Z
     assert ("n1", None, None, None) in keyed  # NULL-key child rows stay keyless
     assert len(attach(parent, children, "k", orphans="drop").collect()) == 3
+
+
+def test_components_follow_long_chains(spark):
+    """A chain of 300 nodes in shuffled order, plus a separate triangle and a
+    lone node, against a brute-force closure."""
+    import random
+
+    from recordflow.operators.components import connected_components
+
+    names = [f"n{i:04d}" for i in range(300)]
+    rng = random.Random(7)
+    order = names[:]
+    rng.shuffle(order)
+    edges = [(order[i], order[i + 1]) for i in range(len(order) - 1)]
+    edges += [("t1", "t2"), ("t2", "t3"), ("t3", "t1"), ("t1", "t1")]
+    nodes = spark.createDataFrame([(n,) for n in names + ["t1", "t2", "t3", "solo"]], "node string")
+    got = {r.node: r.component for r in connected_components(
+        nodes, spark.createDataFrame(edges, "src string, dst string")
+    ).collect()}
+    assert {got[n] for n in names} == {min(names)}
+    assert got["t2"] == "t1" and got["t3"] == "t1" and got["solo"] == "solo"
+    assert len(got) == 304
