@@ -70,9 +70,10 @@ def _first_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
     if state.hasTimedOut:
         state.remove()
         return
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
+    frames = [b for b in batches if len(b)]
+    if state.exists or not frames:
         return
+    rows = pd.concat(frames, ignore_index=True)
     rows["_has"] = rows["response"].notna()
     best = rows.sort_values(
         ["received_at", "_has", "response", "guests", "member_id", "event_id", "batch_id"],
@@ -238,7 +239,10 @@ def _none(v, kind=None):
 
 
 def _headcount_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True)
     cands = [
         (
             int(pd.Timestamp(r.mtime).value // 1000), int(pd.Timestamp(r.received_at).value // 1000),
