@@ -138,3 +138,23 @@ def test_day_archive_refuses_an_existing_location(spark, small_dir, scratch):
     os.makedirs(f"{scratch}/taken")
     with pytest.raises(Exception):
         mg.archive_replies_by_day(rsvps, f"{scratch}/taken")
+
+
+def test_lookup_broadcast_follows_its_size_check(spark, small_dir):
+    from recordflow.plans import lookup as lk
+
+    rsvps = read_table(spark, small_dir, "rsvps")
+    lookup = lk.event_org_lookup(rsvps, read_table(spark, small_dir, "rsvp_orgs"))
+    small = _plan(lk.enrich_replies_with_org(rsvps, lookup))
+    assert "BroadcastHashJoin" in small
+    over = lk.enrich_replies_with_org(rsvps, lookup, max_broadcast_rows=0)
+    hinted = over._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" not in hinted.lower()
+    assert over.count() == rsvps.count()
+
+
+def test_event_aggregates_combine_before_the_shuffle(spark, small_dir):
+    from recordflow.plans.replies import event_headcount, latest_reply_state
+
+    plan = _plan(event_headcount(latest_reply_state(read_table(spark, small_dir, "rsvps"))))
+    assert "partial_count" in plan or "partial_max" in plan
