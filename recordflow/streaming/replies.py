@@ -36,7 +36,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from recordflow.functions.events import strict_int
 from recordflow.functions.text import normalise_response
-from recordflow.functions.timekeys import utc_day, utc_hour
+from recordflow.functions.timekeys import utc_day
 from recordflow.plans import ledger as lg
 from recordflow.sources.archive import CODEC
 from recordflow.sources.jsonl import TIMESTAMP_FORMAT
@@ -150,7 +150,8 @@ def hourly_event_counts_stream(
     deltas = (
         copies.withColumn("event_id", strict_int("event_id"))
         .where(F.col("event_id").isNotNull())
-        .select("event_id", utc_hour("mtime").alias("hour"), "response")
+        # one-hour event-time windows on mtime (aligned to UTC hours)
+        .select("event_id", F.window("mtime", "1 hour").start.alias("hour"), "response")
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
