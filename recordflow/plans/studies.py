@@ -422,9 +422,8 @@ def merge_documents(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     key = "NCT_Number"
     inc = incoming.where(F.col(key).isNotNull()).groupBy(key).agg(F.max("_version").alias("_vi"))
     old = existing.where(F.col(key).isNotNull()).groupBy(key).agg(F.max("_version").alias("_ve"))
-    decide = inc.join(old, key, "full").select(
-        key, (F.col("_ve").isNull() | (F.col("_vi") >= F.col("_ve"))).alias("_take_incoming")
-    )
+    newer = F.col("_vi").isNotNull() & (F.col("_ve").isNull() | (F.col("_vi") >= F.col("_ve")))
+    decide = inc.join(old, key, "full").select(key, F.coalesce(newer, F.lit(False)).alias("_take_incoming"))
     take_new = decide.where("_take_incoming").select(key)
     keep_old = decide.where(~F.col("_take_incoming")).select(key)
     return (

@@ -189,3 +189,35 @@ def test_split_delimited_lines(spark):
     schema = T.StructType([T.StructField(c, T.StringType()) for c in ("nct_id", "allocation", "masking")])
     got = [tuple(r) for r in split_delimited_lines(lines, "line", schema).collect()]
     assert got == [("T1", "Randomized", "a|b"), ("T2", None, "x")]
+
+
+def test_document_upsert_is_independent_of_arrival_order(spark, mid_dir):
+    from recordflow.plans.study_jobs import study_tables
+
+    tables = study_tables(spark, mid_dir)
+    studies = tables["studies"]
+    newest = st.latest_study_versions(studies).drop("versions")
+    older = studies.exceptAll(newest)
+    assert older.count() > 0
+    docs_new = st.study_documents(tables, latest=True, carry=("_version",))
+    docs_old = st.study_documents({**tables, "studies": older}, latest=True, carry=("_version",))
+    keyed = F.col("NCT_Number").isNotNull()
+    expected = docs_new.where(keyed).drop("_version")
+    for existing, incoming in ((docs_old, docs_new), (docs_new, docs_old)):
+        merged = st.merge_documents(existing, incoming).drop("_version")
+        got = merged.where(keyed)
+        # study records: the newest version wins whichever run came last
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+        # keyless orphan records: those of the latest run, replaced wholesale
+        orphans, latest_run = merged.where(~keyed), incoming.where(~keyed).drop("_version")
+        assert orphans.exceptAll(latest_run).count() == 0 and latest_run.exceptAll(orphans).count() == 0
+
+
+def test_publish_removes_its_staging_only_when_asked(spark, tmp_path):
+    from recordflow.sources.publish import stage_and_publish
+
+    df = spark.range(100).withColumn("s", F.lit("x"))
+    kept = stage_and_publish(df, f"{tmp_path}/a/staged", f"{tmp_path}/a/pub").first()
+    assert kept.published_records == 100 and (tmp_path / "a" / "staged").exists()
+    gone = stage_and_publish(df, f"{tmp_path}/b/staged", f"{tmp_path}/b/pub", delete_staged=True).first()
+    assert gone.published_records == 100 and not (tmp_path / "b" / "staged").exists()
