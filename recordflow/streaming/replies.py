@@ -13,10 +13,10 @@ double-count, and no transactional table format is needed.
 
 Stateful steps:
 
-* resent-copy removal keeps one flag per ``(rsvp_id, mtime)`` and drops it
-  ten days of event time later (event-time timeout on a ten-day watermark);
-  within a micro-batch the copy received first wins, with the same tie rules
-  as the batch job;
+* resent-copy removal is a native aggregation per ``(rsvp_id, mtime)`` whose
+  state is dropped ten days of event time later (ten-day watermark); within a
+  micro-batch the copy received first wins, with the same tie rules as the
+  batch job, and a key is archived only in the micro-batch that first sees it;
 * current reply state is a native streaming aggregation per ``rsvp_id``
   (greatest version, set of reply times);
 * the live headcount keeps each reply's counted contribution and emits a
@@ -43,7 +43,6 @@ from recordflow.sources.jsonl import TIMESTAMP_FORMAT
 from recordflow.sources.tables import SCHEMAS
 
 LATENESS = "10 days"
-LATENESS_MS = 10 * 86_400 * 1000
 
 DEDUP_COLUMNS = ("rsvp_id", "mtime", "event_id", "batch_id", "member_id", "response", "guests", "received_at")
 DEDUP_SCHEMA = T.StructType([SCHEMAS["rsvps"][c] for c in DEDUP_COLUMNS])
@@ -66,34 +65,35 @@ def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
 
 # --- resent-copy removal ---------------------------------------------------------
 
-def _first_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    frames = [b for b in batches if len(b)]
-    if state.exists or not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    rows["_has"] = rows["response"].notna()
-    best = rows.sort_values(
-        ["received_at", "_has", "response", "guests", "member_id", "event_id", "batch_id"],
-        ascending=[True, False, False, False, False, False, False],
-        na_position="last",
-    ).head(1)
-    state.update((True,))
-    mtime_ms = int(pd.Timestamp(best["mtime"].iloc[0]).value // 1_000_000)
-    state.setTimeoutTimestamp(mtime_ms + LATENESS_MS)
-    yield best[list(DEDUP_COLUMNS)]
-
-
-def first_copies(replies: DataFrame) -> DataFrame:
-    """One row per ``(rsvp_id, mtime)``: the first received copy, response
-    normalised; later copies (even days later, or after a restart) add nothing."""
-    prepared = replies.select(
-        *[normalise_response("response").alias(c) if c == "response" else F.col(c) for c in DEDUP_COLUMNS]
-    ).withWatermark("mtime", LATENESS)
-    return prepared.groupBy("rsvp_id", "mtime").applyInPandasWithState(
-        _first_copy, DEDUP_SCHEMA, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout
+def first_copy_updates(replies: DataFrame) -> DataFrame:
+    """Streaming aggregation per ``(rsvp_id, mtime)`` for update mode.
+
+    Keeps the best copy (earliest receipt, then the tie rules of the batch
+    job) and the first and last micro-batch timestamps in which the key was
+    seen.  A key whose first and last sightings are the same micro-batch is new
+    in it, and its best copy is the first received one; later copies (even
+    days later, or after a restart) only update a key that is no longer new.
+    State per key is dropped once the ten-day watermark on ``mtime`` passes it.
+    """
+    resp = normalise_response("response")
+    best = F.max(
+        F.struct(
+            (-F.unix_micros("received_at")).alias("_r"), resp.isNotNull().alias("_has"),
+            resp.alias("response"), "guests", "member_id", "event_id", "batch_id", "received_at",
+        )
+    )
+    return (
+        replies.withColumn("_seen", F.current_timestamp())
+        .withWatermark("mtime", LATENESS)
+        .groupBy("rsvp_id", "mtime")
+        .agg(best.alias("_best"), F.min("_seen").alias("_first"), F.max("_seen").alias("_last"))
+    )
+
+
+def new_first_copies(updates: DataFrame) -> DataFrame:
+    """In a micro-batch of :func:`first_copy_updates`, the keys first seen in it."""
+    return updates.where(F.col("_first") == F.col("_last")).select(
+        "rsvp_id", "mtime", *[F.col(f"_best.{c}").alias(c) for c in DEDUP_COLUMNS[2:]]
     )
 
 
@@ -102,31 +102,42 @@ def archive_reply_stream(
 ) -> StreamingQuery:
     """Append first copies to bzip2 JSON-lines folders by UTC day of ``mtime``.
 
-    The file sink's commit log makes each micro-batch's files visible exactly
-    once; readers that read the folder with Spark see only committed files.
+    Each micro-batch writes ``archive/day=<d>/batch=<id>/`` with dynamic
+    partition overwrite: a micro-batch replayed after a failure replaces only
+    its own files, so every reply lands exactly once.
     """
-    rows = first_copies(replies).withColumn("day", utc_day("mtime"))
-    writer = (
-        rows.writeStream.format("json")
-        .outputMode("append")
-        .partitionBy("day")
-        .option("path", archive)
-        .option("compression", CODEC)
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .option("timeZone", "UTC")
-    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = new_first_copies(batch).withColumn("day", utc_day("mtime"))
+        (
+            rows.withColumn("batch", F.lit(batch_id).cast("long"))
+            .repartition("day")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("compression", CODEC)
+            .option("timestampFormat", TIMESTAMP_FORMAT)
+            .option("timeZone", "UTC")
+            .partitionBy("day", "batch")
+            .json(archive)
+        )
+
+    writer = first_copy_updates(replies).writeStream.outputMode("update").foreachBatch(write)
     return _start(writer, checkpoint, trigger)
 
 
-ARCHIVE_SCHEMA = T.StructType(DEDUP_SCHEMA.fields + [T.StructField("day", T.DateType())])
+ARCHIVE_SCHEMA = T.StructType(
+    DEDUP_SCHEMA.fields + [T.StructField("day", T.DateType()), T.StructField("batch", T.LongType())]
+)
 
 
 def read_stream_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """The streamed archive: every first copy with its ``day``."""
     return (
         spark.read.schema(ARCHIVE_SCHEMA)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("timeZone", "UTC")
         .json(archive)
+        .drop("batch")
     )
 
 
@@ -146,23 +157,23 @@ def hourly_event_counts_stream(
 ) -> StreamingQuery:
     """Per micro-batch, count new first copies per strict event and UTC hour and
     store the counts as deltas; late rows add to the hour they belong to."""
-    copies = first_copies(replies)
-    deltas = (
-        copies.withColumn("event_id", strict_int("event_id"))
-        .where(F.col("event_id").isNotNull())
-        # one-hour event-time windows on mtime (aligned to UTC hours)
-        .select("event_id", F.window("mtime", "1 hour").start.alias("hour"), "response")
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("event_id", "hour").agg(
-            F.count(F.lit(1)).alias("replies"),
-            F.count(F.when(F.col("response") == "yes", 1)).alias("yes"),
-            F.count(F.when(F.col("response") == "no", 1)).alias("no"),
+        copies = new_first_copies(batch).withColumn("event_id", strict_int("event_id"))
+        counts = (
+            copies.where(F.col("event_id").isNotNull())
+            # one-hour event-time windows on mtime (aligned to UTC hours)
+            .groupBy("event_id", F.window("mtime", "1 hour").start.alias("hour"))
+            .agg(
+                F.count(F.lit(1)).alias("replies"),
+                F.count(F.when(F.col("response") == "yes", 1)).alias("yes"),
+                F.count(F.when(F.col("response") == "no", 1)).alias("no"),
+            )
         )
         counts.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-    return _start(deltas.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
+    writer = first_copy_updates(replies).writeStream.outputMode("update").foreachBatch(write)
+    return _start(writer, checkpoint, trigger)
 
 
 def read_hourly_event_counts(spark: SparkSession, table: str) -> DataFrame:
