@@ -58,3 +58,15 @@ def test_batch_runs_match_sql(spark, mid_dir, name, job, query):
 
 def test_archive_key_records_match_sql(spark, mid_dir):
     assert_matches_sql(rj.archive_key_records_job(spark, mid_dir), mid_dir, sql.ARCHIVE_KEY_RECORDS_SQL)
+
+
+ODD_CASES = [c for c in CASES if c[0] in {
+    "distinct_replies", "latest_reply_state", "response_changes", "member_activity",
+    "batch_reconciliation", "event_org_lookup", "conflicting_event_orgs", "migrate_replies",
+    "validate_batches", "resolve_batch_locations", "merge_batch_counts",
+}]
+
+
+@pytest.mark.parametrize("name,job,query", ODD_CASES, ids=[c[0] for c in ODD_CASES])
+def test_reply_job_matches_sql_on_odd_rows(spark, odd_dir, name, job, query):
+    assert_matches_sql(job(spark, odd_dir), odd_dir, query)
