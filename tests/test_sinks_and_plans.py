@@ -158,3 +158,19 @@ def test_event_aggregates_combine_before_the_shuffle(spark, small_dir):
 
     plan = _plan(event_headcount(latest_reply_state(read_table(spark, small_dir, "rsvps"))))
     assert "partial_count" in plan or "partial_max" in plan
+
+
+def test_migration_applies_transforms_before_archiving(spark, small_dir, scratch):
+    from recordflow.plans.lookup import event_org_lookup
+
+    rsvps = read_table(spark, small_dir, "rsvps")
+    lookup = event_org_lookup(rsvps, read_table(spark, small_dir, "rsvp_orgs"))
+    steps = [
+        lambda df: df.withColumn("response", F.lower(F.trim("response"))),
+        lambda df: df.withColumn("source", F.lit("landing")),
+    ]
+    _, totals = mg.migrate_replies(rsvps, lookup, f"{scratch}/m", transforms=steps)
+    assert totals["records"] == rsvps.count()
+    back = spark.read.json(f"{scratch}/m")
+    assert back.where(F.col("source") == "landing").count() == rsvps.count()
+    assert back.where(F.col("response") != F.lower(F.trim("response"))).count() == 0
