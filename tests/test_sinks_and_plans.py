@@ -174,3 +174,11 @@ def test_migration_applies_transforms_before_archiving(spark, small_dir, scratch
     back = spark.read.json(f"{scratch}/m")
     assert back.where(F.col("source") == "landing").count() == rsvps.count()
     assert back.where(F.col("response") != F.lower(F.trim("response"))).count() == 0
+
+
+def test_document_plan_has_two_shuffles_and_one_scan_per_table(spark, small_dir):
+    docs = st.study_documents(study_tables(spark, small_dir))
+    plan = _plan(docs)
+    assert plan.count("Exchange hashpartitioning") <= 2
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line or "Scan parquet" in line]
+    assert len(scans) == 9, scans
