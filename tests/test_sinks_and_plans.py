@@ -182,3 +182,10 @@ def test_document_plan_has_two_shuffles_and_one_scan_per_table(spark, small_dir)
     assert plan.count("Exchange hashpartitioning") <= 2
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line or "Scan parquet" in line]
     assert len(scans) == 9, scans
+
+
+def test_top_k_reports_limit_before_shuffling(spark, small_dir):
+    from recordflow.plans import study_jobs
+
+    assert "WindowGroupLimit" in _plan(study_jobs.top_conditions_by_phase_job(spark, small_dir))
+    assert "TakeOrderedAndProject" in _plan(study_jobs.largest_site_networks_job(spark, small_dir))
