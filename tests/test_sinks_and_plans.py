@@ -189,3 +189,16 @@ def test_top_k_reports_limit_before_shuffling(spark, small_dir):
 
     assert "WindowGroupLimit" in _plan(study_jobs.top_conditions_by_phase_job(spark, small_dir))
     assert "TakeOrderedAndProject" in _plan(study_jobs.largest_site_networks_job(spark, small_dir))
+
+
+def test_json_parts_read_by_glob_with_declared_schema(spark, scratch):
+    df = spark.createDataFrame([(1, None), (2, "b")], "id bigint, s string")
+    jsonl.write_json_lines(df.repartition(2), f"{scratch}/parts")
+    back = jsonl.read_json_lines(spark, f"{scratch}/parts/part-*.json", df.schema)
+    assert sorted(map(tuple, back.collect())) == [(1, None), (2, "b")]
+
+
+def test_read_table_can_partition_by_key(spark, small_dir):
+    df = read_table(spark, small_dir, "conditions", ["id", "nct_id"], partition_by="nct_id")
+    assert "hashpartitioning(nct_id" in _plan(df)
+    assert df.count() == read_table(spark, small_dir, "conditions").count()
