@@ -30,15 +30,16 @@ def normalise_name(col: Column | str) -> Column:
 
 
 def with_normalised_name(df: DataFrame, source: str, target: str) -> DataFrame:
-    """Add ``target`` = :func:`normalise_name` of ``source``.
+    """Add ``target`` = :func:`normalise_name` of ``source`` in one pass.
 
-    NFC leaves ASCII text unchanged, so only rows holding non-ASCII characters
-    go through the Python helper; all other rows stay in native expressions.
+    NFC leaves ASCII text unchanged, so the Python helper is handed only the
+    values that hold non-ASCII characters (NULL for all others, which costs
+    nothing to transfer); everything else stays in native expressions.
     """
-    ascii_only = F.col(source).isNull() | F.col(source).rlike(r"^[\x00-\x7F]*$")
-    native = df.where(ascii_only).withColumn(target, _fold(F.col(source)))
-    other = df.where(~ascii_only).withColumn(target, normalise_name(source))
-    return native.unionByName(other)
+    c = F.col(source)
+    non_ascii = c.isNotNull() & ~c.rlike(r"^[\x00-\x7F]*$")
+    composed = F.coalesce(_nfc(F.when(non_ascii, c)), c)
+    return df.withColumn(target, _fold(composed))
 
 
 def normalise_response(col: Column | str) -> Column:
