@@ -150,6 +150,93 @@ def _batch_writer(table: str):
     return write
 
 
+# --- per-micro-batch tables: reading and compaction --------------------------------
+
+SNAPSHOTS = "_snapshot"
+
+
+def _folder_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Ids of complete sub-folders named ``<prefix><id>`` (with a ``_SUCCESS`` marker)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name[len(prefix):]))
+    return sorted(out)
+
+
+def _table_rows(spark: SparkSession, table: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
+    """Rows of the newest snapshot (stamped with the micro-batch id it covers)
+    plus the micro-batch folders written after it, up to ``upto``."""
+    with_batch = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
+    rows = spark.read.schema(with_batch).parquet(table)
+    if upto is not None:
+        rows = rows.where(F.col("batch") <= upto)
+    snaps = [i for i in _folder_ids(spark, f"{table}/{SNAPSHOTS}", "upto=") if upto is None or i <= upto]
+    if not snaps:
+        return rows
+    last = snaps[-1]
+    snapshot = spark.read.schema(schema).parquet(f"{table}/{SNAPSHOTS}/upto={last}")
+    return snapshot.withColumn("batch", F.lit(last).cast("long")).unionByName(rows.where(F.col("batch") > last))
+
+
+def compact_table(spark: SparkSession, table: str, kind: str, upto: int | None = None) -> int | None:
+    """Write the merged rows of micro-batches up to ``upto`` (default: the newest
+    written) as a snapshot that readers start from, so reads stop growing with
+    the number of micro-batches.  Micro-batch folders are left in place.
+    Returns the micro-batch id the snapshot covers (None when there is nothing)."""
+    schema, merge = _TABLES[kind]
+    if upto is None:
+        written = _folder_ids(spark, table, "batch=")
+        if not written:
+            return None
+        upto = written[-1]
+    if upto in _folder_ids(spark, f"{table}/{SNAPSHOTS}", "upto="):
+        return upto
+    merged = merge(_table_rows(spark, table, schema, upto))
+    merged.write.mode("overwrite").parquet(f"{table}/{SNAPSHOTS}/upto={upto}")
+    return upto
+
+
+def _sum_by(keys: tuple[str, ...], values: tuple[str, ...]):
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in values])
+
+    return merge
+
+
+def _latest_by_reply(rows: DataFrame) -> DataFrame:
+    cols = ("event_id", "member_id", "response", "guests", "mtime", "versions")
+    latest = F.max_by(F.struct(*cols), F.col("batch")).alias("s")
+    return rows.groupBy("rsvp_id").agg(latest).select("rsvp_id", *[F.col(f"s.{c}").alias(c) for c in cols])
+
+
+def _fields(*pairs: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(n, t, True) for n, t in pairs])
+
+
+_LONG, _INT, _STR, _TS = T.LongType(), T.IntegerType(), T.StringType(), T.TimestampType()
+_HOURLY_SCHEMA = _fields(("event_id", _INT), ("hour", _TS), ("replies", _LONG), ("yes", _LONG), ("no", _LONG))
+_STATE_SCHEMA = _fields(
+    ("rsvp_id", _LONG), ("event_id", _STR), ("member_id", _LONG), ("response", _STR),
+    ("guests", _INT), ("mtime", _TS), ("versions", _LONG),
+)
+_HEADCOUNT_SCHEMA = _fields(
+    ("event_id", _INT), ("states", _LONG), ("yes", _LONG), ("no", _LONG), ("guests", _LONG)
+)
+
+_TABLES = {
+    "hourly_counts": (_HOURLY_SCHEMA, _sum_by(("event_id", "hour"), ("replies", "yes", "no"))),
+    "reply_states": (_STATE_SCHEMA, _latest_by_reply),
+    "headcount": (_HEADCOUNT_SCHEMA, _sum_by(("event_id",), ("states", "yes", "no", "guests"))),
+}
+
+
 # --- hourly counts -------------------------------------------------------------------
 
 def hourly_event_counts_stream(
@@ -177,12 +264,9 @@ def hourly_event_counts_stream(
 
 
 def read_hourly_event_counts(spark: SparkSession, table: str) -> DataFrame:
-    schema = "event_id int, hour timestamp, replies bigint, yes bigint, no bigint, batch bigint"
-    return (
-        spark.read.schema(schema).parquet(table)
-        .groupBy("event_id", "hour")
-        .agg(*[F.sum(c).cast("long").alias(c) for c in ("replies", "yes", "no")])
-    )
+    """Current counts per event and hour: the newest snapshot plus later deltas."""
+    schema, merge = _TABLES["hourly_counts"]
+    return merge(_table_rows(spark, table, schema))
 
 
 # --- current reply state ---------------------------------------------------------------
@@ -216,15 +300,8 @@ def latest_state_stream(
 
 def read_latest_state(spark: SparkSession, table: str) -> DataFrame:
     """The state table: per reply, the state written by the latest micro-batch."""
-    schema = (
-        "rsvp_id bigint, event_id string, member_id bigint, response string, guests int, "
-        "mtime timestamp, versions bigint, batch bigint"
-    )
-    cols = ("event_id", "member_id", "response", "guests", "mtime", "versions")
-    latest = F.max_by(F.struct(*cols), F.col("batch")).alias("s")
-    return spark.read.schema(schema).parquet(table).groupBy("rsvp_id").agg(latest).select(
-        "rsvp_id", *[F.col(f"s.{c}").alias(c) for c in cols]
-    )
+    schema, merge = _TABLES["reply_states"]
+    return merge(_table_rows(spark, table, schema))
 
 
 # --- live headcount ------------------------------------------------------------------------
@@ -309,10 +386,9 @@ def event_headcount_stream(
 
 
 def read_event_headcount(spark: SparkSession, table: str) -> DataFrame:
-    schema = "event_id int, states bigint, yes bigint, no bigint, guests bigint, batch bigint"
-    totals = spark.read.schema(schema).parquet(table).groupBy("event_id").agg(
-        *[F.sum(c).cast("long").alias(c) for c in ("states", "yes", "no", "guests")]
-    )
+    """Current attendance per event: the newest snapshot plus later deltas."""
+    schema, merge = _TABLES["headcount"]
+    totals = merge(_table_rows(spark, table, schema))
     return totals.where(F.col("states") > 0).select(
         "event_id", F.col("yes").alias("yes_replies"), F.col("no").alias("no_replies"), "guests",
         (F.col("yes") + F.col("guests")).alias("attendees"),
