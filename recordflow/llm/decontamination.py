@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.words import GAPS, read_corpus_table, word_hashes
-from recordflow.operators.lookup_join import materialise
+from recordflow.operators.lookup_join import attach_lookup, materialise
 
 MASKS = ("1101100111", "1110010111")
 #: For items too short for the masks.
@@ -101,6 +101,12 @@ def find_leaks(
     )
 
 
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
+    """``docs`` without those that hold a passage of the benchmark; rows without an id stay."""
+    leaks = find_leaks(docs, benchmark, id_col=id_col, **options).select(id_col).distinct()
+    return attach_lookup(docs, leaks, id_col, how="left_anti")
+
+
 def decontamination_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a passage of the benchmark, with the items they hold."""
     return find_leaks(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "benchmark"))
