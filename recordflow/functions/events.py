@@ -19,7 +19,7 @@ def _c(col: Column | str) -> Column:
 
 def is_blank(col: Column | str) -> Column:
     c = _c(col)
-    return c.isNull() | c.rlike(r"^\s*$")
+    return c.isNull() | c.rlike(r"^\s*\z")
 
 
 def strict_int(col: Column | str) -> Column:
@@ -30,7 +30,7 @@ def strict_int(col: Column | str) -> Column:
     NULL on overflow.
     """
     c = _c(col)
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("int"))
 
 
 def event_verdict(col: Column | str) -> Column:

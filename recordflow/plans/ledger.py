@@ -35,7 +35,7 @@ def pending_batches(ledger: DataFrame) -> DataFrame:
 
 
 def _blank(c: Column) -> Column:
-    return c.isNull() | c.rlike(r"^\s*$")
+    return c.isNull() | c.rlike(r"^\s*\z")
 
 
 def verdict() -> Column:
@@ -131,30 +131,35 @@ def merge_batch_status(
     return joined.select(*cols)
 
 
-def merge_batch_counts(ledger: DataFrame, updates: DataFrame) -> DataFrame:
+def merge_batch_counts(ledger: DataFrame, updates: DataFrame, *, sequence: str | None = None) -> DataFrame:
     """Record completed migrations: ``migrated_count`` grows by the update's
-    records (NULL counts as 0); status, ``store_count`` and ``keys_count`` are
-    overwritten.  ``updates``: ``(process_id, status, records, store_count,
-    keys)``; repeated ids add their records.  Unknown ids are inserted.
+    records; status, ``store_count`` and ``keys_count`` are overwritten.
+    ``updates``: ``(process_id, status, records, store_count, keys[, sequence])``.
+
+    An update whose records or store count is NULL changes the status only.
+    Repeated ids add their records, and the last by ``sequence`` gives the other
+    values (without one, the greatest).  Unknown ids are inserted.
 
     Deliberately additive: applying the same updates twice adds twice.
     """
-    upd = updates.groupBy("process_id").agg(
-        F.sum("records").cast("long").alias("_records"),
-        F.max("status").alias("_status"),
-        F.max("store_count").cast("long").alias("_store"),
-        F.max("keys").cast("long").alias("_keys"),
-    ).withColumnRenamed("process_id", "_pid")
+    counted = F.col("records").isNotNull() & F.col("store_count").isNotNull()
+    order = [F.col(sequence)] if sequence else []
+    last = lambda *cols: F.max(F.struct(*order, *cols))
+    upd = updates.groupBy(F.col("process_id").alias("_pid")).agg(
+        F.sum(F.when(counted, F.col("records"))).cast("long").alias("_records"),
+        last("status")["status"].alias("_status"),
+        F.max(F.when(counted, F.struct(*order, "store_count", "keys"))).alias("_counts"),
+    )
     joined = ledger.join(upd, ledger.process_id == upd._pid, "full")
-    hit = F.col("_pid").isNotNull()
+    hit, has_counts = F.col("_pid").isNotNull(), F.col("_counts").isNotNull()
     new_values = {
         "process_id": F.coalesce(F.col("process_id"), F.col("_pid")),
         "migrated_status": F.when(hit, F.col("_status")).otherwise(F.col("migrated_status")),
         "migrated_count": F.when(
-            hit, F.coalesce(F.col("migrated_count"), F.lit(0)) + F.col("_records")
+            has_counts, F.coalesce(F.col("migrated_count"), F.lit(0)) + F.col("_records")
         ).otherwise(F.col("migrated_count")),
-        "store_count": F.when(hit, F.col("_store")).otherwise(F.col("store_count")),
-        "keys_count": F.when(hit, F.col("_keys")).otherwise(F.col("keys_count")),
+        "store_count": F.when(has_counts, F.col("_counts.store_count").cast("long")).otherwise(F.col("store_count")),
+        "keys_count": F.when(has_counts, F.col("_counts.keys").cast("long")).otherwise(F.col("keys_count")),
     }
     return joined.select(*[new_values.get(c, F.col(c)).alias(c) for c in LEDGER_COLUMNS])
 

@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 from recordflow.functions.dates import parse_registry_date
 from recordflow.functions.labels import label_fields
 from recordflow.operators.rollup import join_text, non_null_array, rollup_kinds
-from recordflow.sources.tables import DESIGN_ATTRIBUTES
+from recordflow.sources.tables import STUDY_CHILD_TABLES, DESIGN_ATTRIBUTES
 
 # --- child value kinds -------------------------------------------------------
 
@@ -288,6 +288,8 @@ def study_documents(
     studies = tables["studies"]
     if latest:
         studies = latest_study_versions(studies, with_version="_version" in carry).drop("versions")
+    if orphans == "drop":
+        tables = tables | {name: tables[name].where("nct_id is not null") for name in STUDY_CHILD_TABLES}
     lists = child_lists(tables, ALL_KINDS).withColumnRenamed("nct_id", "_key")
     list_cols = _list_exprs(ALL_KINDS, arrays)
 
@@ -300,7 +302,7 @@ def study_documents(
     columns = list(DOCUMENT_COLUMNS) + list(carry)
     types = {c: _type(c, arrays) for c in DOCUMENT_COLUMNS}
     types.update({c: parent.schema[c].dataType for c in carry})
-    joined = parent.join(lists, parent["NCT_Number"] == lists["_key"], "full")
+    joined = parent.join(lists, parent["NCT_Number"] == lists["_key"], "left" if orphans == "drop" else "full")
 
     study_values = {c: F.col(c) for c in STUDY_COLUMNS + ("Age", "Gender", "Gender_Description")}
     study_values.update({c: F.col(c) for c in carry})

@@ -29,14 +29,16 @@ def publish_documents(
     *,
     overwrite: bool = False,
     single_file: bool = False,
+    run: str | None = None,
 ) -> int:
     """Write documents as JSON lines to a working and a publish folder.
 
-    Fails before writing anything if either folder holds a complete output and
-    ``overwrite`` is false.  Returns the number of records written.
+    Fails before writing anything if either folder exists, unless ``overwrite``
+    is asked or a stopped run of the name ``run`` left them.  Returns the number
+    of records written.
     """
     return write_json_fanout(
-        docs, [work_path, publish_path], overwrite=overwrite, single_file=single_file
+        docs, [work_path, publish_path], overwrite=overwrite, single_file=single_file, run=run
     )
 
 

@@ -247,7 +247,7 @@ def study_child_counts(tables: dict[str, DataFrame]) -> DataFrame:
         part(tables["conditions"], "conditions"),
         part(bt, F.when(F.col("vocabulary") == "condition", "condition_terms").otherwise("intervention_terms")),
         part(iv, "interventions"),
-        part(iv, "other_names", F.coalesce(F.size("other_names"), F.lit(0))),
+        part(iv, "other_names", F.when(F.col("other_names").isNull(), 0).otherwise(F.size("other_names"))),
         part(tables["id_information"], "ids"),
         part(tables["sponsors"], "sponsors"),
         part(outcomes.where(F.col("outcome_type") == "primary"), "primary_outcomes"),

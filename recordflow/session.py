@@ -61,11 +61,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def is_complete_output(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds output of a job that committed (``_SUCCESS`` marker)."""
+def _run_marker(spark: SparkSession, path: str):
+    """A file beside ``path`` that names the run writing it; readers of the parent folder skip it."""
     fs, jpath = _hadoop_path(spark, path)
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath, "_SUCCESS")
-    return bool(fs.exists(marker))
+    return fs, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath.getParent(), f"_{jpath.getName()}.unfinished")
+
+
+def mark_unfinished(spark: SparkSession, path: str, run: str) -> None:
+    """Name the run that writes ``path``, until :func:`mark_finished`."""
+    fs, marker = _run_marker(spark, path)
+    stream = fs.create(marker, True)
+    stream.writeUTF(run)
+    stream.close()
+
+
+def unfinished_run(spark: SparkSession, path: str) -> str | None:
+    """The run that has begun and not finished to write ``path``."""
+    fs, marker = _run_marker(spark, path)
+    if not fs.exists(marker):
+        return None
+    stream = fs.open(marker)
+    try:
+        return stream.readUTF()
+    finally:
+        stream.close()
+
+
+def mark_finished(spark: SparkSession, path: str) -> None:
+    fs, marker = _run_marker(spark, path)
+    fs.delete(marker, False)
 
 
 def folder_bytes(spark: SparkSession, path: str) -> int:

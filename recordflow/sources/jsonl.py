@@ -1,11 +1,11 @@
 """JSON-lines sinks and readers.
 
 Writes go through Spark's file committer: task files are staged under
-``_temporary`` and appear only when the job commits, which also writes the
-``_SUCCESS`` marker.  That marker is how a rerun tells a complete earlier
-output (refused unless overwrite is asked) from the leftovers of a stopped run
-(replaced).  Record counts are taken with ``DataFrame.observe`` during the
-write, so no second pass over the data is needed.
+``_temporary`` and appear only when the job commits.  An existing destination is
+refused unless overwrite is asked.  The one exception is what a stopped run of the
+same name left: a run may be given a name, which stands beside its destinations
+until all of them are complete.  Record counts are taken with
+``DataFrame.observe`` during the write, so no second pass over the data is needed.
 """
 
 from __future__ import annotations
@@ -16,24 +16,24 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordflow.session import is_complete_output, path_exists
+from recordflow.session import mark_finished, mark_unfinished, path_exists, unfinished_run
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 DATE_FORMAT = "yyyy-MM-dd"
 
 
 class OutputExistsError(FileExistsError):
-    """A destination already holds a complete output and overwrite was not asked."""
+    """A destination already exists and overwrite was not asked."""
 
 
-def save_mode(spark: SparkSession, path: str, overwrite: bool) -> str:
-    """Mode for writing ``path``: refuse a complete output unless ``overwrite``;
-    replace what a stopped run left behind."""
+def save_mode(spark: SparkSession, path: str, overwrite: bool, run: str | None = None) -> str:
+    """Mode for writing ``path``: refuse an existing one unless ``overwrite`` is
+    asked or a stopped run of the name ``run`` left it."""
     if not path_exists(spark, path):
         return "errorifexists"
-    if overwrite or not is_complete_output(spark, path):
+    if overwrite or (run is not None and unfinished_run(spark, path) == run):
         return "overwrite"
-    raise OutputExistsError(f"complete output already exists at {path}")
+    raise OutputExistsError(f"output already exists at {path}")
 
 
 def write_json_lines(
@@ -116,19 +116,27 @@ def write_json_fanout(
     *,
     overwrite: bool = False,
     single_file: bool = False,
+    run: str | None = None,
 ) -> int:
-    """Write the same records to several destinations.
+    """Write the same records to several destinations, which count as one output.
 
     Every destination is checked before anything is written.  The plan runs
     once: later destinations are copied from the first written output rather
-    than recomputed or cached in executor memory.
+    than recomputed or cached in executor memory.  A run stopped at any point can
+    be started again under the same ``run`` name and replaces what it left.
     """
     spark = df.sparkSession
-    modes = [save_mode(spark, p, overwrite) for p in paths]
+    modes = [save_mode(spark, p, overwrite, run) for p in paths]
+    if run is not None:
+        for p in paths:
+            mark_unfinished(spark, p, run)
     count = write_json_lines(df, paths[0], single_file=single_file, mode=modes[0])
     first = read_json_lines(spark, paths[0], df.schema)
     for p, m in zip(paths[1:], modes[1:]):
         copied = write_json_lines(first, p, single_file=single_file, mode=m)
         if copied != count:
             raise RuntimeError(f"copy to {p} wrote {copied} records, expected {count}")
+    if run is not None:
+        for p in paths:
+            mark_finished(spark, p)
     return count

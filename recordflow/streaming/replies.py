@@ -1,54 +1,42 @@
 """Structured Streaming versions of the reply jobs.
 
 Replies arrive as files in roughly ``received_at`` order, up to ten days after
-the member replied; none may be dropped as late.  Every query keeps its
-progress in a checkpoint folder, so a stopped query restarts where it left off
-without losing or repeating rows.
-
-Sinks that must behave like tables updated in place (counts, reply states,
-the ledger) are written with ``foreachBatch`` into one folder per micro-batch
-id, replaced if the micro-batch is replayed after a failure; readers merge the
-folders (sum of deltas, or latest state per key).  Replays therefore never
-double-count, and no transactional table format is needed.
-
-Stateful steps:
-
-* resent-copy removal is a native aggregation per ``(rsvp_id, mtime)`` whose
-  state is dropped ten days of event time later (ten-day watermark); within a
-  micro-batch the copy received first wins, with the same tie rules as the
-  batch job, and a key is archived only in the micro-batch that first sees it;
-* current reply state is a native streaming aggregation per ``rsvp_id``
-  (greatest version, set of reply times);
-* the live headcount keeps each reply's counted contribution and emits a
-  retraction and an addition when a changed reply moves it.
+the member replied, and none may be dropped as late.  So no watermark filters
+them and no state is kept in executors: each micro-batch is reduced natively to
+one copy per ``(rsvp_id, mtime)`` and written to a folder of its own, which is
+replaced if the micro-batch is replayed after a failure.
+
+Readers reduce the folders again by the same rule.  The rule picks the same copy
+in whatever order copies arrive and however they are split over micro-batches, so
+the results equal those of the batch jobs.  :func:`compact_table` stores the
+reduced rows as a snapshot, from which later reads start.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from recordflow.functions.events import strict_int
 from recordflow.functions.text import normalise_response
 from recordflow.functions.timekeys import utc_day
 from recordflow.plans import ledger as lg
+from recordflow.plans.replies import (
+    distinct_replies,
+    event_headcount,
+    hourly_replies_per_event,
+    latest_reply_state,
+)
 from recordflow.sources.archive import CODEC
 from recordflow.sources.jsonl import TIMESTAMP_FORMAT
 from recordflow.sources.tables import SCHEMAS
 
-LATENESS = "10 days"
+COPY_COLUMNS = ("rsvp_id", "mtime", "event_id", "batch_id", "member_id", "response", "guests", "received_at")
+COPY_SCHEMA = T.StructType([SCHEMAS["rsvps"][c] for c in COPY_COLUMNS])
 
-DEDUP_COLUMNS = ("rsvp_id", "mtime", "event_id", "batch_id", "member_id", "response", "guests", "received_at")
-DEDUP_SCHEMA = T.StructType([SCHEMAS["rsvps"][c] for c in DEDUP_COLUMNS])
 
-
-def reply_stream(spark: SparkSession, source: str, *, files_per_trigger: int = 1) -> DataFrame:
+def reply_stream(spark: SparkSession, source: str, *, files_per_trigger: int = 8) -> DataFrame:
     """Reply files under ``source`` as a stream, read with the declared schema."""
     return (
         spark.readStream.schema(SCHEMAS["rsvps"])
@@ -63,55 +51,24 @@ def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return writer.start()
 
 
-# --- resent-copy removal ---------------------------------------------------------
-
-def first_copy_updates(replies: DataFrame) -> DataFrame:
-    """Streaming aggregation per ``(rsvp_id, mtime)`` for update mode.
-
-    Keeps the best copy (earliest receipt, then the tie rules of the batch
-    job) and the first and last micro-batch timestamps in which the key was
-    seen.  A key whose first and last sightings are the same micro-batch is new
-    in it, and its best copy is the first received one; later copies (even
-    days later, or after a restart) only update a key that is no longer new.
-    State per key is dropped once the ten-day watermark on ``mtime`` passes it.
-    """
-    resp = normalise_response("response")
-    best = F.max(
-        F.struct(
-            (-F.unix_micros("received_at")).alias("_r"), resp.isNotNull().alias("_has"),
-            resp.alias("response"), "guests", "member_id", "event_id", "batch_id", "received_at",
-        )
-    )
-    return (
-        replies.withColumn("_seen", F.current_timestamp())
-        .withWatermark("mtime", LATENESS)
-        .groupBy("rsvp_id", "mtime")
-        .agg(best.alias("_best"), F.min("_seen").alias("_first"), F.max("_seen").alias("_last"))
-    )
-
-
-def new_first_copies(updates: DataFrame) -> DataFrame:
-    """In a micro-batch of :func:`first_copy_updates`, the keys first seen in it."""
-    return updates.where(F.col("_first") == F.col("_last")).select(
-        "rsvp_id", "mtime", *[F.col(f"_best.{c}").alias(c) for c in DEDUP_COLUMNS[2:]]
-    )
-
+# --- archive -----------------------------------------------------------------------
 
 def archive_reply_stream(
     replies: DataFrame, archive: str, checkpoint: str, *, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Append first copies to bzip2 JSON-lines folders by UTC day of ``mtime``.
+    """Append the distinct replies of each micro-batch to bzip2 JSON-lines folders by UTC day of ``mtime``.
 
-    Each micro-batch writes ``archive/day=<d>/batch=<id>/`` with dynamic
-    partition overwrite: a micro-batch replayed after a failure replaces only
-    its own files, so every reply lands exactly once.
+    Each micro-batch writes ``archive/day=<d>/batch=<id>/`` with dynamic partition
+    overwrite, so a replayed one replaces only its own files.  A copy of a reply
+    archived before is resolved by :func:`read_stream_archive`.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = new_first_copies(batch).withColumn("day", utc_day("mtime"))
         (
-            rows.withColumn("batch", F.lit(batch_id).cast("long"))
-            .repartition("day")
+            distinct_replies(batch)
+            .withColumns({"day": utc_day("mtime"), "batch": F.lit(batch_id).cast("long")})
+            # ranges of equal size: nearly all of a live micro-batch has the same day
+            .repartitionByRange("day", "mtime", "rsvp_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("compression", CODEC)
@@ -121,33 +78,23 @@ def archive_reply_stream(
             .json(archive)
         )
 
-    writer = first_copy_updates(replies).writeStream.outputMode("update").foreachBatch(write)
-    return _start(writer, checkpoint, trigger)
+    return _start(replies.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 ARCHIVE_SCHEMA = T.StructType(
-    DEDUP_SCHEMA.fields + [T.StructField("day", T.DateType()), T.StructField("batch", T.LongType())]
+    COPY_SCHEMA.fields + [T.StructField("day", T.DateType()), T.StructField("batch", T.LongType())]
 )
 
 
 def read_stream_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """The streamed archive: every first copy with its ``day``."""
-    return (
+    """The archived replies, each once as the copy received first, with their ``day``."""
+    copies = (
         spark.read.schema(ARCHIVE_SCHEMA)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("timeZone", "UTC")
         .json(archive)
-        .drop("batch")
     )
-
-
-# --- per-micro-batch folders -------------------------------------------------------
-
-def _batch_writer(table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
-
-    return write
+    return distinct_replies(copies).withColumn("day", utc_day("mtime"))
 
 
 # --- per-micro-batch tables: reading and compaction --------------------------------
@@ -203,196 +150,71 @@ def compact_table(spark: SparkSession, table: str, kind: str, upto: int | None =
     return upto
 
 
-def _sum_by(keys: tuple[str, ...], values: tuple[str, ...]):
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in values])
-
-    return merge
+def last_copies(rsvps: DataFrame) -> DataFrame:
+    """One row per ``(rsvp_id, mtime)``: the copy that decides a reply's current state."""
+    order = ("received_at", "_has", "response", "guests", "member_id", "event_id", "batch_id")
+    copies = rsvps.withColumn("response", normalise_response("response")).withColumn("_has", F.col("response").isNotNull())
+    return copies.groupBy("rsvp_id", "mtime").agg(F.max(F.struct(*order)).alias("_b")).select(
+        "rsvp_id", "mtime", *[F.col(f"_b.{c}").alias(c) for c in COPY_COLUMNS[2:]]
+    )
 
 
-def _latest_by_reply(rows: DataFrame) -> DataFrame:
-    cols = ("event_id", "member_id", "response", "guests", "mtime", "versions")
-    latest = F.max_by(F.struct(*cols), F.col("batch")).alias("s")
-    return rows.groupBy("rsvp_id").agg(latest).select("rsvp_id", *[F.col(f"s.{c}").alias(c) for c in cols])
+#: How the rows of each kind of table are reduced, in a micro-batch as over all of them.
+_TABLES = {
+    "hourly_counts": (COPY_SCHEMA, distinct_replies),
+    "reply_states": (COPY_SCHEMA, last_copies),
+    "headcount": (COPY_SCHEMA, last_copies),
+}
 
 
-def _fields(*pairs: tuple[str, T.DataType]) -> T.StructType:
-    return T.StructType([T.StructField(n, t, True) for n, t in pairs])
+def _table_stream(replies: DataFrame, table: str, kind: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    _, reduce = _TABLES[kind]
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        reduce(batch).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-_LONG, _INT, _STR, _TS = T.LongType(), T.IntegerType(), T.StringType(), T.TimestampType()
-_HOURLY_SCHEMA = _fields(("event_id", _INT), ("hour", _TS), ("replies", _LONG), ("yes", _LONG), ("no", _LONG))
-_STATE_SCHEMA = _fields(
-    ("rsvp_id", _LONG), ("event_id", _STR), ("member_id", _LONG), ("response", _STR),
-    ("guests", _INT), ("mtime", _TS), ("versions", _LONG),
-)
-_HEADCOUNT_SCHEMA = _fields(
-    ("event_id", _INT), ("states", _LONG), ("yes", _LONG), ("no", _LONG), ("guests", _LONG)
-)
+    return _start(replies.writeStream.foreachBatch(write), checkpoint, trigger)
 
-_TABLES = {
-    "hourly_counts": (_HOURLY_SCHEMA, _sum_by(("event_id", "hour"), ("replies", "yes", "no"))),
-    "reply_states": (_STATE_SCHEMA, _latest_by_reply),
-    "headcount": (_HEADCOUNT_SCHEMA, _sum_by(("event_id",), ("states", "yes", "no", "guests"))),
-}
 
+def _read_copies(spark: SparkSession, table: str, kind: str) -> DataFrame:
+    schema, reduce = _TABLES[kind]
+    return reduce(_table_rows(spark, table, schema))
 
-# --- hourly counts -------------------------------------------------------------------
 
 def hourly_event_counts_stream(
     replies: DataFrame, table: str, checkpoint: str, *, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Per micro-batch, count new first copies per strict event and UTC hour and
-    store the counts as deltas; late rows add to the hour they belong to."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        copies = new_first_copies(batch).withColumn("event_id", strict_int("event_id"))
-        counts = (
-            copies.where(F.col("event_id").isNotNull())
-            # one-hour event-time windows on mtime (aligned to UTC hours)
-            .groupBy("event_id", F.window("mtime", "1 hour").start.alias("hour"))
-            .agg(
-                F.count(F.lit(1)).alias("replies"),
-                F.count(F.when(F.col("response") == "yes", 1)).alias("yes"),
-                F.count(F.when(F.col("response") == "no", 1)).alias("no"),
-            )
-        )
-        counts.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
-
-    writer = first_copy_updates(replies).writeStream.outputMode("update").foreachBatch(write)
-    return _start(writer, checkpoint, trigger)
+    """Keep the distinct replies from which hours are counted; late ones revise their hour."""
+    return _table_stream(replies, table, "hourly_counts", checkpoint, trigger)
 
 
 def read_hourly_event_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Current counts per event and hour: the newest snapshot plus later deltas."""
-    schema, merge = _TABLES["hourly_counts"]
-    return merge(_table_rows(spark, table, schema))
+    """Current counts per strict event and UTC hour."""
+    return hourly_replies_per_event(_read_copies(spark, table, "hourly_counts"))
 
 
-# --- current reply state ---------------------------------------------------------------
-
 def latest_state_stream(
     replies: DataFrame, table: str, checkpoint: str, *, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Upsert each micro-batch's changed reply states into the state table.
-
-    A native aggregation per ``rsvp_id`` keeps the greatest version (by reply
-    time, receipt time and the tie rules) and the set of reply times; a
-    reply's state only ever moves to a newer version, whatever the arrival
-    order.
-    """
-    resp = normalise_response("response")
-    states = replies.groupBy("rsvp_id").agg(
-        F.max(
-            F.struct(
-                "mtime", "received_at", resp.isNotNull().alias("_has"), resp.alias("response"),
-                "guests", "member_id", "event_id",
-            )
-        ).alias("b"),
-        F.collect_set("mtime").alias("_times"),
-    ).select(
-        "rsvp_id", "b.event_id", "b.member_id", "b.response", "b.guests", "b.mtime",
-        F.size("_times").cast("long").alias("versions"),
-    )
-    writer = states.writeStream.outputMode("update").foreachBatch(_batch_writer(table))
-    return _start(writer, checkpoint, trigger)
+    """Keep each reply's versions; its state only ever moves to a newer one, whatever the arrival order."""
+    return _table_stream(replies, table, "reply_states", checkpoint, trigger)
 
 
 def read_latest_state(spark: SparkSession, table: str) -> DataFrame:
-    """The state table: per reply, the state written by the latest micro-batch."""
-    schema, merge = _TABLES["reply_states"]
-    return merge(_table_rows(spark, table, schema))
-
-
-# --- live headcount ------------------------------------------------------------------------
-
-_HEAD_STATE = (
-    "mtime long, received long, has boolean, response string, guests int, member_id long, "
-    "event_id string, ev int"
-)
-_DELTA_SCHEMA = "event_id int, states long, yes long, no long, guests long"
-
-
-def _contribution(ev, response, guests) -> tuple | None:
-    if ev is None or pd.isna(ev):
-        return None
-    yes = response == "yes"
-    g = 0 if (guests is None or pd.isna(guests) or not yes) else int(guests)
-    return (int(ev), 1, int(yes), int(response == "no"), g)
-
-
-def _none(v, kind=None):
-    if v is None or (not isinstance(v, str) and pd.isna(v)):
-        return None
-    return kind(v) if kind is not None else v
-
-
-def _headcount_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    cands = [
-        (
-            int(pd.Timestamp(r.mtime).value // 1000), int(pd.Timestamp(r.received_at).value // 1000),
-            _none(r.response) is not None, _none(r.response), _none(r.guests, int),
-            _none(r.member_id, int), _none(r.event_id), _none(r.ev, int),
-        )
-        for r in rows.itertuples(index=False)
-    ]
-    old = state.get if state.exists else None
-    if old is not None:
-        cands.append(tuple(old))
-
-    def order(c):
-        # greatest version first; within a field NULL is lowest
-        return tuple((v is not None, v) for v in c[:7])
-
-    best = max(cands, key=order)
-    if old is not None and tuple(old) == best:
-        return
-    state.update(best)
-    out = []
-    before = _contribution(old[7], old[3], old[4]) if old is not None else None
-    after = _contribution(best[7], best[3], best[4])
-    if before == after:
-        return
-    if before is not None:
-        out.append((before[0], -1, -before[2], -before[3], -before[4]))
-    if after is not None:
-        out.append((after[0], 1, after[2], after[3], after[4]))
-    if out:
-        yield pd.DataFrame(out, columns=["event_id", "states", "yes", "no", "guests"])
+    """Per reply, its newest version and the number of versions."""
+    return latest_reply_state(_read_copies(spark, table, "reply_states"))
 
 
 def event_headcount_stream(
     replies: DataFrame, table: str, checkpoint: str, *, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Live attendance per strict event from each reply's current answer: a
-    changed reply retracts its old contribution and adds the new one."""
-    prepared = replies.select(
-        "rsvp_id", "mtime", "received_at", normalise_response("response").alias("response"),
-        "guests", "member_id", "event_id", strict_int("event_id").alias("ev"),
-    )
-    deltas = prepared.groupBy("rsvp_id").applyInPandasWithState(
-        _headcount_step, _DELTA_SCHEMA, _HEAD_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("event_id").agg(*[F.sum(c).alias(c) for c in ("states", "yes", "no", "guests")])
-        summed.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
-
-    return _start(deltas.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
+    """Keep each reply's versions, from which the live attendance is counted."""
+    return _table_stream(replies, table, "headcount", checkpoint, trigger)
 
 
 def read_event_headcount(spark: SparkSession, table: str) -> DataFrame:
-    """Current attendance per event: the newest snapshot plus later deltas."""
-    schema, merge = _TABLES["headcount"]
-    totals = merge(_table_rows(spark, table, schema))
-    return totals.where(F.col("states") > 0).select(
-        "event_id", F.col("yes").alias("yes_replies"), F.col("no").alias("no_replies"), "guests",
-        (F.col("yes") + F.col("guests")).alias("attendees"),
-    )
+    """Current attendance per strict event: a changed reply counts with its new answer only."""
+    return event_headcount(latest_reply_state(_read_copies(spark, table, "headcount")))
 
 
 # --- ledger counts ------------------------------------------------------------------------

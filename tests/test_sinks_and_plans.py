@@ -17,6 +17,7 @@ from recordflow.sources import jsonl
 from recordflow.sources.archive import read_archive_folder
 from recordflow.sources.delimited import read_delimited, set_aside
 from recordflow.sources.publish import publish_json
+from recordflow.session import mark_unfinished
 from recordflow.sources.tables import SCHEMAS, read_table
 
 
@@ -33,13 +34,30 @@ def test_rerun_rules(spark, scratch):
         jsonl.write_json_lines(df, out)
     assert jsonl.write_json_lines(df.limit(3), out, overwrite=True) == 3
     assert spark.read.json(out).count() == 3
-    # leftovers of a stopped run (no commit marker) are replaced without asking
-    stopped = f"{scratch}/stopped"
-    os.makedirs(f"{stopped}/_temporary/0")
-    with open(f"{stopped}/part-00000-stale.json", "w") as fh:
-        fh.write('{"id": 99, "s": "stale"}\n')
-    assert jsonl.write_json_lines(df, stopped) == 10
-    assert spark.read.json(stopped).where("s = 'stale'").count() == 0
+
+
+def test_foreign_folder_is_never_replaced_without_overwrite(spark, scratch):
+    os.makedirs(f"{scratch}/notes")
+    with open(f"{scratch}/notes/mine.txt", "w") as fh:
+        fh.write("a user's file, made up for the test")
+    with pytest.raises(jsonl.OutputExistsError):
+        jsonl.write_json_lines(spark.range(3), f"{scratch}/notes")
+    with pytest.raises(jsonl.OutputExistsError):
+        jsonl.write_json_fanout(spark.range(3), [f"{scratch}/notes", f"{scratch}/b"], run="today")
+    assert os.path.exists(f"{scratch}/notes/mine.txt")
+
+
+def test_restart_after_a_stop_between_two_destinations(spark, scratch):
+    paths = [f"{scratch}/work", f"{scratch}/publish"]
+    for path in paths:
+        mark_unfinished(spark, path, "today")
+    jsonl.write_json_lines(spark.range(2), paths[0])  # the run stops here
+    with pytest.raises(jsonl.OutputExistsError):  # another job may not take over
+        jsonl.write_json_fanout(spark.range(5), paths, run="tomorrow")
+    assert jsonl.write_json_fanout(spark.range(5), paths, run="today") == 5
+    assert [spark.read.json(path).count() for path in paths] == [5, 5]
+    with pytest.raises(jsonl.OutputExistsError):  # the finished output stays
+        jsonl.write_json_fanout(spark.range(5), paths, run="today")
 
 
 def test_fanout_checks_every_destination_first(spark, scratch):
@@ -202,3 +220,14 @@ def test_read_table_can_partition_by_key(spark, small_dir):
     df = read_table(spark, small_dir, "conditions", ["id", "nct_id"], partition_by="nct_id")
     assert "hashpartitioning(nct_id" in _plan(df)
     assert df.count() == read_table(spark, small_dir, "conditions").count()
+
+
+def test_each_delimited_file_is_bound_by_its_own_header(spark, scratch):
+    os.makedirs(f"{scratch}/export")
+    for name, text in (("a", "id|name\n1|one\n"), ("b", "name|extra|id\ntwo|x|2\nthree|x|none\n")):
+        with open(f"{scratch}/export/{name}.txt", "w") as fh:
+            fh.write(text)
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    rows, rejected = read_delimited(spark, f"{scratch}/export", schema, sep="|")
+    assert sorted(map(tuple, rows.collect())) == [(1, "one"), (2, "two")]
+    assert [r["name"] for r in rejected.collect()] == ["three"]
