@@ -38,9 +38,11 @@ def shingle_hashes(text: str | None) -> np.ndarray:
 
 def sketch_of(text: str | None) -> str:
     """Kept hashes in ascending order, as hexadecimal digits; empty for an empty text."""
-    hashes = np.unique(shingle_hashes(text) >> np.uint64(64 - 4 * _DIGITS))
-    kept = max(LEAST_KEPT, int(np.searchsorted(hashes, int(_THRESHOLD, 16))))
-    return "".join(f"{number:0{_DIGITS}x}" for number in hashes[:kept].tolist())
+    hashes = shingle_hashes(text) >> np.uint64(64 - 4 * _DIGITS)
+    kept = np.unique(hashes[hashes < np.uint64(int(_THRESHOLD, 16))])
+    if len(kept) < LEAST_KEPT:
+        kept = np.unique(hashes)[:LEAST_KEPT]
+    return "".join(f"{number:0{_DIGITS}x}" for number in kept.tolist())
 
 
 def containment_of(one: str, other: str) -> float:
