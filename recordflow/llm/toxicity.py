@@ -11,16 +11,20 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.language_id import held_out
 from recordflow.llm.words import GAPS, read_corpus_table, word_array
 
 _WORD = re.compile(r"[^\W_]+")
+#: A word also counts by this many of its first letters, which catches inflected forms.
+_STEMS = (5, 4)
 
 
 def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
@@ -44,14 +48,25 @@ def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``scores`` of telling words and ``rest`` for all others; ``prior``: share of toxic documents;
-    ``rate``: chance segments for each word of clean text."""
+    """``scores`` of telling words and beginnings (``abcd*``) and ``rest`` for all others; ``prior``: share
+    of toxic documents; ``rate``: chance segments for each word of clean text."""
 
     scores: dict[str, float]
     rest: float
     prior: float
     rate: float = 0.0
 
+    @cached_property
+    def _beginnings(self) -> frozenset[str]:
+        return frozenset(key.rstrip("*")[: min(_STEMS)] for key in self.scores)
+
+    def score(self, word: str) -> float:
+        """Score of the word, or else of its longest telling beginning."""
+        if word[: min(_STEMS)] not in self._beginnings:
+            return self.rest
+        found = (self.scores.get(key) for key in (word, *[f"{word[:size]}*" for size in _STEMS]))
+        return next((score for score in found if score is not None), self.rest)
+
     def chance(self, segment: float, n_words: int) -> float:
         """Expected number of segments this good in a clean text of that length."""
         return (1 + self.rate * n_words) * math.exp(-segment)
@@ -59,15 +74,30 @@ class ToxicityModel:
     def scan(self, text: str | None) -> tuple[float, list[tuple[int, int, float]], int]:
         """Probability of toxicity, the significant segments, and the number of words."""
         words = _WORD.findall((text or "").lower())
-        if self.scores.keys().isdisjoint(words):
-            segments = []
-        else:
-            segments = maximal_segments([self.scores.get(word, self.rest) for word in words])
+        segments = maximal_segments([self.score(word) for word in words])
         chance = self.chance(max((score for *_, score in segments), default=0.0), len(words))
         significant = [segment for segment in segments if self.chance(segment[2], len(words)) < 0.05]
         return self.prior / (self.prior + (1 - self.prior) * chance), significant, len(words)
 
 
+def _beginning(size: int) -> Callable[[Column], Column]:
+    return lambda word: F.concat(F.substring(word, 1, size), F.lit("*"))
+
+
+def _without_copies(texts: DataFrame, passes: int = 4) -> DataFrame:
+    """One of each group of near copies, whose words would all seem to speak for the group's label.
+
+    Each pass keeps one text for each smallest hash of its runs of four words, which
+    near copies share about as often as they share such runs.
+    """
+    rest = lambda array, start: F.slice(array, F.lit(start), F.greatest(F.lit(0), F.size(array) - start + 1))
+    for number in range(passes):
+        pairs = F.zip_with("words", rest(F.col("words"), 2), lambda a, b: F.xxhash64(F.lit(number), a, b))
+        fours = F.zip_with(pairs, rest(pairs, 3), lambda a, b: F.xxhash64(a, b))
+        texts = texts.withColumn("least", F.array_min(fours)).dropDuplicates(["toxic", "least"])
+    return texts.drop("least")
+
+
 def learn_toxicity(
     labelled: DataFrame,
     *,
@@ -75,22 +105,24 @@ def learn_toxicity(
     label_col: str = "toxic",
     max_docs: int = 20_000,
     prior_words: float = 10_000.0,
-    min_z: float = 3.0,
+    min_z: float = 4.0,
 ) -> ToxicityModel:
     """Model from texts labelled 1 (toxic) or 0, of which about ``max_docs`` are read, chosen by a hash of the text.
 
     ``prior_words`` is the weight of the Dirichlet prior, in words, and ``min_z``
     how many standard errors from zero a word's log-odds must lie to be used.
-    Equal texts count once, and a word counts once for each text.
+    Copies of a text count once, near ones too, and a word counts once for each text.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).where(
         "text is not null and toxic in (0, 1)"
     )
     share = max_docs / max(1, rows.count())
     lot = F.pmod(F.xxhash64(F.lit("toxicity"), "text"), F.lit(1_000_000)) / 1_000_000
-    texts = rows.where(lot < share).dropDuplicates(["text"]).persist()
+    texts = _without_copies(rows.where(lot < share).withColumn("words", word_array(F.col("text"), GAPS))).persist()
     words = (
-        texts.select("toxic", F.explode(F.array_distinct(word_array(F.col("text"), GAPS))).alias("word"))
+        texts.select("toxic", F.explode(F.array_distinct(F.concat(
+            "words", *[F.transform("words", _beginning(size)) for size in _STEMS]
+        ))).alias("word"))
         .groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).persist()
     )
     bad, good = words.agg(F.coalesce(F.sum("bad"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0))).first()
