@@ -23,6 +23,9 @@ Plan shape (what makes it scale):
   per child source and key, as the export format requires.  Alternative
   orphan policies: ``'keep_key'`` merges them into one record per unknown key,
   ``'drop'`` discards them.
+* A child row without ``nct_id`` belongs to no other row, so it gets a key of its
+  own and becomes its own keyless record.  As one group, such rows would end up in
+  a single list that grows with the registry.
 """
 
 from __future__ import annotations
@@ -101,6 +104,15 @@ def _type(col: str, arrays: bool) -> T.DataType:
 
 # --- tall child table ----------------------------------------------------------
 
+#: Starts the keys given to child rows without ``nct_id``; registry numbers are printable.
+OWN_KEY = "\0"
+
+
+def _with_own_keys(rows: DataFrame, source: str) -> DataFrame:
+    """Give each row without ``nct_id`` a key that no other row has."""
+    own = F.concat(F.lit(f"{OWN_KEY}{source}-"), F.monotonically_increasing_id().cast("string"))
+    return rows.withColumn("nct_id", F.coalesce("nct_id", own))
+
 
 def _tall_part(df: DataFrame, kind: Column | str, o2: Column, v1: Column, v2: Column | None = None):
     return df.select(
@@ -121,16 +133,17 @@ def child_values(tables: dict[str, DataFrame], kinds: Sequence[str] = ALL_KINDS)
     """
     kinds = set(kinds)
     zero = F.lit(0)
+    rows = lambda name, where=None: _with_own_keys(tables[name] if where is None else tables[name].where(where), name)
     parts: list[DataFrame] = []
     if "cond" in kinds:
-        parts.append(_tall_part(tables["conditions"], "cond", zero, F.col("name")))
+        parts.append(_tall_part(rows("conditions"), "cond", zero, F.col("name")))
     vocab = [v for k, v in (("co_mesh", "condition"), ("in_mesh", "intervention")) if k in kinds]
     if vocab:
-        terms = tables["browse_terms"].where(F.col("vocabulary").isin(*vocab))
+        terms = rows("browse_terms", F.col("vocabulary").isin(*vocab))
         kind = F.when(F.col("vocabulary") == "condition", "co_mesh").otherwise("in_mesh")
         parts.append(_tall_part(terms, kind, zero, F.col("mesh_term")))
     if "interv" in kinds or "in_other" in kinds:
-        iv = tables["interventions"]
+        iv = rows("interventions")
         pieces = []
         if "interv" in kinds:
             pieces.append(
@@ -146,19 +159,19 @@ def child_values(tables: dict[str, DataFrame], kinds: Sequence[str] = ALL_KINDS)
         exploded = iv.select("nct_id", "id", F.explode(F.concat(*pieces)).alias("e"))
         parts.append(_tall_part(exploded, F.col("e.k"), F.col("e.p"), F.col("e.v")))
     if "ids" in kinds:
-        parts.append(_tall_part(tables["id_information"], "ids", zero, F.col("id_value")))
+        parts.append(_tall_part(rows("id_information"), "ids", zero, F.col("id_value")))
     if "sponsor" in kinds:
         parts.append(
-            _tall_part(tables["sponsors"], "sponsor", zero, F.col("name"), F.col("agency_class"))
+            _tall_part(rows("sponsors"), "sponsor", zero, F.col("name"), F.col("agency_class"))
         )
     if "outcome" in kinds:
-        primary = tables["design_outcomes"].where(F.col("outcome_type") == "primary")
+        primary = rows("design_outcomes", F.col("outcome_type") == "primary")
         parts.append(_tall_part(primary, "outcome", zero, F.col("measure")))
     if "site" in kinds:
         site = F.concat_ws(",", *[F.col(c) for c in ("name", "city", "state", "zip", "country")])
-        parts.append(_tall_part(tables["facilities"], "site", zero, site))
+        parts.append(_tall_part(rows("facilities"), "site", zero, site))
     if "design" in kinds:
-        parts.append(_tall_part(tables["designs"], "design", zero, label_fields(DESIGN_ATTRIBUTES)))
+        parts.append(_tall_part(rows("designs"), "design", zero, label_fields(DESIGN_ATTRIBUTES)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -166,10 +179,10 @@ def child_values(tables: dict[str, DataFrame], kinds: Sequence[str] = ALL_KINDS)
 
 
 def child_lists(tables: dict[str, DataFrame], kinds: Sequence[str] = ALL_KINDS) -> DataFrame:
-    """One row per child ``nct_id`` (NULL is one key) with a sorted item array per kind."""
-    tall = child_values(tables, kinds)
+    """One row per child key, named ``_key``, with a sorted item array per kind."""
+    tall = child_values(tables, kinds).withColumnRenamed("nct_id", "_key")
     item = F.struct("o1", "o2", "v1", "v2")
-    return rollup_kinds(tall, "nct_id", list(kinds), item)
+    return rollup_kinds(tall, "_key", list(kinds), item)
 
 
 def _list_exprs(kinds: Sequence[str], arrays: bool) -> dict[str, Column]:
@@ -290,7 +303,7 @@ def study_documents(
         studies = latest_study_versions(studies, with_version="_version" in carry).drop("versions")
     if orphans == "drop":
         tables = tables | {name: tables[name].where("nct_id is not null") for name in STUDY_CHILD_TABLES}
-    lists = child_lists(tables, ALL_KINDS).withColumnRenamed("nct_id", "_key")
+    lists = child_lists(tables, ALL_KINDS)
     list_cols = _list_exprs(ALL_KINDS, arrays)
 
     parent = studies.select(
@@ -327,7 +340,7 @@ def study_documents(
                 has_details, _record({**merged_values, "Designs": d}, columns, types, True)
             ).otherwise(_record({**merged_values, "Designs": d}, columns, types, False)),
         )
-        orphan_records_ = F.when(F.col("_key").isNotNull(), merged).otherwise(F.concat(*pieces))
+        orphan_records_ = F.when(~F.col("_key").startswith(OWN_KEY), merged).otherwise(F.concat(*pieces))
 
     records = F.when(F.col("_parent"), known).otherwise(orphan_records_)
     return (
@@ -372,7 +385,7 @@ def _block(
     """Parent rows (``nct_id`` plus ``extra`` columns) with their child lists for
     ``kinds``, one record per design when designs are among the kinds, plus
     keyless orphan records; the same single-join shape as the documents."""
-    lists = child_lists(tables, kinds).withColumnRenamed("nct_id", "_key")
+    lists = child_lists(tables, kinds)
     types = {c: _type(c, False) for c in columns}
     parent = parent.withColumn("_parent", F.lit(True))
     joined = parent.join(lists, parent["nct_id"] == lists["_key"], "full")

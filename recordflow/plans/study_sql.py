@@ -26,13 +26,19 @@ def date_sql(x: str) -> str:
     )
 
 
+def _rows(table: str) -> str:
+    """The rows of a child table; ``own`` sets each row without ``nct_id`` apart from all others."""
+    return f"(SELECT *, CASE WHEN nct_id IS NULL THEN uuid() END AS own FROM {table})"
+
+
 def _list(alias: str, table: str, value: str, sep: str = ",", where: str = "TRUE",
           order: str = "id") -> str:
+    source = table if table == "other_elems" else _rows(table)
     return (
         f"{alias} AS (SELECT nct_id, count(*) AS n, "
         f"coalesce(string_agg({value}, '{sep}' ORDER BY {order}) "
-        f"FILTER (WHERE {value} IS NOT NULL), '') AS s FROM {table} WHERE {where} "
-        f"GROUP BY nct_id)"
+        f"FILTER (WHERE {value} IS NOT NULL), '') AS s FROM {source} WHERE {where} "
+        f"GROUP BY nct_id, own)"
     )
 
 
@@ -45,14 +51,14 @@ LISTS_SQL = ",\n".join([
     _list("co_mesh", "browse_terms", "mesh_term", where="vocabulary = 'condition'"),
     _list("interv", "interventions", "name"),
     _list("in_mesh", "browse_terms", "mesh_term", where="vocabulary = 'intervention'"),
-    "other_elems AS (SELECT nct_id, id, unnest(other_names) AS v, "
-    "generate_subscripts(other_names, 1) AS pos FROM interventions)",
+    "other_elems AS MATERIALIZED (SELECT nct_id, own, id, unnest(other_names) AS v, "
+    f"generate_subscripts(other_names, 1) AS pos FROM {_rows('interventions')})",
     _list("in_other", "other_elems", "v", order="id, pos"),
     _list("ids", "id_information", "id_value"),
     "sponsor AS (SELECT nct_id, count(*) AS n, "
     "coalesce(string_agg(name, ',' ORDER BY id) FILTER (WHERE name IS NOT NULL), '') AS s, "
     "coalesce(string_agg(agency_class, ',' ORDER BY id) FILTER (WHERE agency_class IS NOT NULL), '') "
-    "AS s2 FROM sponsors GROUP BY nct_id)",
+    f"AS s2 FROM {_rows('sponsors')} GROUP BY nct_id, own)",
     _list("outcome", "design_outcomes", "measure", sep="|", where="outcome_type = 'primary'"),
     "site_rows AS (SELECT id, nct_id, concat_ws(',', name, city, state, zip, country) AS v "
     "FROM facilities)",

@@ -221,3 +221,17 @@ def test_publish_removes_its_staging_only_when_asked(spark, tmp_path):
     assert kept.published_records == 100 and (tmp_path / "a" / "staged").exists()
     gone = stage_and_publish(df, f"{tmp_path}/b/staged", f"{tmp_path}/b/pub", delete_staged=True).first()
     assert gone.published_records == 100 and not (tmp_path / "b" / "staged").exists()
+
+
+def test_child_rows_without_a_study_stay_apart(spark):
+    """Each becomes a keyless record; only the synonyms of one row share theirs."""
+    conditions = [(n, None, f"Condition {n % 50}") for n in range(200)]
+    interventions = [(1, None, "Drug", "Drug A", None, ["A-1", "A-2"]), (2, None, "Drug", "Drug B", None, ["B-1"])]
+    tables = _tables(spark, conditions=conditions, interventions=interventions, sponsors=[])
+    for orphans in ("null_key", "keep_key"):
+        keyless = st.study_documents(tables, orphans=orphans).where("NCT_Number is null").collect()
+        assert sorted(r["Conditions"] for r in keyless if r["Conditions"]) == sorted(c[2] for c in conditions)
+        assert {r["in_other_name"] for r in keyless if r["in_other_name"]} == {"A-1,A-2", "B-1"}
+        assert {r["Interventions"] for r in keyless if r["Interventions"]} == {"Drug A", "Drug B"}
+        assert len(keyless) == 204
+    assert st.conditions_block(tables).where("nct_id is null").count() == 200
