@@ -2,14 +2,15 @@
 
 One run:
 
-1. claims batches (the next one, or every claimable one) and writes a ledger
-   snapshot marking them RUNNING before any work starts;
+1. claims batches (the next one, or every claimable one) of the newest ledger
+   version and writes a version marking them RUNNING before any work starts;
 2. checks each claimed batch: it must pass :func:`ledger.verdict` and all its
    records must carry blank or strictly valid event ids;
 3. archives the records of the batches that pass, with the event lookup built
    from those records and the organisation export;
 4. writes the final ledger: passing batches are COMPLETED with their counts
-   added; failed batches are back to their old values (PENDING).
+   added; failed batches are back to their old values (PENDING).  When archiving
+   itself fails, that holds for all claimed batches, and the error is passed on.
 
 All batches are handled by the same few jobs (per-batch statistics are one
 two-step aggregation), never by a loop over batches on the Spark driver, and a batch's
@@ -18,68 +19,56 @@ outcome depends only on its own records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.events import lenient_event_number
+from recordflow.operators.lookup_join import materialise
 from recordflow.plans import ledger as lg
 from recordflow.plans.lookup import event_org_lookup
-from recordflow.plans.migration import archive_run, org_table
-from recordflow.sources.tables import SCHEMAS
+from recordflow.plans.migration import archive_run, count_groups, org_table
+from recordflow.sources.ledger_versions import read_ledger, write_next_version
 
 
-def _write_ledger(spark: SparkSession, ledger: DataFrame, path: str) -> DataFrame:
-    ledger.select(*lg.LEDGER_COLUMNS).write.mode("errorifexists").parquet(path)
-    return spark.read.schema(SCHEMAS["batches"]).parquet(path)
-
-
-def batch_statistics(records: DataFrame) -> DataFrame:
+def batch_statistics(groups: DataFrame) -> DataFrame:
     """Per batch: records, distinct event numbers and records with invalid ids."""
-    per_event = records.groupBy("batch_id", lenient_event_number("event_id").alias("_ev")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    return per_event.groupBy("batch_id").agg(
-        F.sum("n").cast("long").alias("records"),
-        F.count(F.col("_ev")).cast("long").alias("keys"),
-        F.sum(F.when(F.col("_ev").isNull(), F.col("n")).otherwise(0)).cast("long").alias("invalid"),
+    return groups.groupBy("batch_id").agg(
+        F.sum("records").alias("records"),
+        F.count("event_number").alias("keys"),
+        F.sum(F.when(F.col("event_number").isNull(), F.col("records")).otherwise(0)).alias("invalid"),
     )
 
 
 def run_batches(
-    ledger: DataFrame,
+    ledger_dir: str,
     rsvps: DataFrame,
     rsvp_orgs: DataFrame,
-    work_dir: str,
+    archive_path: str,
     *,
     only_next: bool = False,
 ) -> DataFrame:
-    """Run the migration for the claimed batches and return the final ledger
-    (also written under ``work_dir``)."""
-    spark = ledger.sparkSession
+    """Run the migration for the claimed batches and return the final ledger, which is
+    also the newest version in ``ledger_dir``."""
+    ledger = read_ledger(rsvps.sparkSession, ledger_dir)
     claimed = (lg.next_claimable(ledger) if only_next else ledger.where(lg.is_claimable())).select(
         "process_id", lg.verdict().alias("verdict")
     )
-    claimed = claimed.checkpoint(eager=True)
+    claimed = materialise(claimed)
     running = lg.merge_batch_status(
         ledger, claimed.select("process_id", F.lit(lg.RUNNING).alias("status"))
     )
-    _write_ledger(spark, running, f"{work_dir}/ledger-running")
+    write_next_version(running, ledger_dir)
 
     valid = claimed.where(F.col("verdict") == "ok").select(F.col("process_id").alias("batch_id"))
-    records = rsvps.join(valid, "batch_id", "left_semi")
-    stats = valid.join(batch_statistics(records), "batch_id", "left").select(
-        "batch_id",
-        F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records"),
-        F.coalesce(F.col("keys"), F.lit(0)).cast("long").alias("keys"),
-        F.coalesce(F.col("invalid"), F.lit(0)).cast("long").alias("invalid"),
-    ).checkpoint(eager=True)
-    passed = stats.where(F.col("invalid") == 0)
-
-    passed_records = rsvps.join(passed.select("batch_id"), "batch_id", "left_semi")
-    archive_run(
-        passed_records,
-        f"{work_dir}/archive",
-        lookup=org_table(event_org_lookup(passed_records, rsvp_orgs)),
-    )
-    final = lg.merge_batch_counts(ledger, lg.completion_updates(passed))
-    return _write_ledger(spark, final, f"{work_dir}/ledger")
+    try:
+        records = rsvps.join(valid, "batch_id", "left_semi")
+        groups = count_groups(records, lenient_event_number)
+        stats = valid.join(batch_statistics(groups), "batch_id", "left").na.fill(0)
+        passed = materialise(stats.where(F.col("invalid") == 0))
+        passed_records = records.join(passed, "batch_id", "left_semi")
+        lookup = org_table(event_org_lookup(passed_records, rsvp_orgs))
+        archive_run(passed_records, groups.join(passed, "batch_id", "left_semi"), archive_path, lookup=lookup)
+    except Exception:
+        write_next_version(ledger, ledger_dir)
+        raise
+    return write_next_version(lg.merge_batch_counts(ledger, lg.completion_updates(passed)), ledger_dir)

@@ -12,7 +12,9 @@ from recordflow.plans import ledger as lg
 from recordflow.plans import lookup as lk
 from recordflow.plans import migration as mg
 from recordflow.plans import replies as rp
+from recordflow.plans.batch_runs import run_batches
 from recordflow.session import new_run_dir
+from recordflow.sources.ledger_versions import read_ledger, start_ledger, write_next_version
 from recordflow.sources.tables import SCHEMAS, read_table
 
 
@@ -162,12 +164,21 @@ def resolve_batch_locations_job(spark: SparkSession, data_dir: str) -> DataFrame
     return lg.resolve_batch_locations(_ledger(spark, data_dir))
 
 
-def claim_next_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick the next batch and record it as RUNNING in a new ledger snapshot."""
-    ledger = _ledger(spark, data_dir)
+def _ledger_folder(spark: SparkSession, data_dir: str, ledger_dir: str | None) -> str:
+    """``ledger_dir`` or a new folder, started from the ledger table if it is empty."""
+    ledger_dir = ledger_dir or f"{new_run_dir(spark, 'ledger')}/versions"
+    start_ledger(_ledger(spark, data_dir), ledger_dir)
+    return ledger_dir
+
+
+def claim_next_batch_job(spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None) -> DataFrame:
+    """Pick the next batch and record it as RUNNING in a new ledger version, so that
+    the next claim from the same ``ledger_dir`` takes another one."""
+    folder = _ledger_folder(spark, data_dir, ledger_dir)
+    ledger = read_ledger(spark, folder)
     claimed = lg.claim_next_batch(ledger)
     updates = claimed.select("process_id", F.col("migrated_status").alias("status"))
-    write_ledger(lg.merge_batch_status(ledger, updates), f"{new_run_dir(spark, 'ledger')}/claimed")
+    write_next_version(lg.merge_batch_status(ledger, updates), folder)
     return claimed
 
 
@@ -185,24 +196,21 @@ def merge_batch_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_ledger(lg.merge_batch_counts(_ledger(spark, data_dir), updates), f"{run}/ledger")
 
 
-def run_next_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Claim, check, migrate and record the next pending batch."""
-    from recordflow.plans.batch_runs import run_batches
-
+def _run(spark: SparkSession, data_dir: str, ledger_dir: str | None, only_next: bool) -> DataFrame:
     return run_batches(
-        _ledger(spark, data_dir), _rsvps(spark, data_dir), _orgs(spark, data_dir),
-        new_run_dir(spark, "next-batch"), only_next=True,
+        _ledger_folder(spark, data_dir, ledger_dir), _rsvps(spark, data_dir), _orgs(spark, data_dir),
+        f"{new_run_dir(spark, 'batches')}/archive", only_next=only_next,
     )
 
 
-def run_pending_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Claim, check, migrate and record every pending batch in one run."""
-    from recordflow.plans.batch_runs import run_batches
+def run_next_batch_job(spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None) -> DataFrame:
+    """Claim, check, migrate and record the next pending batch."""
+    return _run(spark, data_dir, ledger_dir, True)
 
-    return run_batches(
-        _ledger(spark, data_dir), _rsvps(spark, data_dir), _orgs(spark, data_dir),
-        new_run_dir(spark, "pending-batches"),
-    )
+
+def run_pending_batches_job(spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None) -> DataFrame:
+    """Claim, check, migrate and record every pending batch in one run."""
+    return _run(spark, data_dir, ledger_dir, False)
 
 
 def forecast_event_attendance_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,32 +51,10 @@ def write_json_lines(
     ``single_file`` adds a shuffle to one partition *after* the upstream work,
     which stays parallel.  Timestamps keep microseconds and are written in UTC.
     """
-    observed = write_json_lines_observed(
-        df, path, {}, overwrite=overwrite, single_file=single_file,
-        compression=compression, partition_by=partition_by, mode=mode,
-    )
-    return int(observed["records"])
-
-
-def write_json_lines_observed(
-    df: DataFrame,
-    path: str,
-    metrics: dict[str, Column],
-    *,
-    overwrite: bool = False,
-    single_file: bool = False,
-    compression: str | None = None,
-    partition_by: Sequence[str] = (),
-    mode: str | None = None,
-) -> dict:
-    """Like :func:`write_json_lines`, also computing aggregate ``metrics`` over the
-    written rows during the same pass.  Returns them with ``records``."""
     spark = df.sparkSession
     mode = mode or save_mode(spark, path, overwrite)
-    obs = Observation("write_metrics")
-    out = df.observe(
-        obs, F.count(F.lit(1)).alias("records"), *[m.alias(n) for n, m in metrics.items()]
-    )
+    observed = Observation()
+    out = df.observe(observed, F.count(F.lit(1)).alias("records"))
     if single_file:
         out = out.repartition(1)
     writer = (
@@ -91,7 +69,7 @@ def write_json_lines_observed(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)
-    return dict(obs.get)
+    return int(observed.get["records"])
 
 
 def read_json_lines(

@@ -30,6 +30,7 @@ from recordflow.plans.replies import (
 )
 from recordflow.sources.archive import CODEC
 from recordflow.sources.jsonl import TIMESTAMP_FORMAT
+from recordflow.sources.ledger_versions import read_ledger
 from recordflow.sources.tables import SCHEMAS
 
 COPY_COLUMNS = ("rsvp_id", "mtime", "event_id", "batch_id", "member_id", "response", "guests", "received_at")
@@ -231,7 +232,7 @@ def ledger_counts_stream(
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = _ledger_version_before(spark, ledger_dir, batch_id)
+        current = read_ledger(spark, ledger_dir, before=batch_id)
         counts = batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
         updates = counts.select(
             F.col("batch_id").alias("process_id"),
@@ -257,39 +258,3 @@ def _add_counts(ledger: DataFrame, updates: DataFrame) -> DataFrame:
         ).otherwise(F.col("migrated_count")),
     }
     return joined.select(*[values.get(c, F.col(c)).alias(c) for c in lg.LEDGER_COLUMNS])
-
-
-def _versions(spark: SparkSession, ledger_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(ledger_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    if not fs.exists(path):
-        return out
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def _ledger_version_before(spark: SparkSession, ledger_dir: str, batch_id: int) -> DataFrame:
-    older = [v for v in _versions(spark, ledger_dir) if v < batch_id]
-    if not older:
-        raise FileNotFoundError(f"no starting ledger under {ledger_dir}")
-    return spark.read.schema(SCHEMAS["batches"]).parquet(f"{ledger_dir}/version={older[-1]}")
-
-
-def start_ledger(ledger: DataFrame, ledger_dir: str) -> None:
-    """Write the starting ledger as version -1; a no-op when it is already there."""
-    if -1 in _versions(ledger.sparkSession, ledger_dir):
-        return
-    ledger.select(*lg.LEDGER_COLUMNS).write.mode("overwrite").parquet(f"{ledger_dir}/version=-1")
-
-
-def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    """The newest complete ledger version."""
-    latest = _versions(spark, ledger_dir)[-1]
-    return spark.read.schema(SCHEMAS["batches"]).parquet(f"{ledger_dir}/version={latest}")
