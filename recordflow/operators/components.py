@@ -66,9 +66,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, *, max_rounds: int = 200
-) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` where ``component`` is the smallest node of the
     node's connected component.
 
@@ -79,12 +77,9 @@ def connected_components(
     spark = nodes.sparkSession
     checkpoint_root(spark)
     current = _normalise(edges, "src", "dst").checkpoint(eager=True)
-    for _ in range(max_rounds):
+    # every round brings nodes closer to the smallest of their component, so this ends
+    while not _is_star_forest(current):
         current = _small_star(_large_star(current)).checkpoint(eager=True)
-        if _is_star_forest(current):
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # fixed point: stars around the smallest node, so each edge is (root, member)
     parent = current.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("component"))
     all_nodes = nodes.select("node").unionByName(current.select(F.col("a").alias("node"))).unionByName(

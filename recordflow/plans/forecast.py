@@ -1,19 +1,20 @@
 """Forecast each event's final yes count from its early replies.
 
-Per event (strict event number), from the current reply states:
+Per event (strict event number):
 
 * the event's reply window opens at its first reply;
-* *early* features count the replies whose reply time falls in the first
-  ``early_days`` after that opening: yes, no and all replies, and guests
-  brought by yes replies (a changed reply counts by its current answer);
-* the target is the final yes count over all current states.
+* *early* features describe the replies as they stood ``early_days`` after that
+  opening: yes, no and all replies, and guests brought by yes replies.  Later
+  changes of mind are unknown at that time and do not count;
+* the target is the final yes count over the current state of all replies.
 
 Events whose window opened at least ``observed_days`` before the newest reply
 in the data are *past* events: their final count is taken as known.  A linear
 regression (Spark ML, trained on the cluster) is fitted on past events in the
 training split (a hash of the event number) and evaluated on the held-out
-past events; every event gets a prediction.  All feature work is per-event
-aggregation with partial aggregation, so the hot event costs nothing extra.
+past events.  Every event older than ``early_days`` gets a prediction; younger ones
+are marked, since their early replies are not complete.  All feature work is
+per-event aggregation with partial aggregation, so the hot event costs nothing extra.
 """
 
 from __future__ import annotations
@@ -25,31 +26,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.events import strict_int
+from recordflow.operators.lookup_join import attach_lookup, materialise
 from recordflow.plans.replies import latest_reply_state
 
 FEATURES = ("early_yes", "early_no", "early_replies", "early_guests")
 _DAY_MICROS = 86_400 * 1_000_000
 
 
-def event_features(states: DataFrame, early_days: int = 7) -> DataFrame:
-    """Per strict event: window opening, early counts, final yes count, last reply."""
-    ev = states.withColumn("event_id", strict_int("event_id")).where(F.col("event_id").isNotNull())
-    opened = ev.groupBy("event_id").agg(
-        F.min("mtime").alias("opened"), F.max("mtime").alias("last_reply"),
-        F.count(F.when(F.col("response") == "yes", 1)).alias("final_yes"),
-    )
-    with_open = ev.join(opened.select("event_id", "opened"), "event_id")
-    early = with_open.where(
+def event_features(rsvps: DataFrame, early_days: int = 7) -> DataFrame:
+    """Per strict event: window opening, early counts and final yes count."""
+    replies = rsvps.withColumn("_event", strict_int("event_id")).where(F.col("_event").isNotNull())
+    opened = materialise(replies.groupBy("_event").agg(F.min("mtime").alias("opened")))
+    early = attach_lookup(replies, opened, "_event", materialised=True).where(
         F.unix_micros("mtime") < F.unix_micros("opened") + F.lit(early_days * _DAY_MICROS)
     )
     yes = F.col("response") == "yes"
-    counts = early.groupBy("event_id").agg(
+    per_event = lambda rows, *counts: (
+        latest_reply_state(rows.select(rsvps.columns)).groupBy(strict_int("event_id").alias("_event")).agg(*counts)
+    )
+    counts = per_event(
+        early,
         F.count(F.when(yes, 1)).cast("double").alias("early_yes"),
         F.count(F.when(F.col("response") == "no", 1)).cast("double").alias("early_no"),
         F.count(F.lit(1)).cast("double").alias("early_replies"),
         F.sum(F.when(yes, F.coalesce(F.col("guests"), F.lit(0))).otherwise(0)).cast("double").alias("early_guests"),
     )
-    return opened.join(counts, "event_id")
+    final = per_event(replies, F.count(F.when(yes, 1)).alias("final_yes"))
+    features = opened.join(counts, "_event", "left").join(final, "_event", "left")
+    return features.na.fill(0).withColumnRenamed("_event", "event_id")
 
 
 def forecast_event_attendance(
@@ -58,16 +62,16 @@ def forecast_event_attendance(
     """Return ``(forecasts, metrics)``.
 
     ``forecasts``: ``event_id, opened, early_yes, early_no, early_replies,
-    early_guests, final_yes (NULL for open events), predicted_yes, role`` where role
-    is 'train', 'holdout' or 'open'.  ``metrics``: held-out RMSE of the model
+    early_guests, final_yes (NULL for events not yet past), predicted_yes (NULL for
+    young events), role`` where role is 'train', 'holdout', 'open' or 'young'.  ``metrics``: held-out RMSE of the model
     and of the naive forecast "final = early yes", and the sizes of the splits.
     """
-    feats = event_features(latest_reply_state(rsvps), early_days)
+    feats = event_features(rsvps, early_days)
     newest = rsvps.agg(F.max(F.unix_micros("mtime"))).first()[0]
-    closed = F.unix_micros("opened") <= F.lit(newest - observed_days * _DAY_MICROS)
+    open_for = lambda days: F.unix_micros("opened") <= F.lit(newest - days * _DAY_MICROS)
     bucket = F.pmod(F.xxhash64("event_id"), F.lit(1000)) < F.lit(int(holdout_share * 1000))
-    role = F.when(~closed, "open").when(bucket, "holdout").otherwise("train")
-    feats = feats.withColumn("role", role)
+    role = F.when(~open_for(early_days), "young").when(~open_for(observed_days), "open").when(bucket, "holdout").otherwise("train")
+    feats = materialise(feats.withColumn("role", role))
 
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     data = assembler.transform(feats).withColumn("label", F.col("final_yes").cast("double"))
@@ -88,8 +92,8 @@ def forecast_event_attendance(
     }
     out = scored.select(
         "event_id", "opened", *FEATURES,
-        F.when(F.col("role") != "open", F.col("final_yes")).alias("final_yes"),
-        F.col("predicted_yes").cast("double"),
+        F.when(F.col("role").isin("train", "holdout"), F.col("final_yes")).alias("final_yes"),
+        F.when(F.col("role") != "young", F.col("predicted_yes")).alias("predicted_yes"),
         "role",
     )
     return out, metrics

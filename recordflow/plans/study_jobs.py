@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from recordflow.plans import studies as st
 from recordflow.plans import study_reports as rep
 from recordflow.session import new_run_dir
+from recordflow.sources.delimited import read_delimited, set_aside
 from recordflow.sources.jsonl import read_json_lines, write_json_fanout, write_json_lines
-from recordflow.sources.tables import STUDY_TABLES, read_tables
+from recordflow.sources.tables import SCHEMAS, STUDY_TABLES, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -179,24 +180,44 @@ def linked_registrations_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- publishing and upserts -----------------------------------------------------
 
-def upsert_document_table(
-    spark: SparkSession, current: str | None, incoming: DataFrame, new_path: str
-) -> DataFrame:
-    """Merge versioned documents into the table at ``current`` (if any) and write
-    the result as a new table version at ``new_path``; returns it read back."""
-    existing = spark.read.parquet(current) if current else incoming.limit(0)
-    st.merge_documents(existing, incoming).write.mode("errorifexists").parquet(new_path)
-    return spark.read.parquet(new_path)
-
-
-def latest_study_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents rebuilt from each study's newest export, upserted into a
-    document table keyed by registry number."""
-    incoming = st.study_documents(study_tables(spark, data_dir), latest=True, carry=("_version",))
-    table = upsert_document_table(
-        spark, None, incoming, f"{new_run_dir(spark, 'document-table')}/v1"
-    )
-    return table.drop("_version")
+def latest_study_documents_job(spark: SparkSession, data_dir: str, *, current: str | None = None) -> DataFrame:
+    """Documents rebuilt from each study's newest export and merged into the document
+    table at ``current``, which stays as it is; the result is a new table.
+
+    Each document carries the version of its study, ``_version``.  Without
+    ``current`` the documents are the whole table.
+    """
+    return update_document_table(study_tables(spark, data_dir), current)
+
+
+def update_document_table(tables: dict[str, DataFrame], current: str | None = None) -> DataFrame:
+    """The job above for given tables.  The documents are written before the merge,
+    which reads them several times."""
+    incoming = st.study_documents(tables, latest=True, carry=("_version",))
+    spark = incoming.sparkSession
+    run = new_run_dir(spark, "document-table")
+    incoming.write.parquet(f"{run}/incoming")
+    incoming = spark.read.parquet(f"{run}/incoming")
+    if current is None:
+        return incoming
+    st.merge_documents(spark.read.parquet(current), incoming).write.parquet(f"{run}/merged")
+    return spark.read.parquet(f"{run}/merged")
+
+
+def study_documents_from_extracts(spark: SparkSession, folder: str, *, sep: str = "|") -> DataFrame:
+    """The study documents from text extracts, one folder of files for each table.
+
+    Lists and records within a field are JSON text.  A line that does not fit its
+    table fails the job, since a document must not lose a value unnoticed; such lines
+    are set aside in the folder that the error names.
+    """
+    tables, aside = {}, new_run_dir(spark, "rejected-lines")
+    for name in STUDY_TABLES:
+        rows, rejected = read_delimited(spark, f"{folder}/{name}", SCHEMAS[name], sep=sep)
+        if count := set_aside(rejected, f"{aside}/{name}"):
+            raise ValueError(f"{count} lines do not fit the columns of {name}; see {aside}/{name}")
+        tables[name] = rows
+    return st.study_documents(tables)
 
 
 def publish_study_documents_job(
