@@ -180,28 +180,31 @@ def linked_registrations_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- publishing and upserts -----------------------------------------------------
 
-def latest_study_documents_job(spark: SparkSession, data_dir: str, *, current: str | None = None) -> DataFrame:
+def latest_study_documents_job(
+    spark: SparkSession, data_dir: str, *, current: str | None = None, table: str | None = None
+) -> DataFrame:
     """Documents rebuilt from each study's newest export and merged into the document
-    table at ``current``, which stays as it is; the result is a new table.
+    table at ``current``, if there is one.
 
-    Each document carries the version of its study, ``_version``.  Without
-    ``current`` the documents are the whole table.
+    The result is a new table at ``table`` (by default in a new folder), which the
+    next run can take as ``current``; the old one stays as it is.
     """
-    return update_document_table(study_tables(spark, data_dir), current)
-
-
-def update_document_table(tables: dict[str, DataFrame], current: str | None = None) -> DataFrame:
-    """The job above for given tables.  The documents are written before the merge,
-    which reads them several times."""
-    incoming = st.study_documents(tables, latest=True, carry=("_version",))
-    spark = incoming.sparkSession
-    run = new_run_dir(spark, "document-table")
-    incoming.write.parquet(f"{run}/incoming")
-    incoming = spark.read.parquet(f"{run}/incoming")
-    if current is None:
-        return incoming
-    st.merge_documents(spark.read.parquet(current), incoming).write.parquet(f"{run}/merged")
-    return spark.read.parquet(f"{run}/merged")
+    table = table or f"{new_run_dir(spark, 'document-table')}/documents"
+    write_document_table(study_tables(spark, data_dir), table, current)
+    return spark.read.parquet(table).drop("_version")
+
+
+def write_document_table(tables: dict[str, DataFrame], table: str, current: str | None = None) -> None:
+    """Write the newest documents, merged into those at ``current``, with the version
+    of their study as ``_version``."""
+    documents = st.study_documents(tables, latest=True, carry=("_version",))
+    if current is not None:
+        # the merge reads the new documents several times, so they are computed first
+        spark = documents.sparkSession
+        incoming = f"{new_run_dir(spark, 'document-table')}/incoming"
+        documents.write.parquet(incoming)
+        documents = st.merge_documents(spark.read.parquet(current), spark.read.parquet(incoming))
+    documents.write.parquet(table)
 
 
 def study_documents_from_extracts(spark: SparkSession, folder: str, *, sep: str = "|") -> DataFrame:
