@@ -17,9 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.events import required_event_number, strict_int
+from recordflow.functions.events import required_event_number
 from recordflow.operators.lookup_join import attach_lookup, materialise
-from recordflow.plans.replies import event_headcount, latest_reply_state
+from recordflow.plans.replies import headcount_and_replies, latest_reply_state
 
 
 def _org_per_reply(rsvp_orgs: DataFrame) -> DataFrame:
@@ -76,14 +76,7 @@ def org_event_summary(rsvps: DataFrame, rsvp_orgs: DataFrame) -> DataFrame:
     """Per organisation of the lookup: its events, current replies and expected
     attendance over those events."""
     lookup = event_org_lookup(rsvps, rsvp_orgs)
-    states = latest_reply_state(rsvps)
-    replies = (
-        states.withColumn("_event", strict_int("event_id"))
-        .where(F.col("_event").isNotNull())
-        .groupBy(F.col("_event").alias("event_id"))
-        .agg(F.count(F.lit(1)).alias("replies"))
-    )
-    per_event = replies.join(event_headcount(states).select("event_id", "attendees"), "event_id", "left")
+    per_event = headcount_and_replies(latest_reply_state(rsvps)).select("event_id", "replies", "attendees")
     joined = lookup.join(per_event, "event_id", "left")
     return joined.groupBy("event_org_id").agg(
         F.count(F.lit(1)).alias("events"),

@@ -103,16 +103,21 @@ def _counts_by_response(resp: Column) -> list[Column]:
 
 def event_headcount(states: DataFrame) -> DataFrame:
     """Expected attendance per strict event number from current reply states."""
+    return headcount_and_replies(states).drop("replies")
+
+
+def headcount_and_replies(states: DataFrame) -> DataFrame:
+    """:func:`event_headcount` with the number of all current ``replies``."""
     per_event = (
         states.withColumn("_event", strict_int("event_id"))
         .where(F.col("_event").isNotNull())
         .groupBy(F.col("_event").alias("event_id"))
-        .agg(*_counts_by_response(F.col("response")))
+        .agg(*_counts_by_response(F.col("response")), F.count(F.lit(1)).alias("replies"))
     )
     guests = F.coalesce(F.col("_guests"), F.lit(0)).cast("long")
     return per_event.select(
         "event_id", "yes_replies", "no_replies", guests.alias("guests"),
-        (F.col("yes_replies") + guests).alias("attendees"),
+        (F.col("yes_replies") + guests).alias("attendees"), "replies",
     )
 
 
