@@ -4,11 +4,11 @@ A seed is a fixed mask over consecutive words: ``1`` words are hashed, ``0``
 words are ignored, so a changed word on an ignored position does not hide a
 passage.  The seeds of all benchmark items are joined to the seeds at every
 document word, and around each hit the words of document and item are compared
-one by one: enough equal words in a window prove the leak.
+one by one, in every window that holds the seed: enough equal words prove the leak.
 
 The benchmark is handled in blocks of a stated number of seeds, each broadcast
 to one pass over the documents, so that a large benchmark costs more passes and
-not more memory.  Only proven hits are shuffled.
+not more memory.  Only the words around hits are shuffled.
 """
 
 from __future__ import annotations
@@ -65,37 +65,48 @@ def find_leaks(
     """
     items = word_hashes(benchmark, item_col, item_text_col, GAPS).where(F.size("words") >= len(SHORT_MASK))
     items = materialise(items.dropDuplicates(["id", "words"]))
-    longest = max(map(len, masks))
-    if items.where(F.size("words") < longest).limit(1).count():
+    if items.where(F.size("words") < max(map(len, masks))).limit(1).count():
         masks = (*masks, SHORT_MASK)
+    # the item's words in whole blocks around the seed, so that seeds close to each other share them
+    first = F.greatest(F.lit(0), F.col("at") - F.col("at") % window - window)
     seeds = materialise(_with_seeds(items, masks).select(
-        F.col("id").alias("item"), F.col("words").alias("item_words"), F.col("at").alias("item_at"), "seed"
+        F.col("row").alias("item_row"), F.col("id").alias("item"), (F.col("at") - first).alias("ahead"), first.alias("first"),
+        F.slice("words", first + 1, F.lit(3 * window)).alias("there"), "seed",
     ))
     places = _with_seeds(word_hashes(docs, id_col, text_col, GAPS), masks)
-    diagonal = F.col("at") - F.col("item_at")
-    length = F.least(F.lit(window), F.size("item_words"))
-    middle = F.col("item_at") + longest // 2 - window // 2
-    start = F.greatest(F.lit(0), F.least(middle, F.size("item_words") - length))
-    begin = F.col("diagonal") + F.col("start")
-    part_of = lambda words, first: F.when(first >= 0, F.slice(words, F.greatest(first, F.lit(0)) + 1, F.col("length")))
+    begin = F.col("at") - F.col("ahead")
+    # an item may begin before the document does
+    missing = F.greatest(F.lit(0), -F.col("begin"))
+    here = F.concat(
+        F.array_repeat(F.lit(None).cast("long"), missing),
+        F.slice("words", F.greatest(F.lit(0), F.col("begin")) + 1, F.size("there") - missing),
+    )
     blocks = max(1, -(-seeds.count() // block_seeds))
     found = []
     for block in range(blocks):
         part = seeds.where(F.pmod("seed", F.lit(blocks)) == block) if blocks > 1 else seeds
         found.append(
             places.join(F.broadcast(part), "seed")
-            .select("row", "id", "words", "item", "item_words", diagonal.alias("diagonal"), length.alias("length"), start.alias("start"))
-            .select("row", "id", "item", "diagonal", begin.alias("begin"), part_of("words", begin).alias("here"),
-                    part_of("item_words", F.col("start")).alias("there"))
+            .select("row", "id", "words", "item_row", "item", "first", "there", begin.alias("begin"))
+            .select("row", "id", "item_row", "item", "first", "begin", here.alias("here"), "there")
         )
-    # several seeds hit the same window; it is compared once, after the shuffle, with only its own words at hand
-    windows = reduce(DataFrame.unionByName, found).groupBy("row", "id", "item", "diagonal", "begin").agg(
+    # several seeds hit the same words; they are compared once
+    hits = reduce(DataFrame.unionByName, found).groupBy("row", "id", "item_row", "item", "first", "begin").agg(
         F.first("here").alias("here"), F.first("there").alias("there")
     )
-    equal = F.size(F.filter(F.zip_with("here", "there", lambda a, b: a == b), lambda same: same))
+    length = F.least(F.lit(window), F.size("there"))
+    part_of = lambda words, start: F.slice(words, start + 1, length)
+
+    def compare(start: Column) -> Column:
+        equal = F.zip_with(part_of("here", start), part_of("there", start), lambda a, b: a == b)
+        return F.struct(start.alias("start"), (F.size(F.filter(equal, lambda same: same)) / length).alias("share"))
+
+    windows = F.transform(F.sequence(F.lit(0), F.size("there") - length), compare)
     return (
-        windows.withColumn("share", equal / F.size("there")).where(F.col("share") >= min_share)
-        .groupBy("row", "id", "item", "diagonal").agg(F.min("begin").alias("begin"), F.max("share").alias("share"))
+        hits.select("row", "id", "item", "first", "begin", F.explode(windows).alias("window"))
+        .where(F.col("window.share") >= min_share)
+        .groupBy("row", "id", "item", (F.col("begin") - F.col("first")).alias("diagonal"))
+        .agg(F.min(F.greatest(F.lit(0), F.col("begin") + F.col("window.start"))).alias("begin"), F.max("window.share").alias("share"))
         .groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col))
         .agg(F.min("begin").cast("long").alias("first_word"), F.count("*").alias("n_places"), F.max("share").alias("similarity"))
     )

@@ -58,6 +58,15 @@ def test_leaks_survive_changed_words_and_clean_texts_stay(spark, make_docs):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_an_excerpt_is_compared_in_every_window_that_holds_the_seed(spark, make_docs):
+    item = words(6, 60, pool=10**6)
+    excerpt = [word if i not in (2, 5, 12) else "other" for i, word in enumerate(item[20:36])]
+    docs = make_docs((1, " ".join(words(7, 50) + excerpt + words(8, 50))), (2, " ".join(excerpt)), (3, " ".join(item[22:36])))
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (7, "another text under the same id")], "item_id long, text string")
+    found = {r["doc_id"]: (r["first_word"], r["n_places"], r["similarity"]) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {1: (50, 1, 13 / 16), 2: (0, 1, 13 / 16), 3: (0, 1, 14 / 16)}
+
+
 def test_fingerprint_agrees_with_hashes_made_by_spark(make_docs):
     text = "The QUICK brown Émile fox\tjumps over the quick brown dog"
     row = make_docs((1, text)).select(simhash.simhash(F.col("text")).alias("print")).first()
