@@ -13,6 +13,7 @@ not more memory.  Only the words around hits are shuffled.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,22 +22,27 @@ from pyspark.sql import functions as F
 from recordflow.llm.words import GAPS, read_corpus_table, word_hashes
 from recordflow.operators.lookup_join import attach_lookup, materialise
 
-MASKS = ("1101100111", "1110010111")
-#: For items too short for the masks.
-SHORT_MASK = "11111"
+#: Masks for passages from so many words on.  Wherever a fifth of a passage's words
+#: are changed, at least one of its masks still finds a place with equal words.
+MASKS = {
+    5: ("1111", "10111", "11011", "11101"),
+    7: ("11011",),
+    10: ("1101011", "11001101", "10110011"),
+    15: ("11101011", "11001000111", "10110010011"),
+}
 BLOCK_SEEDS = 1_000_000
 
 
 def _seed(start: Column, mask: str) -> Column:
     """Hash of the ``words`` that ``mask`` selects from ``start`` on, NULL beyond the last one."""
     chosen = [F.get("words", start + offset) for offset, bit in enumerate(mask) if bit == "1"]
-    return F.when(start + len(mask) <= F.size("words"), F.xxhash64(F.lit(len(mask)), *chosen))
+    return F.when(start + len(mask) <= F.size("words"), F.xxhash64(F.lit(mask), *chosen))
 
 
-def _with_seeds(texts: DataFrame, masks: tuple[str, ...]) -> DataFrame:
-    """``(row, id, words, at, seed)`` for each word of each text and each mask."""
-    places = texts.select("row", "id", "words", F.posexplode("words").alias("at", "word"))
-    seeds = F.explode(F.array(*[_seed(F.col("at"), mask) for mask in masks]))
+def _with_seeds(texts: DataFrame, masks: dict[str, Column]) -> DataFrame:
+    """``(row, id, words, at, seed)`` for each word of each text and each mask whose condition the text meets."""
+    places = texts.select("*", F.posexplode("words").alias("at", "word"))
+    seeds = F.explode(F.array(*[F.when(wanted, _seed(F.col("at"), mask)) for mask, wanted in masks.items()]))
     return places.select("row", "id", "words", "at", seeds.alias("seed")).where("seed is not null")
 
 
@@ -48,7 +54,7 @@ def find_leaks(
     text_col: str = "text",
     item_col: str = "item_id",
     item_text_col: str = "text",
-    masks: tuple[str, ...] = MASKS,
+    masks: dict[int, tuple[str, ...]] = MASKS,
     window: int = 16,
     min_share: float = 0.8,
     block_seeds: int = BLOCK_SEEDS,
@@ -62,18 +68,24 @@ def find_leaks(
     0.  Words are letters and digits without regard to case and punctuation.
     Items under five words prove nothing and match nothing; NULL and empty texts
     have no passages.  Rows that repeat an id are reported together under it.
+
+    ``masks`` finds every passage of the default ``window`` and ``min_share``; a lower
+    share needs masks with fewer words.
     """
-    items = word_hashes(benchmark, item_col, item_text_col, GAPS).where(F.size("words") >= len(SHORT_MASK))
-    items = materialise(items.dropDuplicates(["id", "words"]))
-    if items.where(F.size("words") < max(map(len, masks))).limit(1).count():
-        masks = (*masks, SHORT_MASK)
+    items = word_hashes(benchmark, item_col, item_text_col, GAPS).withColumn("length", F.least(F.lit(window), F.size("words")))
+    items = materialise(items.where(F.col("length") >= min(masks)).dropDuplicates(["id", "words"]))
+    # each item has the masks for its own length; documents have those that some item has
+    lengths = defaultdict(list)
+    for length in [row["length"] for row in items.select("length").distinct().collect()] or [window]:
+        for mask in masks[max(least for least in masks if least <= length)]:
+            lengths[mask].append(length)
     # the item's words in whole blocks around the seed, so that seeds close to each other share them
     first = F.greatest(F.lit(0), F.col("at") - F.col("at") % window - window)
-    seeds = materialise(_with_seeds(items, masks).select(
+    seeds = materialise(_with_seeds(items, {mask: F.col("length").isin(of) for mask, of in lengths.items()}).select(
         F.col("row").alias("item_row"), F.col("id").alias("item"), (F.col("at") - first).alias("ahead"), first.alias("first"),
         F.slice("words", first + 1, F.lit(3 * window)).alias("there"), "seed",
     ))
-    places = _with_seeds(word_hashes(docs, id_col, text_col, GAPS), masks)
+    places = _with_seeds(word_hashes(docs, id_col, text_col, GAPS), dict.fromkeys(lengths, F.lit(True)))
     begin = F.col("at") - F.col("ahead")
     # an item may begin before the document does
     missing = F.greatest(F.lit(0), -F.col("begin"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
@@ -67,6 +68,38 @@ def test_an_excerpt_is_compared_in_every_window_that_holds_the_seed(spark, make_
     assert found == {1: (50, 1, 13 / 16), 2: (0, 1, 13 / 16), 3: (0, 1, 14 / 16)}
 
 
+def test_some_mask_survives_any_change_of_a_fifth_of_the_words():
+    for length in range(5, 17):
+        masks = decontamination.MASKS[max(least for least in decontamination.MASKS if least <= length)]
+        seeds = [{start + i for i, bit in enumerate(mask) if bit == "1"} for mask in masks for start in range(length - len(mask) + 1)]
+        assert all(any(seed.isdisjoint(changed) for seed in seeds) for changed in itertools.combinations(range(length), length // 5))
+
+
+def test_leaks_match_a_plain_comparison_of_all_windows(spark, make_docs):
+    rng = random.Random(9)
+    items = {n: words(n, n, pool=10**6) for n in (*range(5, 18), 40)}
+    texts = {}
+    for n, item in items.items():
+        for _ in range(6):
+            start = rng.randrange(max(1, n - 16 + 1))
+            part = item[start : start + 16]
+            for i in rng.sample(range(len(part)), rng.choice([len(part) // 5, len(part) // 5 + 1])):
+                part[i] = "other"
+            texts[len(texts)] = words(len(texts), rng.choice([0, 9]), 50) + part + words(len(texts), rng.choice([0, 9]), 50)
+    texts[len(texts)] = [word if i % 5 else "other" for i, word in enumerate(items[40])]
+    expected = {}
+    for (doc, text), (number, item) in itertools.product(texts.items(), items.items()):
+        length = min(16, len(item))
+        for start, place in itertools.product(range(len(item) - length + 1), range(-length, len(text))):
+            equal = sum(0 <= place + i < len(text) and text[place + i] == item[start + i] for i in range(length))
+            if equal / length >= 0.8:
+                first, best = expected.get((doc, number), (len(text), 0))
+                expected[doc, number] = min(first, max(0, place)), max(best, equal / length)
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = decontamination.find_leaks(make_docs(*[(doc, " ".join(text)) for doc, text in texts.items()]), benchmark)
+    assert {(r["doc_id"], r["item_id"]): (r["first_word"], r["similarity"]) for r in found.collect()} == expected
+
+
 def test_fingerprint_agrees_with_hashes_made_by_spark(make_docs):
     text = "The QUICK brown Émile fox\tjumps over the quick brown dog"
     row = make_docs((1, text)).select(simhash.simhash(F.col("text")).alias("print")).first()
