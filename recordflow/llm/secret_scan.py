@@ -79,25 +79,23 @@ def with_features(findings: Column, dictionary: tuple[str, ...]) -> Column:
     return F.transform(findings, measure)
 
 
-def label_by_rule(found: DataFrame) -> DataFrame:
-    """Labels for findings that a plain rule can tell, as a stand-in for reviewed ones.
+def rule_label(found: Column) -> Column:
+    """1 for a finding that a plain rule tells to be a secret, 0 for a harmless one, else NULL.
 
     Known credential formats and mixed values assigned to a credential's name are
     secrets.  Numbers, parts of paths and addresses, and values named as checksums
-    are none.  What no rule can tell is left out.
+    are none.
     """
-    mixed = F.col("value").rlike("[A-Za-z]") & (F.col("letter_to_digit") > 0) & (F.col("dictionary") < 0.5)
-    secret = F.col("value").rlike(_KNOWN_FORMAT) | (mixed & (F.col("credential_word") * F.col("assigned") > 0))
-    harmless = F.col("value").rlike("^[0-9.-]+$") | (F.col("in_path") > 0) | (F.col("checksum_word") > 0)
-    return found.withColumn("is_secret", F.when(secret, 1).when(harmless, 0)).where("is_secret is not null")
-
-
-def frequent_words(docs: DataFrame, *, text_col: str = "text", id_col: str = "doc_id",
-                   max_docs: int = 2000, size: int = 300) -> tuple[str, ...]:
-    """The ``size`` most frequent words of four letters and more in about ``max_docs`` documents."""
-    share = max_docs / max(1, docs.count())
-    lot = F.pmod(F.xxhash64(F.lit("dictionary"), F.col(id_col)), F.lit(1_000_000)) / 1_000_000
-    words = docs.where(lot < share).select(F.explode(F.regexp_extract_all(F.lower(text_col), F.lit("[a-z]{4,}"), F.lit(0))).alias("word"))
+    value = found["value"]
+    mixed = value.rlike("[A-Za-z]") & (found["letter_to_digit"] > 0) & (found["dictionary"] < 0.5)
+    secret = value.rlike(_KNOWN_FORMAT) | (mixed & (found["credential_word"] * found["assigned"] > 0))
+    harmless = value.rlike("^[0-9.-]+$") | (found["in_path"] > 0) | (found["checksum_word"] > 0)
+    return F.when(secret, 1).when(harmless, 0)
+
+
+def frequent_words(docs: DataFrame, *, text_col: str = "text", size: int = 300) -> tuple[str, ...]:
+    """The ``size`` most frequent words of four letters and more."""
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower(text_col), F.lit("[a-z]{4,}"), F.lit(0))).alias("word"))
     return tuple(row["word"] for row in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size).collect())
 
 
@@ -112,45 +110,46 @@ def _tree(node, features: Column) -> Column:
 
 
 class SecretForest:
-    """Probability that a finding is a secret, as an expression over its features."""
+    """Probability that a finding is a secret, as an expression over its features; without trees, the rule decides or none is."""
 
-    def __init__(self, trees: list, constant: float = 0.0):
-        self._trees, self._constant = trees, constant
+    def __init__(self, trees: list, by_rule: bool = False):
+        self._trees, self._by_rule = trees, by_rule
 
     def probability(self, features: Column) -> Column:
         if not self._trees:
-            return F.lit(self._constant)
+            return F.coalesce(rule_label(features), F.lit(0)).cast("double") if self._by_rule else F.lit(0.0)
         return reduce(Column.__add__, [_tree(tree, features) for tree in self._trees]) / len(self._trees)
 
 
 def train_forest(labelled: DataFrame, *, trees: int = 15, depth: int = 4, max_findings: int = 50_000) -> SecretForest:
     """Forest from findings with features and ``is_secret``.
 
-    About ``max_findings`` of them are used, chosen by a hash of the value.  When all
-    have one label, so does every finding; without any, none is a secret.
+    About ``max_findings`` of them are used, chosen by a hash of the value, and both
+    labels weigh the same, however rare secrets are.  Findings of one label teach
+    nothing, so the rule decides then; without any, none is a secret.
     """
     counts = {row["is_secret"]: row["count"] for row in labelled.groupBy("is_secret").count().collect()}
     if len(counts) < 2:
-        return SecretForest([], float(next(iter(counts), 0)))
+        return SecretForest([], by_rule=bool(counts))
     lot = F.pmod(F.xxhash64(F.lit("forest"), "value"), F.lit(1_000_000)) / 1_000_000
-    # the rarer label keeps its weight however many harmless numbers a corpus holds
-    share = F.when(F.col("is_secret") == 1, max_findings / 2 / counts[1]).otherwise(max_findings / 2 / counts[0])
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled.where(lot < share))
+    used = {label: min(count, max_findings / 2) for label, count in counts.items()}
+    of_label = lambda numbers: F.when(F.col("is_secret") == 1, float(numbers[1])).otherwise(float(numbers[0]))
+    drawn = labelled.where(lot < of_label({label: used[label] / counts[label] for label in used}))
+    drawn = drawn.withColumn("weight", of_label({label: max(used.values()) / used[label] for label in used}))
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(drawn)
     forest = RandomForestClassifier(
-        labelCol="is_secret", numTrees=trees, maxDepth=depth, seed=7, featureSubsetStrategy="sqrt"
-    ).fit(rows.select("features", "is_secret"))
+        labelCol="is_secret", weightCol="weight", numTrees=trees, maxDepth=depth, seed=7, featureSubsetStrategy="sqrt"
+    ).fit(rows.select("features", "is_secret", "weight"))
     return SecretForest([tree._java_obj.rootNode() for tree in forest.trees])
 
 
-def train_on_corpus(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-                    max_docs: int = 40_000) -> tuple[SecretForest, tuple[str, ...]]:
-    """Forest and dictionary from the rule-labelled findings of about ``max_docs`` documents."""
-    dictionary = frequent_words(docs, id_col=id_col, text_col=text_col)
-    share = max_docs / max(1, docs.count())
-    lot = F.pmod(F.xxhash64(F.lit("findings"), F.col(id_col)), F.lit(1_000_000)) / 1_000_000
-    found = docs.where(lot < share).select(F.explode(find_candidates(F.col(text_col))).alias("found"))
-    found = found.select(F.explode(with_features(F.array("found"), dictionary)).alias("found")).select("found.*")
-    labelled = label_by_rule(found).persist()
+def train_on_corpus(docs: DataFrame, *, text_col: str = "text") -> tuple[SecretForest, tuple[str, ...]]:
+    """Forest and dictionary from the words and the rule-labelled findings of all documents."""
+    dictionary = frequent_words(docs, text_col=text_col)
+    found = docs.select(F.explode(find_candidates(F.col(text_col))).alias("found"))
+    found = found.select(F.explode(with_features(F.array("found"), dictionary)).alias("found"))
+    labelled = found.select("found.value", *[f"found.{name}" for name in FEATURES], rule_label(F.col("found")).alias("is_secret"))
+    labelled = labelled.where("is_secret is not null").persist()
     forest = train_forest(labelled)
     labelled.unpersist()
     return forest, dictionary

@@ -31,6 +31,17 @@ def test_secrets_are_told_from_numbers_and_redacted(make_docs):
     assert secret_scan.scan_secrets(docs, *nothing).where("is_secret").count() == 0
 
 
+def test_a_rare_secret_is_found_among_harmless_values(spark, make_docs):
+    secret = (0, f'some text with token = "{KEYS[0]}" done')
+    numbers = spark.range(1, 60_001).selectExpr("id as doc_id", "concat('order ', 4000000000000000 + id, ' done') as text")
+    for docs in (make_docs(secret), make_docs(secret).select("doc_id", "text").union(numbers)):
+        found = secret_scan.scan_secrets(docs, *secret_scan.train_on_corpus(docs))
+        assert [r["doc_id"] for r in found.where("is_secret").collect()] == [0]
+    # trained where no secret was at hand
+    model = secret_scan.train_on_corpus(numbers.limit(100))
+    assert secret_scan.scan_secrets(make_docs(secret), *model).where("is_secret").count() == 1
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "word " * 10, "en" if i % 10 else "fr", "web" if i % 3 else None) for i in range(6000)]
     docs = spark.createDataFrame([*rows, (None, None, None, None)], "doc_id long, text string, lang string, source string")
