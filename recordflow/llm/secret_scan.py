@@ -1,7 +1,7 @@
 """Credentials in documents, with a random forest that removes false alarms.
 
-Candidates are long runs of characters that contain a digit.  Most are order
-numbers, checksums or addresses.  A forest trained from labelled findings weighs a
+Candidates are long runs of characters that contain a digit, and whatever follows
+a word such as "password".  Most are order numbers, checksums, addresses or plain words.  A forest trained from labelled findings weighs a
 candidate's length, its changes between kinds of characters, how much of it
 dictionary words cover, whether it is part of a path, and the words around it.
 
@@ -20,12 +20,22 @@ from pyspark.sql import functions as F
 
 from recordflow.llm.words import read_corpus_table
 
-_PART = "A-Za-z0-9_+/=.-"
-_VALUE = rf"(?<![{_PART}])(?=[A-Za-z_+/=.-]*[0-9])[{_PART}]{{15,}}[A-Za-z0-9=]"
-#: Up to 40 characters before a value, the value, and up to 12 after it.
-_FINDING = rf"(?s)(.{{0,40}}?)({_VALUE})(?=(.{{0,12}}))"
+_CREDENTIAL_WORD = r"(?i:secret|token|passw|pwd|api.?key|access.?key|private.?key|auth(?!ors?\b|ored)|credential|bearer)"
+_PART = "A-Za-z0-9_+/.-"
+#: 16 characters and more with a digit; "=" stands only at the end, as padding.
+_LONG = rf"(?<![{_PART}])(?=[A-Za-z_+/.-]*[0-9])[{_PART}]{{15,}}(?:={{1,2}}(?![{_PART}])|[A-Za-z0-9])"
+#: The rest of a credential's name and what stands between it and the value.
+_NAMED = _CREDENTIAL_WORD + r"""[\w-]{0,20}[\s"':=>]{1,6}"""
+#: Six characters and more after a credential's name: up to the closing quote, or to a space, tag or next setting.
+_ASSIGNED = (
+    rf"""(?<=[\s"':=>])(?=[^\s"':=>])(?<={_NAMED})(?:(?<=")[^"\r\n]{{6,}}(?=")|(?<=')[^'\r\n]{{6,}}(?=')"""
+    r"""|(?:(?!</|[,;&][\w.-]+[=:])[^\s"']){6,}(?<![.,;:)\]}]))"""
+)
+#: A value, up to 40 characters before it, and up to 12 after it.
+_FINDING = rf"(?s)(?=({_ASSIGNED}|{_LONG}))(?<=(^.{{0,40}}|.{{40}}))\1(?=(.{{0,12}}))"
+#: What belongs to an earlier value or line.
+_EARLIER = r"(?s)^.*([,;{}]|\n(?=.*\w))"
 
-_CREDENTIAL_WORD = r"(?i)(secret|token|passw|pwd|api.?key|access.?key|private.?key|auth|credential|bearer)"
 _CHECKSUM_WORD = r"(?i)(sha\d*|md5|commit|checksum|digest|hash|uuid|version|revision|example|placeholder)"
 _KNOWN_FORMAT = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,}|xox[abp]-.+|eyJ[^.]+\.eyJ[^.]+\..+|sk_live_.+)$"
 
@@ -40,14 +50,13 @@ def find_candidates(text: Column) -> Column:
     """Array of ``(before, value, after)`` for the candidates of a text."""
     text = F.coalesce(text.cast("string"), F.lit(""))
     # the search with surroundings is slow, so texts without a value skip it
-    found = F.when(text.rlike(_VALUE), F.regexp_extract_all(text, F.lit(_FINDING), F.lit(0)))
-    group = lambda match, number: F.regexp_extract(match, rf"(?s)^(.{{0,40}}?)({_VALUE})$", number)
-    # what follows a value is outside the match; the next characters of the text tell it
+    likely = text.rlike(_LONG) | text.rlike(_NAMED + r"[^\s\"':=>]")
+    part = lambda group: F.when(likely, F.regexp_extract_all(text, F.lit(_FINDING), F.lit(group)))
+    found = F.arrays_zip(part(2).alias("before"), part(1).alias("value"), part(3).alias("after"))
     return F.transform(
-        F.coalesce(found, F.array().cast("array<string>")),
+        F.coalesce(found, F.array().cast("array<struct<before:string,value:string,after:string>>")),
         lambda match: F.struct(
-            group(match, 1).alias("before"), group(match, 2).alias("value"),
-            F.substring(F.call_function("substring_index", text, match, F.lit(-1)), 1, 12).alias("after"),
+            F.regexp_replace(match["before"], _EARLIER, "").alias("before"), match["value"].alias("value"), match["after"].alias("after")
         ),
     )
 
@@ -67,11 +76,11 @@ def with_features(findings: Column, dictionary: tuple[str, ...]) -> Column:
             "letter_to_digit": share("(?<=[A-Za-z])[0-9]"),
             "variety": F.size(F.array_distinct(F.split(value, ""))) / length,
             "dictionary": 1 - F.length(F.regexp_replace(F.lower(value), cover, "")) / length,
-            "in_path": flag(before.rlike(r"[/\\@:]$") | after.rlike(r"^[/\\@]")),
+            "in_path": flag(before.rlike(r"[/\\@]$") | (before.rlike(":$") & ~before.rlike(_CREDENTIAL_WORD)) | after.rlike(r"^[/\\@]")),
             "separators": share("[/.]"),
             "credential_word": flag(before.rlike(_CREDENTIAL_WORD)),
             "checksum_word": flag(before.rlike(_CHECKSUM_WORD)),
-            "assigned": flag(before.rlike("[=:]\\s*[\"']?$")),
+            "assigned": flag(before.rlike("[=:>]\\s*[\"']?$")),
             "quoted": flag(before.rlike("[\"']$") & after.rlike("^[\"']")),
         }
         return F.struct(before.alias("before"), value.alias("value"), *[features[name].alias(name) for name in FEATURES])
@@ -82,21 +91,22 @@ def with_features(findings: Column, dictionary: tuple[str, ...]) -> Column:
 def rule_label(found: Column) -> Column:
     """1 for a finding that a plain rule tells to be a secret, 0 for a harmless one, else NULL.
 
-    Known credential formats and mixed values assigned to a credential's name are
-    secrets.  Numbers, parts of paths and addresses, and values named as checksums
-    are none.
+    Known credential formats, and mixed or quoted values assigned to a credential's
+    name, are secrets.  Numbers, parts of paths and addresses, values named as
+    checksums, and plain words that only follow such a name are none.
     """
     value = found["value"]
-    mixed = value.rlike("[A-Za-z]") & (found["letter_to_digit"] > 0) & (found["dictionary"] < 0.5)
-    secret = value.rlike(_KNOWN_FORMAT) | (mixed & (found["credential_word"] * found["assigned"] > 0))
+    mixed = value.rlike("[A-Za-z]") & ((found["letter_to_digit"] > 0) | value.rlike(r"[^\w+/=.\s-]") | (found["quoted"] > 0))
+    secret = value.rlike(_KNOWN_FORMAT) | (mixed & (found["dictionary"] < 0.5) & (found["credential_word"] * found["assigned"] > 0))
     harmless = value.rlike("^[0-9.-]+$") | (found["in_path"] > 0) | (found["checksum_word"] > 0)
+    harmless = harmless | (value.rlike(r"^\p{L}+\W*$") & (found["assigned"] == 0))
     return F.when(secret, 1).when(harmless, 0)
 
 
 def frequent_words(docs: DataFrame, *, text_col: str = "text", size: int = 300) -> tuple[str, ...]:
-    """The ``size`` most frequent words of four letters and more."""
+    """The ``size`` most frequent words of four letters and more that occur more than once."""
     words = docs.select(F.explode(F.regexp_extract_all(F.lower(text_col), F.lit("[a-z]{4,}"), F.lit(0))).alias("word"))
-    return tuple(row["word"] for row in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size).collect())
+    return tuple(row["word"] for row in words.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(size).collect())
 
 
 def _tree(node, features: Column) -> Column:
@@ -166,11 +176,11 @@ def scan_secrets(docs: DataFrame, forest: SecretForest, dictionary: tuple[str, .
                  id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.5) -> DataFrame:
     """``(id_col, shown, length, value_sha256, probability, is_secret)``, one row for each candidate.
 
-    Only the first four characters of a value are shown.  Texts that are NULL or empty
+    At most a quarter of a value is shown, and no more than four characters.  Texts that are NULL or empty
     have no candidates; repeated rows and values are all reported.
     """
     return docs.select(F.col(id_col), F.explode(_judged(F.col(text_col), forest, dictionary)).alias("found")).select(
-        id_col, F.concat(F.substring("found.value", 1, 4), F.lit("...")).alias("shown"),
+        id_col, F.concat(F.left("found.value", F.least(F.lit(4), F.floor(F.length("found.value") / 4).cast("int"))), F.lit("...")).alias("shown"),
         F.length("found.value").alias("length"), F.sha2("found.value", 256).alias("value_sha256"),
         "found.probability", (F.col("found.probability") >= threshold).alias("is_secret"),
     )

@@ -42,6 +42,23 @@ def test_a_rare_secret_is_found_among_harmless_values(spark, make_docs):
     assert secret_scan.scan_secrets(make_docs(secret), *model).where("is_secret").count() == 1
 
 
+def test_short_and_unquoted_credentials_are_found(make_docs):
+    # made up for the test: no real credentials
+    secrets = {
+        'password = "Xk!Qz@Rw"': "Xk!Qz@Rw", "db_password: 'QzrWtkLp'": "QzrWtkLp", "PASSWORD=hq7!vx2@z": "hq7!vx2@z",
+        f"export API_TOKEN={KEYS[0]}": KEYS[0], "AWS_ACCESS_KEY_ID=AKIA" + "Z9" * 8: "AKIA" + "Z9" * 8,
+        '{"secret":"a b c9 d", "n": 1}': "a b c9 d", f"x?token={KEYS[1]}&page=2": KEYS[1],
+    }
+    docs = make_docs(*enumerate(secrets), *[(100 + i, f"order {4000000000000000 + i}, the secret garden") for i in range(40)])
+    model = secret_scan.train_on_corpus(docs)
+    found = secret_scan.scan_secrets(docs, *model).where("is_secret").collect()
+    assert {(r["doc_id"], r["value_sha256"]) for r in found} == {
+        (i, hashlib.sha256(value.encode()).hexdigest()) for i, value in enumerate(secrets.values())
+    }
+    texts = {r["doc_id"]: r["text"] for r in secret_scan.redact_secrets(docs, *model).collect()}
+    assert all(texts[i] == text.replace(value, "<secret>") for i, (text, value) in enumerate(secrets.items()))
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "word " * 10, "en" if i % 10 else "fr", "web" if i % 3 else None) for i in range(6000)]
     docs = spark.createDataFrame([*rows, (None, None, None, None)], "doc_id long, text string, lang string, source string")
