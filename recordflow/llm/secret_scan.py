@@ -50,7 +50,9 @@ def find_candidates(text: Column) -> Column:
     """Array of ``(before, value, after)`` for the candidates of a text."""
     text = F.coalesce(text.cast("string"), F.lit(""))
     # the search with surroundings is slow, so texts without a value skip it
-    likely = text.rlike(_LONG) | text.rlike(_NAMED + r"[^\s\"':=>]")
+    words = ("secret", "token", "passw", "pwd", "key", "auth", "credential", "bearer")
+    named = reduce(Column.__or__, [F.lower(text).contains(word) for word in words])
+    likely = text.rlike(_LONG) | (named & text.rlike(_NAMED + r"[^\s\"':=>]"))
     part = lambda group: F.when(likely, F.regexp_extract_all(text, F.lit(_FINDING), F.lit(group)))
     found = F.arrays_zip(part(2).alias("before"), part(1).alias("value"), part(3).alias("after"))
     return F.transform(
