@@ -28,22 +28,28 @@ _STEMS = (5, 4)
 
 
 def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
-    """All maximal-scoring segments ``(first, end, score)`` of a sequence, in order."""
-    found: list[tuple[int, int, float, float]] = []  # first, end, sum before, sum after
+    """All maximal-scoring segments ``(first, end, score)`` of a sequence, in order and linear time.
+
+    Each segment found holds the place of the nearest one before it that starts from a
+    lower sum, so a search for such a one skips all between (Ruzzo and Tompa, 1999).
+    """
+    found: list[tuple[int, int, float, float, int]] = []  # first, end, sum before, sum after, lower start
     total = 0.0
     for at, score in enumerate(scores):
         before, total = total, total + score
         if score <= 0:
             continue
-        first, end, low, high = at, at + 1, before, total
+        first, end, low, high, left = at, at + 1, before, total, len(found) - 1
         while True:
-            left = next((j for j in range(len(found) - 1, -1, -1) if found[j][2] < low), None)
-            if left is None or found[left][3] >= high:
+            while left >= 0 and found[left][2] >= low:
+                left = found[left][4]
+            if left < 0 or found[left][3] >= high:
                 break
-            first, low = found[left][0], found[left][2]
+            lower = found[left]
             del found[left:]
-        found.append((first, end, low, high))
-    return [(first, end, high - low) for first, end, low, high in found]
+            first, low, left = lower[0], lower[2], lower[4]
+        found.append((first, end, low, high, left))
+    return [(first, end, high - low) for first, end, low, high, _ in found]
 
 
 @dataclass(frozen=True)
