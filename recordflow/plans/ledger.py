@@ -93,12 +93,15 @@ def claim_next_batch(ledger: DataFrame) -> DataFrame:
     )
 
 
-def release_stalled_batches(ledger: DataFrame) -> DataFrame:
-    """Batches left RUNNING by an interrupted job go back to PENDING; idempotent."""
-    status = F.when(F.col("migrated_status") == RUNNING, F.lit(PENDING)).otherwise(
-        F.col("migrated_status")
-    )
-    return ledger.withColumn("migrated_status", status).select(*LEDGER_COLUMNS)
+def release_stalled_batches(ledger: DataFrame, *, changes: bool = False) -> DataFrame:
+    """Batches left RUNNING by an interrupted job go back to PENDING; idempotent.
+    ``changes`` is as in :func:`merge_batch_status`."""
+    stalled = F.coalesce(F.col("migrated_status") == RUNNING, F.lit(False))
+    released = ledger.withColumns({
+        "migrated_status": F.when(stalled, PENDING).otherwise(F.col("migrated_status")),
+        "written": stalled, "added": F.lit(0).cast("long"),
+    })
+    return released.select(*LEDGER_COLUMNS, *(("written", "added") if changes else ()))
 
 
 def _last_per_id(updates: DataFrame, value_cols: Sequence[str], seq: str | None) -> DataFrame:
@@ -112,33 +115,38 @@ def _last_per_id(updates: DataFrame, value_cols: Sequence[str], seq: str | None)
     )
 
 
+def _merge(ledger: DataFrame, updates: DataFrame, values: dict[str, Column], added: Column, changes: bool) -> DataFrame:
+    """``ledger`` with ``values`` in the entries that ``updates`` names by ``_pid``; unknown ids become entries."""
+    hit = F.col("_pid").isNotNull()
+    columns = [F.when(hit, values[c]).otherwise(F.col(c)).alias(c) if c in values else F.col(c) for c in LEDGER_COLUMNS[1:]]
+    if changes:
+        columns += [hit.alias("written"), F.coalesce(F.when(hit, added), F.lit(0)).cast("long").alias("added")]
+    joined = ledger.join(updates, ledger.process_id == updates._pid, "full")
+    return joined.select(F.coalesce("process_id", "_pid").alias("process_id"), *columns)
+
+
 def merge_batch_status(
-    ledger: DataFrame, updates: DataFrame, *, sequence: str | None = None
+    ledger: DataFrame, updates: DataFrame, *, sequence: str | None = None, changes: bool = False
 ) -> DataFrame:
     """Set ``migrated_status`` by process id; unknown ids are inserted with only
     id and status set.  ``updates``: ``(process_id, status[, sequence])``; when an
-    id repeats, the last by ``sequence`` wins."""
+    id repeats, the last by ``sequence`` wins.  ``changes`` also gives which entries
+    were ``written`` and what was ``added`` to their counts."""
     upd = _last_per_id(updates, ["status"], sequence).withColumnRenamed("process_id", "_pid")
-    joined = ledger.join(upd, ledger.process_id == upd._pid, "full")
-    cols = []
-    for c in LEDGER_COLUMNS:
-        if c == "process_id":
-            cols.append(F.coalesce(F.col("process_id"), F.col("_pid")).alias(c))
-        elif c == "migrated_status":
-            cols.append(F.when(F.col("_pid").isNotNull(), F.col("status")).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return joined.select(*cols)
-
-
-def merge_batch_counts(ledger: DataFrame, updates: DataFrame, *, sequence: str | None = None) -> DataFrame:
+    return _merge(ledger, upd, {"migrated_status": F.col("status")}, F.lit(0), changes)
+
+
+def merge_batch_counts(
+    ledger: DataFrame, updates: DataFrame, *, sequence: str | None = None, changes: bool = False
+) -> DataFrame:
     """Record completed migrations: ``migrated_count`` grows by the update's
     records; status, ``store_count`` and ``keys_count`` are overwritten.
     ``updates``: ``(process_id, status, records, store_count, keys[, sequence])``.
 
     An update whose records or store count is NULL changes the status only.
     Repeated ids add their records, and the last by ``sequence`` gives the other
-    values (without one, the greatest).  Unknown ids are inserted.
+    values (without one, the greatest).  Unknown ids are inserted.  ``changes`` is as
+    in :func:`merge_batch_status`.
 
     Deliberately additive: applying the same updates twice adds twice.
     """
@@ -150,18 +158,23 @@ def merge_batch_counts(ledger: DataFrame, updates: DataFrame, *, sequence: str |
         last("status")["status"].alias("_status"),
         F.max(F.when(counted, F.struct(*order, "store_count", "keys"))).alias("_counts"),
     )
-    joined = ledger.join(upd, ledger.process_id == upd._pid, "full")
-    hit, has_counts = F.col("_pid").isNotNull(), F.col("_counts").isNotNull()
-    new_values = {
-        "process_id": F.coalesce(F.col("process_id"), F.col("_pid")),
-        "migrated_status": F.when(hit, F.col("_status")).otherwise(F.col("migrated_status")),
-        "migrated_count": F.when(
-            has_counts, F.coalesce(F.col("migrated_count"), F.lit(0)) + F.col("_records")
-        ).otherwise(F.col("migrated_count")),
-        "store_count": F.when(has_counts, F.col("_counts.store_count").cast("long")).otherwise(F.col("store_count")),
-        "keys_count": F.when(has_counts, F.col("_counts.keys").cast("long")).otherwise(F.col("keys_count")),
+    counts = lambda new, old: F.when(F.col("_counts").isNotNull(), new).otherwise(F.col(old))
+    values = {
+        "migrated_status": F.col("_status"),
+        "migrated_count": counts(F.coalesce("migrated_count", F.lit(0)) + F.col("_records"), "migrated_count"),
+        "store_count": counts(F.col("_counts.store_count").cast("long"), "store_count"),
+        "keys_count": counts(F.col("_counts.keys").cast("long"), "keys_count"),
+    }
+    return _merge(ledger, upd, values, F.col("_records"), changes)
+
+
+def add_arrived_records(ledger: DataFrame, arrived: DataFrame, *, changes: bool = False) -> DataFrame:
+    """Add ``(process_id, records)`` to ``migrated_count``, with status COMPLETED; other counts stay."""
+    upd = arrived.select(F.col("process_id").alias("_pid"), F.col("records").alias("_records"))
+    values = {
+        "migrated_status": F.lit(COMPLETED), "migrated_count": F.coalesce("migrated_count", F.lit(0)) + F.col("_records")
     }
-    return joined.select(*[new_values.get(c, F.col(c)).alias(c) for c in LEDGER_COLUMNS])
+    return _merge(ledger, upd, values, F.col("_records"), changes)
 
 
 def completion_updates(totals: DataFrame) -> DataFrame:

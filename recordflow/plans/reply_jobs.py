@@ -12,9 +12,9 @@ from recordflow.plans import ledger as lg
 from recordflow.plans import lookup as lk
 from recordflow.plans import migration as mg
 from recordflow.plans import replies as rp
-from recordflow.plans.batch_runs import run_batches
+from recordflow.plans.batch_runs import claim_batches, run_batches
 from recordflow.session import new_run_dir
-from recordflow.sources.ledger_versions import read_ledger, start_ledger, write_next_version
+from recordflow.sources.ledger_versions import change_ledger, read_ledger, start_ledger
 from recordflow.sources.tables import SCHEMAS, read_table
 
 
@@ -172,19 +172,17 @@ def _ledger_folder(spark: SparkSession, data_dir: str, ledger_dir: str | None) -
 
 
 def claim_next_batch_job(spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None) -> DataFrame:
-    """Pick the next batch and record it as RUNNING in a new ledger version, so that
-    the next claim from the same ``ledger_dir`` takes another one."""
-    folder = _ledger_folder(spark, data_dir, ledger_dir)
-    ledger = read_ledger(spark, folder)
-    claimed = lg.claim_next_batch(ledger)
-    updates = claimed.select("process_id", F.col("migrated_status").alias("status"))
-    write_next_version(lg.merge_batch_status(ledger, updates), folder)
-    return claimed
+    """Pick the next batch and record it as RUNNING, so that the next claim from the
+    same ``ledger_dir`` takes another one."""
+    claimed = claim_batches(spark, _ledger_folder(spark, data_dir, ledger_dir), "claim", only_next=True)
+    return claimed.select("process_id", "data_key", "lookup_keys", "migrated_status")
 
 
-def release_stalled_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ledger = lg.release_stalled_batches(_ledger(spark, data_dir))
-    return write_ledger(ledger, f"{new_run_dir(spark, 'ledger')}/released")
+def release_stalled_batches_job(spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None) -> DataFrame:
+    """Return batches that an interrupted run left RUNNING to PENDING; to be called while no run is at work."""
+    folder = _ledger_folder(spark, data_dir, ledger_dir)
+    change_ledger(spark, folder, lambda ledger: lg.release_stalled_batches(ledger, changes=True), "release")
+    return read_ledger(spark, folder)
 
 
 def merge_batch_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,21 +194,21 @@ def merge_batch_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_ledger(lg.merge_batch_counts(_ledger(spark, data_dir), updates), f"{run}/ledger")
 
 
-def _run(spark: SparkSession, data_dir: str, ledger_dir: str | None, only_next: bool) -> DataFrame:
+def _run(spark: SparkSession, data_dir: str, ledger_dir: str | None, only_next: bool, run: str) -> DataFrame:
     return run_batches(
         _ledger_folder(spark, data_dir, ledger_dir), _rsvps(spark, data_dir), _orgs(spark, data_dir),
-        f"{new_run_dir(spark, 'batches')}/archive", only_next=only_next,
+        f"{new_run_dir(spark, 'batches')}/archive", only_next=only_next, run=run,
     )
 
 
 def run_next_batch_job(spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None) -> DataFrame:
     """Claim, check, migrate and record the next pending batch."""
-    return _run(spark, data_dir, ledger_dir, True)
+    return _run(spark, data_dir, ledger_dir, True, "next")
 
 
 def run_pending_batches_job(spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None) -> DataFrame:
     """Claim, check, migrate and record every pending batch in one run."""
-    return _run(spark, data_dir, ledger_dir, False)
+    return _run(spark, data_dir, ledger_dir, False, "pending")
 
 
 def forecast_event_attendance_job(spark: SparkSession, data_dir: str) -> DataFrame:

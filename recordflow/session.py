@@ -10,9 +10,11 @@ create a private folder and register it as the checkpoint directory, so that
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -92,6 +94,45 @@ def mark_finished(spark: SparkSession, path: str) -> None:
     fs.delete(marker, False)
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if it doesn't exist."""
+    fs, jpath = _hadoop_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
+def rename_to_new(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder in one step; False, and nothing is changed, if ``target`` exists."""
+    jvm = spark.sparkContext._jvm
+    _, old = _hadoop_path(spark, source)
+    _, new = _hadoop_path(spark, target)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(old.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        files.rename(old, new, no_options)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" not in error.java_exception.getClass().getName():
+            raise
+        return False
+    return True
+
+
+def write_note(spark: SparkSession, path: str, value: dict) -> None:
+    """A small file with a few values, beside the data that they belong to."""
+    fs, jpath = _hadoop_path(spark, path)
+    stream = fs.create(jpath, False)
+    stream.write(json.dumps(value).encode())
+    stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> dict:
+    fs, jpath = _hadoop_path(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
 def folder_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the data files under ``path`` (hidden and marker files excluded)."""
     fs, jpath = _hadoop_path(spark, path)

@@ -30,7 +30,7 @@ from recordflow.plans.replies import (
 )
 from recordflow.sources.archive import CODEC
 from recordflow.sources.jsonl import TIMESTAMP_FORMAT
-from recordflow.sources.ledger_versions import read_ledger
+from recordflow.sources.ledger_versions import change_ledger
 from recordflow.sources.tables import SCHEMAS
 
 COPY_COLUMNS = ("rsvp_id", "mtime", "event_id", "batch_id", "member_id", "response", "guests", "received_at")
@@ -221,40 +221,17 @@ def read_event_headcount(spark: SparkSession, table: str) -> DataFrame:
 # --- ledger counts ------------------------------------------------------------------------
 
 def ledger_counts_stream(
-    replies: DataFrame, ledger_dir: str, checkpoint: str, *, trigger: dict | None = None
+    replies: DataFrame, ledger_dir: str, checkpoint: str, *, trigger: dict | None = None, run: str = "stream"
 ) -> StreamingQuery:
-    """Add each micro-batch's reply rows per batch to the ledger.
+    """Add each micro-batch's reply rows per batch to the ledger in ``ledger_dir``.
 
-    The ledger lives in versions ``ledger_dir/version=<n>``; micro-batch ``n``
-    reads the newest complete version below ``n``, adds its counts and writes
-    version ``n`` (replaced if the micro-batch is replayed), so every reply row
-    is counted exactly once.  Version ``-1`` is the starting ledger.
+    Batch runs may write the same ledger meanwhile.  The ledger keeps the number of the
+    stream's last micro-batch, so a replayed one is not counted again.
     """
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = read_ledger(spark, ledger_dir, before=batch_id)
-        counts = batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
-        updates = counts.select(
-            F.col("batch_id").alias("process_id"),
-            F.lit(lg.COMPLETED).alias("status"),
-            F.col("n").alias("records"),
-        )
-        merged = _add_counts(current, updates)
-        merged.write.mode("overwrite").parquet(f"{ledger_dir}/version={batch_id}")
-
-    writer = replies.select("batch_id").writeStream.outputMode("append").foreachBatch(write)
-    return _start(writer, checkpoint, trigger)
-
-
-def _add_counts(ledger: DataFrame, updates: DataFrame) -> DataFrame:
-    upd = updates.withColumnRenamed("process_id", "_pid")
-    joined = ledger.join(upd, ledger.process_id == upd._pid, "full")
-    hit = F.col("_pid").isNotNull()
-    values = {
-        "process_id": F.coalesce(F.col("process_id"), F.col("_pid")),
-        "migrated_status": F.when(hit, F.col("status")).otherwise(F.col("migrated_status")),
-        "migrated_count": F.when(
-            hit, F.coalesce(F.col("migrated_count"), F.lit(0)) + F.col("records")
-        ).otherwise(F.col("migrated_count")),
-    }
-    return joined.select(*[values.get(c, F.col(c)).alias(c) for c in lg.LEDGER_COLUMNS])
+        arrived = batch.groupBy(F.col("batch_id").alias("process_id")).agg(F.count("*").alias("records"))
+        add = lambda ledger: lg.add_arrived_records(ledger, arrived, changes=True)
+        change_ledger(batch.sparkSession, ledger_dir, add, run, micro_batch=(checkpoint, batch_id))
+
+    return _start(replies.select("batch_id").writeStream.foreachBatch(write), checkpoint, trigger)
