@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.plans import studies as st
 from recordflow.plans import study_reports as rep
-from recordflow.session import new_run_dir
+from recordflow.plans.study_changes import documents_after_changes, study_change_log
+from recordflow.session import new_run_dir, rename_to_new
 from recordflow.sources.delimited import read_delimited, set_aside
-from recordflow.sources.jsonl import read_json_lines, write_json_fanout, write_json_lines
-from recordflow.sources.tables import SCHEMAS, STUDY_TABLES, read_tables
+from recordflow.sources.jsonl import OutputExistsError, read_json_lines, write_json_fanout, write_json_lines
+from recordflow.sources.tables import SCHEMAS, STUDY_TABLES, read_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -207,6 +208,26 @@ def write_document_table(tables: dict[str, DataFrame], table: str, current: str
     documents.write.parquet(table)
 
 
+def _deltas(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "studies_delta"), read_table(spark, data_dir, "children_delta")
+
+
+def study_documents_changed_job(spark: SparkSession, data_dir: str, *, current: str, table: str) -> DataFrame:
+    """Bring the document table at ``current`` up to date and write it to ``table``, a new
+    place.  Nothing is seen there before all is written, so a stopped run can be repeated."""
+    documents = documents_after_changes(spark.read.parquet(current), study_tables(spark, data_dir), *_deltas(spark, data_dir))
+    written = f"{new_run_dir(spark, 'document-table')}/updated"
+    documents.write.parquet(written)
+    if not rename_to_new(spark, written, table):
+        raise OutputExistsError(f"output already exists at {table}")
+    return spark.read.parquet(table)
+
+
+def study_change_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All values that the next export changes, for people who follow studies."""
+    return study_change_log(study_tables(spark, data_dir), *_deltas(spark, data_dir))
+
+
 def study_documents_from_extracts(spark: SparkSession, folder: str, *, sep: str = "|") -> DataFrame:
     """The study documents from text extracts, one folder of files for each table.
 

@@ -106,6 +106,7 @@ def rename_to_new(spark: SparkSession, source: str, target: str) -> bool:
     _, old = _hadoop_path(spark, source)
     _, new = _hadoop_path(spark, target)
     files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(old.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdir(new.getParent(), None, True)
     no_options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
     try:
         files.rename(old, new, no_options)

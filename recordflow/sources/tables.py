@@ -136,6 +136,13 @@ STUDY_CHILD_TABLES = (
 
 STUDY_TABLES = ("studies",) + STUDY_CHILD_TABLES
 
+#: Changes since an export: the columns of ``studies``, and those of all child tables, each once.
+SCHEMAS["studies_delta"] = T.StructType([*SCHEMAS["studies"], T.StructField("deleted", T.BooleanType())])
+_CHILD_FIELDS = {field.name: field for name in STUDY_CHILD_TABLES for field in SCHEMAS[name]}
+SCHEMAS["children_delta"] = T.StructType(
+    [*_CHILD_FIELDS.values(), T.StructField("table_name", S), T.StructField("deleted", T.BooleanType())]
+)
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
