@@ -31,6 +31,7 @@ def write_archive(
     partition_by: Sequence[str],
     *,
     overwrite: bool = False,
+    replace_folders: bool = False,
     range_columns: Sequence[str] = (),
 ) -> int:
     """Write ``df`` as bzip2 JSON lines partitioned by ``partition_by``.
@@ -41,13 +42,14 @@ def write_archive(
     and folders get few, evenly sized files.  Returns the rows written.
 
     An archive is written to a new location: an existing path fails the job
-    (complete or not) unless ``overwrite`` is asked.
+    (complete or not) unless ``overwrite`` is asked.  ``replace_folders`` overwrites
+    those folders of an existing archive that ``df`` has rows for.
     """
     if range_columns:
         df = df.repartitionByRange(*partition_by, *range_columns)
     return write_json_lines(
         df, path, compression=CODEC, partition_by=partition_by,
-        mode="overwrite" if overwrite else "errorifexists",
+        mode="overwrite" if overwrite else "errorifexists", replace_folders=replace_folders,
     )
 
 

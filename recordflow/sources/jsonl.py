@@ -45,9 +45,13 @@ def write_json_lines(
     compression: str | None = None,
     partition_by: Sequence[str] = (),
     mode: str | None = None,
+    replace_folders: bool = False,
 ) -> int:
     """Write ``df`` as JSON lines (NULL fields omitted) and return the record count.
 
+    With ``replace_folders`` only the folders of ``partition_by`` that ``df`` has rows
+    for are overwritten.
+
     ``single_file`` adds a shuffle to one partition *after* the upstream work,
     which stays parallel.  Timestamps keep microseconds and are written in UTC.
     """
@@ -68,6 +72,8 @@ def write_json_lines(
         writer = writer.option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if replace_folders:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.json(path)
     return int(observed.get["records"])
 
