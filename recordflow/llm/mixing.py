@@ -8,6 +8,7 @@ cell, calibrated to the size of the sample, is the probability of its documents.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,7 +60,10 @@ def rake(
 ) -> DataFrame:
     """``cells`` (dimensions and ``tokens``) with the ``weight`` that gives each value its target share.
 
-    Rounds end when no weight moves by more than the share ``tolerance``.
+    Rounds end when no weight moves by more than the share ``tolerance``.  If that is not
+    reached, a warning tells by how much they still move; targets that no weights can
+    meet are the usual reason.  A value that ``targets`` leaves out of its dimension has
+    the target 0, so its documents are never drawn.
     """
     for dimension in DIMENSIONS:
         cells = cells.withColumn(f"to_{dimension}", _target_share(cells, dimension, flatten, targets.get(dimension)))
@@ -78,6 +82,8 @@ def rake(
         cells = raked.drop("before")
         if (moved or 0) <= tolerance:
             break
+    else:
+        warnings.warn(f"weights still move by {moved:.1%} after {max_rounds} rounds", stacklevel=2)
     return cells.select(*DIMENSIONS, "tokens", "weight")
 
 

@@ -81,6 +81,13 @@ def containment(one: Column, other: Column) -> Column:
 
 
 def merge_sketches(sketches: Column) -> Column:
-    """Fingerprint of several texts together, from a column with an array of theirs."""
-    parts = F.flatten(F.transform(sketches, lambda one: F.regexp_extract_all(one, F.lit(f"(.{{{_DIGITS}}})"))))
-    return F.array_join(F.array_sort(F.array_distinct(parts)), "")
+    """Fingerprint of several texts together, from a column with an array of theirs.
+
+    A short text's fingerprint goes beyond the threshold, where those of longer texts
+    have gaps.  The merged one ends where the first of them does, so that it is
+    complete up to its last hash, as :func:`containment_of` expects.
+    """
+    held = F.filter(sketches, lambda one: one != "")
+    end = F.array_min(F.transform(held, lambda one: F.greatest(F.lit(_THRESHOLD), F.right(one, F.lit(_DIGITS)))))
+    parts = F.flatten(F.transform(held, lambda one: F.regexp_extract_all(one, F.lit(f"(.{{{_DIGITS}}})"))))
+    return F.array_join(F.array_sort(F.array_distinct(F.filter(parts, lambda part: part <= end))), "")
