@@ -7,6 +7,10 @@ with the logarithm of the graph size rather than its diameter, so long chains
 are followed to the end without one round per hop.  At the fixed point every
 component is a star around its smallest node.
 
+A node with a large share of all edges would send them to one task when they meet the
+smallest of its neighbours.  Such hubs can only be few, so their smallest neighbours are
+broadcast, and their edges stay where they are.
+
 Each round's edge table is checkpointed into the shared checkpoint folder:
 lineage stays short, and a lost executor costs at most one round.
 """
@@ -18,6 +22,9 @@ from pyspark.sql import functions as F
 
 from recordflow.session import checkpoint_root
 
+#: A node with more than one in so many of all edges is a hub.
+HUBS = 100
+
 
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
@@ -33,24 +40,32 @@ def _normalise(pairs: DataFrame, x: str, y: str) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _with_smallest(edges: DataFrame, smallest: DataFrame, total: int) -> DataFrame:
+    """``edges`` ``(u, v)`` with ``least``, from one row ``(u, least, degree)`` for each ``u``."""
+    # at most 2 * HUBS nodes can have more than this share of the edges
+    is_hub = F.col("degree") > total / HUBS
+    hubs = F.broadcast(smallest.where(is_hub).select("u", F.col("least").alias("_hub_least")))
+    marked = edges.join(hubs, "u", "left")
+    others = marked.where("_hub_least is null").join(smallest.where(~is_hub).select("u", "least"), "u")
+    return others.select("u", "v", "least").unionByName(
+        marked.where("_hub_least is not null").select("u", "v", F.col("_hub_least").alias("least"))
+    )
+
+
+def _large_star(edges: DataFrame, total: int) -> DataFrame:
     """Connect every larger neighbour of u to the smallest node of u's neighbourhood."""
     und = _undirected(edges)
-    mins = und.groupBy("u").agg(F.min("v").alias("mv"))
-    out = und.join(mins, "u").where(F.col("v") > F.col("u")).select(
-        F.col("v").alias("a"), F.least(F.col("u"), F.col("mv")).alias("b")
-    )
+    smallest = und.groupBy("u").agg(F.least("u", F.min("v")).alias("least"), F.count("*").alias("degree"))
     # repeated edges only repeat work in the small-star step, which removes them
-    return out
+    return _with_smallest(und.where("v > u"), smallest, total).select(F.col("v").alias("a"), F.col("least").alias("b"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, total: int) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
-    und = _undirected(edges).where(F.col("v") < F.col("u"))
-    mins = und.groupBy("u").agg(F.min("v").alias("m"))
-    moved = und.join(mins, "u").select(F.col("v").alias("x"), F.col("m").alias("y"))
-    own = mins.select(F.col("u").alias("x"), F.col("m").alias("y"))
-    return _normalise(moved.unionByName(own), "x", "y")
+    und = _undirected(edges).where("v < u")
+    smallest = und.groupBy("u").agg(F.min("v").alias("least"), F.count("*").alias("degree"))
+    moved = _with_smallest(und, smallest, total).select(F.col("v").alias("x"), F.col("least").alias("y"))
+    return _normalise(moved.unionByName(smallest.select(F.col("u").alias("x"), F.col("least").alias("y"))), "x", "y")
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -79,7 +94,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     current = _normalise(edges, "src", "dst").checkpoint(eager=True)
     # every round brings nodes closer to the smallest of their component, so this ends
     while not _is_star_forest(current):
-        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        total = current.count()
+        current = _small_star(_large_star(current, total), total).checkpoint(eager=True)
     # fixed point: stars around the smallest node, so each edge is (root, member)
     parent = current.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("component"))
     all_nodes = nodes.select("node").unionByName(current.select(F.col("a").alias("node"))).unionByName(

@@ -82,7 +82,7 @@ def run_batches(
         passed = materialise(stats.where(F.col("invalid") == 0))
         passed_records = records.join(passed, "batch_id", "left_semi")
         lookup = org_table(event_org_lookup(passed_records, rsvp_orgs))
-        archive_run(passed_records, groups.join(passed, "batch_id", "left_semi"), archive_path, lookup=lookup)
+        archive_run(passed_records, groups.join(passed, "batch_id", "left_semi"), archive_path, lookup=lookup, event_number=lenient_event_number)
     except Exception:
         finish_batches(spark, ledger_dir, run, claimed, None)
         raise

@@ -5,12 +5,14 @@ return what was written, read back with the declared schema.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.plans import studies as st
 from recordflow.plans import study_reports as rep
+from recordflow.plans import trial_reports as trials
 from recordflow.plans.study_changes import documents_after_changes, study_change_log
 from recordflow.session import new_run_dir, rename_to_new
 from recordflow.sources.delimited import read_delimited, set_aside
@@ -179,6 +181,22 @@ def linked_registrations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.linked_registrations(t["studies"], t["id_information"])
 
 
+def recruiting_trial_sites_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = study_tables(spark, data_dir)
+    return trials.recruiting_trial_sites(_latest(spark, data_dir), t["facilities"], t["conditions"])
+
+
+def drugs_by_condition_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = study_tables(spark, data_dir)
+    return trials.drugs_by_condition(_latest(spark, data_dir), t["interventions"], t["conditions"])
+
+
+def overdue_results_by_sponsor_job(
+    spark: SparkSession, data_dir: str, *, as_of: dt.date = dt.date(2026, 7, 1)
+) -> DataFrame:
+    return trials.overdue_results_by_sponsor(_latest(spark, data_dir), study_tables(spark, data_dir)["sponsors"], as_of)
+
+
 # --- publishing and upserts -----------------------------------------------------
 
 def latest_study_documents_job(

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from sql_check import assert_matches_sql
-from recordflow.plans import study_jobs, study_sql
+from recordflow.plans import study_jobs, study_sql, trial_sql
 
 CASES = [
     ("study_documents", study_jobs.study_documents_job, study_sql.STUDY_DOCUMENTS_SQL),
@@ -16,6 +16,9 @@ CASES = [
     ("study_documents_keyed", study_jobs.study_documents_keyed_job, study_sql.STUDY_DOCUMENTS_KEYED_SQL),
     ("study_documents_known", study_jobs.study_documents_known_job, study_sql.STUDY_DOCUMENTS_KNOWN_SQL),
     ("latest_study_versions", study_jobs.latest_study_versions_job, study_sql.LATEST_STUDY_VERSIONS_SQL),
+    ("recruiting_trial_sites", study_jobs.recruiting_trial_sites_job, trial_sql.RECRUITING_TRIAL_SITES_SQL),
+    ("drugs_by_condition", study_jobs.drugs_by_condition_job, trial_sql.DRUGS_BY_CONDITION_SQL),
+    ("overdue_results_by_sponsor", study_jobs.overdue_results_by_sponsor_job, trial_sql.OVERDUE_RESULTS_BY_SPONSOR_SQL),
 ]
 
 
