@@ -22,7 +22,8 @@ from recordflow.operators.lookup_join import attach_lookup, materialise
 from recordflow.plans.replies import headcount_and_replies, latest_reply_state
 
 
-def _org_per_reply(rsvp_orgs: DataFrame) -> DataFrame:
+def org_per_reply(rsvp_orgs: DataFrame) -> DataFrame:
+    """The greatest organisation that each reply is paired with."""
     return (
         rsvp_orgs.where(F.col("event_org_id").isNotNull())
         .groupBy("rsvp_id")
@@ -37,7 +38,7 @@ def event_org_lookup(rsvps: DataFrame, rsvp_orgs: DataFrame) -> DataFrame:
     integer fails the job (only ids of pairs that are kept are checked).
     """
     records = rsvps.where(F.col("event_id").isNotNull()).select("rsvp_id", "event_id")
-    pairs = records.join(_org_per_reply(rsvp_orgs), "rsvp_id")
+    pairs = records.join(org_per_reply(rsvp_orgs), "rsvp_id")
     return pairs.groupBy(required_event_number("event_id").alias("event_id")).agg(
         F.max("event_org_id").alias("event_org_id")
     )

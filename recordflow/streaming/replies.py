@@ -8,8 +8,8 @@ replaced if the micro-batch is replayed after a failure.
 
 Readers reduce the folders again by the same rule.  The rule picks the same copy
 in whatever order copies arrive and however they are split over micro-batches, so
-the results equal those of the batch jobs.  :func:`compact_table` stores the
-reduced rows as a snapshot, from which later reads start.
+the results equal those of the batch jobs.  Attendance, which is asked for often, is
+kept current instead: see :mod:`recordflow.streaming.event_totals`.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from recordflow.functions.timekeys import utc_day
 from recordflow.plans import ledger as lg
 from recordflow.plans.replies import (
     distinct_replies,
-    event_headcount,
     hourly_replies_per_event,
     latest_reply_state,
 )
@@ -98,58 +97,7 @@ def read_stream_archive(spark: SparkSession, archive: str) -> DataFrame:
     return distinct_replies(copies).withColumn("day", utc_day("mtime"))
 
 
-# --- per-micro-batch tables: reading and compaction --------------------------------
-
-SNAPSHOTS = "_snapshot"
-
-
-def _folder_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """Ids of complete sub-folders named ``<prefix><id>`` (with a ``_SUCCESS`` marker)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[len(prefix):]))
-    return sorted(out)
-
-
-def _table_rows(spark: SparkSession, table: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
-    """Rows of the newest snapshot (stamped with the micro-batch id it covers)
-    plus the micro-batch folders written after it, up to ``upto``."""
-    with_batch = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-    rows = spark.read.schema(with_batch).parquet(table)
-    if upto is not None:
-        rows = rows.where(F.col("batch") <= upto)
-    snaps = [i for i in _folder_ids(spark, f"{table}/{SNAPSHOTS}", "upto=") if upto is None or i <= upto]
-    if not snaps:
-        return rows
-    last = snaps[-1]
-    snapshot = spark.read.schema(schema).parquet(f"{table}/{SNAPSHOTS}/upto={last}")
-    return snapshot.withColumn("batch", F.lit(last).cast("long")).unionByName(rows.where(F.col("batch") > last))
-
-
-def compact_table(spark: SparkSession, table: str, kind: str, upto: int | None = None) -> int | None:
-    """Write the merged rows of micro-batches up to ``upto`` (default: the newest
-    written) as a snapshot that readers start from, so reads stop growing with
-    the number of micro-batches.  Micro-batch folders are left in place.
-    Returns the micro-batch id the snapshot covers (None when there is nothing)."""
-    schema, merge = _TABLES[kind]
-    if upto is None:
-        written = _folder_ids(spark, table, "batch=")
-        if not written:
-            return None
-        upto = written[-1]
-    if upto in _folder_ids(spark, f"{table}/{SNAPSHOTS}", "upto="):
-        return upto
-    merged = merge(_table_rows(spark, table, schema, upto))
-    merged.write.mode("overwrite").parquet(f"{table}/{SNAPSHOTS}/upto={upto}")
-    return upto
-
+# --- per-micro-batch tables ---------------------------------------------------------
 
 def last_copies(rsvps: DataFrame) -> DataFrame:
     """One row per ``(rsvp_id, mtime)``: the copy that decides a reply's current state."""
@@ -162,14 +110,13 @@ def last_copies(rsvps: DataFrame) -> DataFrame:
 
 #: How the rows of each kind of table are reduced, in a micro-batch as over all of them.
 _TABLES = {
-    "hourly_counts": (COPY_SCHEMA, distinct_replies),
-    "reply_states": (COPY_SCHEMA, last_copies),
-    "headcount": (COPY_SCHEMA, last_copies),
+    "hourly_counts": distinct_replies,
+    "reply_states": last_copies,
 }
 
 
 def _table_stream(replies: DataFrame, table: str, kind: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    _, reduce = _TABLES[kind]
+    reduce = _TABLES[kind]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         reduce(batch).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
@@ -178,8 +125,7 @@ def _table_stream(replies: DataFrame, table: str, kind: str, checkpoint: str, tr
 
 
 def _read_copies(spark: SparkSession, table: str, kind: str) -> DataFrame:
-    schema, reduce = _TABLES[kind]
-    return reduce(_table_rows(spark, table, schema))
+    return _TABLES[kind](spark.read.schema(COPY_SCHEMA).parquet(table))
 
 
 def hourly_event_counts_stream(
@@ -206,18 +152,6 @@ def read_latest_state(spark: SparkSession, table: str) -> DataFrame:
     return latest_reply_state(_read_copies(spark, table, "reply_states"))
 
 
-def event_headcount_stream(
-    replies: DataFrame, table: str, checkpoint: str, *, trigger: dict | None = None
-) -> StreamingQuery:
-    """Keep each reply's versions, from which the live attendance is counted."""
-    return _table_stream(replies, table, "headcount", checkpoint, trigger)
-
-
-def read_event_headcount(spark: SparkSession, table: str) -> DataFrame:
-    """Current attendance per strict event: a changed reply counts with its new answer only."""
-    return event_headcount(latest_reply_state(_read_copies(spark, table, "headcount")))
-
-
 # --- ledger counts ------------------------------------------------------------------------
 
 def ledger_counts_stream(
