@@ -90,9 +90,9 @@ def format_conversations(
     ``turns`` are read back from ``formatted``: role, text, the span of the escaped
     text in code points, and whether it counts for the loss.  They are NULL if the
     template rewrites history.  NULL roles and texts are empty.  Rows are ordered by
-    turn, then role and text, and repeated rows are turns of their own; rows
-    without a conversation form one.  A conversation is one text, so one task
-    renders it, in time that grows with the square of its turns.
+    turn, then role and text, and repeated rows are turns of their own.  A row without
+    a conversation is one by itself.  A conversation is one text, so one task renders
+    it, in time that grows with the square of its turns.
     """
     template = template or ChatTemplate()
 
@@ -108,7 +108,8 @@ def format_conversations(
         return pd.DataFrame(rows, columns=["formatted", "rewrites_history", "turns"])
 
     filled = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(alias) for name, alias in ((role_col, "role"), (text_col, "text"))]
-    grouped = turns.select(F.col(conv_col), F.struct(F.col(turn_col).alias("turn"), *filled).alias("said")).groupBy(conv_col).agg(
+    alone = F.when(F.isnull(conv_col), F.monotonically_increasing_id()).alias("_alone")
+    grouped = turns.select(F.col(conv_col), alone, F.struct(F.col(turn_col).alias("turn"), *filled).alias("said")).groupBy(conv_col, "_alone").agg(
         F.sort_array(F.collect_list("said")).alias("said")
     )
     return grouped.select(conv_col, render("said").alias("_chat")).select(conv_col, "_chat.*")
