@@ -12,6 +12,7 @@ from recordflow.plans import ledger as lg
 from recordflow.plans import lookup as lk
 from recordflow.plans import migration as mg
 from recordflow.plans import replies as rp
+from recordflow.plans.bookings import event_booking_curve
 from recordflow.plans.batch_runs import claim_batches, run_batches
 from recordflow.session import new_run_dir
 from recordflow.sources.ledger_versions import change_ledger, read_ledger, start_ledger
@@ -211,6 +212,10 @@ def run_pending_batches_job(spark: SparkSession, data_dir: str, *, ledger_dir: s
     return _run(spark, data_dir, ledger_dir, False, "pending")
 
 
+def event_booking_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return event_booking_curve(_rsvps(spark, data_dir), read_table(spark, data_dir, "event_calendar"))
+
+
 def forecast_event_attendance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event: early reply counts, final yes count where the event is closed,
     and the model's forecast of the final yes count."""

@@ -283,3 +283,20 @@ SELECT r.rsvp_id, r.event_id, r.event_name, r.batch_id, r.member_id, r.member_na
 FROM r LEFT JOIN lookup l ON l.event_id = r.event_number
 WHERE 'rsvp-' || r.event_number = (SELECT archive_key FROM top)
 """
+
+EVENT_BOOKING_CURVE_SQL = f"""
+WITH starts AS (SELECT {strict_event_sql('event_id')} AS ev, min(starts_at) AS start FROM event_calendar
+  WHERE starts_at IS NOT NULL AND {strict_event_sql('event_id')} IS NOT NULL GROUP BY 1),
+cuts AS (SELECT ev, d, start - d * INTERVAL 24 HOUR AS cut FROM starts, range(0, 200) days(d)),
+named AS (SELECT DISTINCT {strict_event_sql('event_id')} AS ev, rsvp_id FROM rsvps),
+states AS (SELECT c.ev, c.d, r.rsvp_id, arg_max({{'e': {strict_event_sql('r.event_id')}, 'y': {RESP.replace('response', 'r.response')}, 'g': r.guests}},
+    {{'m': r.mtime, 'r': r.received_at, 'h': r.response IS NOT NULL, 'a': coalesce({RESP.replace('response', 'r.response')}, ''),
+      'g': coalesce(r.guests, -1), 'i': coalesce(r.member_id, -1), 'e': coalesce(r.event_id, '')}}) AS s
+  FROM cuts c JOIN named n ON n.ev = c.ev JOIN rsvps r ON r.rsvp_id = n.rsvp_id AND r.mtime <= c.cut GROUP BY ALL),
+counts AS (SELECT cuts.ev, cuts.d, count(*) FILTER (WHERE s.e = cuts.ev AND s.y = 'yes') AS yes,
+    coalesce(sum(1 + coalesce(s.g, 0)) FILTER (WHERE s.e = cuts.ev AND s.y = 'yes'), 0)::BIGINT AS attendees
+  FROM cuts LEFT JOIN states ON states.ev = cuts.ev AND states.d = cuts.d GROUP BY ALL)
+SELECT ev AS event_id, d::INTEGER AS days_before, yes AS yes_replies, attendees FROM (
+  SELECT *, lag(yes, 1, 0) OVER w AS yes_before, lag(attendees, 1, 0) OVER w AS before FROM counts WINDOW w AS (PARTITION BY ev ORDER BY d DESC))
+WHERE yes <> yes_before OR attendees <> before
+"""

@@ -15,9 +15,9 @@ from recordflow.plans import study_reports as rep
 from recordflow.plans import trial_reports as trials
 from recordflow.plans.study_changes import documents_after_changes, study_change_log
 from recordflow.session import new_run_dir, rename_to_new
-from recordflow.sources.delimited import read_delimited, set_aside
+from recordflow.sources.extracts import read_extracts
 from recordflow.sources.jsonl import OutputExistsError, read_json_lines, write_json_fanout, write_json_lines
-from recordflow.sources.tables import SCHEMAS, STUDY_TABLES, read_table, read_tables
+from recordflow.sources.tables import STUDY_TABLES, read_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +49,10 @@ def publish_documents(
 def study_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the study documents, write them to a working and a publish folder,
     and return the published records."""
-    docs = st.study_documents(study_tables(spark, data_dir))
+    return _written_documents(spark, st.study_documents(study_tables(spark, data_dir)))
+
+
+def _written_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     run = new_run_dir(spark, "study-documents")
     written = publish_documents(docs, f"{run}/work", f"{run}/publish")
     log.info("study documents: %d records written to %s", written, run)
@@ -247,19 +250,8 @@ def study_change_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def study_documents_from_extracts(spark: SparkSession, folder: str, *, sep: str = "|") -> DataFrame:
-    """The study documents from text extracts, one folder of files for each table.
-
-    Lists and records within a field are JSON text.  A line that does not fit its
-    table fails the job, since a document must not lose a value unnoticed; such lines
-    are set aside in the folder that the error names.
-    """
-    tables, aside = {}, new_run_dir(spark, "rejected-lines")
-    for name in STUDY_TABLES:
-        rows, rejected = read_delimited(spark, f"{folder}/{name}", SCHEMAS[name], sep=sep)
-        if count := set_aside(rejected, f"{aside}/{name}"):
-            raise ValueError(f"{count} lines do not fit the columns of {name}; see {aside}/{name}")
-        tables[name] = rows
-    return st.study_documents(tables)
+    """The study documents from a folder of text extracts, written like those of :func:`study_documents_job`."""
+    return _written_documents(spark, st.study_documents(read_extracts(spark, folder, sep=sep)))
 
 
 def publish_study_documents_job(

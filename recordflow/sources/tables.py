@@ -121,6 +121,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("lookup_keys", S),
         ("created_at", TS),
     ),
+    "event_calendar": _schema(("event_id", S), ("starts_at", TS)),
 }
 
 STUDY_CHILD_TABLES = (

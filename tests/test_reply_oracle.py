@@ -37,6 +37,7 @@ CASES = [
     ("claim_next_batch", rj.claim_next_batch_job, sql.CLAIM_NEXT_BATCH_SQL),
     ("release_stalled_batches", rj.release_stalled_batches_job, sql.RELEASE_STALLED_BATCHES_SQL),
     ("merge_batch_counts", rj.merge_batch_counts_job, sql.MERGE_BATCH_COUNTS_SQL),
+    ("event_booking_curve", rj.event_booking_curve_job, sql.EVENT_BOOKING_CURVE_SQL),
 ]
 
 
