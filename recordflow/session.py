@@ -151,12 +151,13 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """Visible data files under ``path``, recursively."""
     fs, jpath = _hadoop_path(spark, path)
+    folder = fs.makeQualified(jpath).toString()
     out = []
     it = fs.listFiles(jpath, True)
     while it.hasNext():
         p = it.next().getPath()
         rel = p.toString()
-        parts = rel[len(jpath.toString()):].split("/")
+        parts = rel[len(folder):].split("/")
         if any(seg.startswith("_") or seg.startswith(".") for seg in parts if seg):
             continue
         out.append(rel)

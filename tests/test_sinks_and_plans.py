@@ -17,7 +17,7 @@ from recordflow.sources import jsonl
 from recordflow.sources.archive import read_archive_folder
 from recordflow.sources.delimited import read_delimited, set_aside
 from recordflow.sources.publish import publish_json
-from recordflow.session import mark_unfinished
+from recordflow.session import data_files, mark_unfinished
 from recordflow.sources.tables import SCHEMAS, read_table
 
 
@@ -231,3 +231,10 @@ def test_each_delimited_file_is_bound_by_its_own_header(spark, scratch):
     rows, rejected = read_delimited(spark, f"{scratch}/export", schema, sep="|")
     assert sorted(map(tuple, rows.collect())) == [(1, "one"), (2, "two")]
     assert [r["name"] for r in rejected.collect()] == ["three"]
+
+
+def test_only_names_below_the_folder_hide_files(spark, scratch):
+    """A folder whose own name begins like a hidden file still shows what it holds."""
+    for parent in ("_a", ".b", "cd_"):
+        jsonl.write_json_lines(spark.range(3).coalesce(1), f"{scratch}/{parent}/x")
+        assert len(data_files(spark, f"{scratch}/{parent}/x")) == 1
