@@ -67,7 +67,7 @@ def forecast_event_attendance(
     and of the naive forecast "final = early yes", and the sizes of the splits.
     """
     feats = event_features(rsvps, early_days)
-    newest = rsvps.agg(F.max(F.unix_micros("mtime"))).first()[0]
+    newest = rsvps.agg(F.max(F.unix_micros("mtime"))).first()[0] or 0
     open_for = lambda days: F.unix_micros("opened") <= F.lit(newest - days * _DAY_MICROS)
     bucket = F.pmod(F.xxhash64("event_id"), F.lit(1000)) < F.lit(int(holdout_share * 1000))
     role = F.when(~open_for(early_days), "young").when(~open_for(observed_days), "open").when(bucket, "holdout").otherwise("train")
@@ -75,10 +75,13 @@ def forecast_event_attendance(
 
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     data = assembler.transform(feats).withColumn("label", F.col("final_yes").cast("double"))
-    model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0).fit(
-        data.where(F.col("role") == "train")
-    )
-    scored = model.transform(data).withColumn(
+    past = data.where(F.col("role") == "train")
+    if past.isEmpty():
+        # without past events the early answers are all that is known
+        predicted = data.withColumn("prediction", F.col("early_yes"))
+    else:
+        predicted = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0).fit(past).transform(data)
+    scored = predicted.withColumn(
         "predicted_yes", F.greatest(F.col("prediction"), F.col("early_yes"))
     )
     holdout = scored.where(F.col("role") == "holdout")

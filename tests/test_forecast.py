@@ -33,3 +33,10 @@ def test_early_features_ignore_later_changes_of_mind(spark):
     event = event_features(spark.createDataFrame(rows, columns)).first()
     assert (event["early_yes"], event["early_no"], event["early_replies"], event["early_guests"]) == (2, 1, 3, 2)
     assert event["final_yes"] == 2
+
+
+def test_no_replies_and_no_past_events(spark, small_dir):
+    rsvps = read_table(spark, small_dir, "rsvps")
+    assert forecast_event_attendance(rsvps.limit(0))[0].count() == 0
+    forecasts, _ = forecast_event_attendance(rsvps.where("mtime < '2026-03-12'"))
+    assert forecasts.where("role in ('train', 'holdout')").count() == 0 and forecasts.count() > 0
