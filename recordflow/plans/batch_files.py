@@ -35,9 +35,9 @@ _COLUMNS = {
 
 
 def _existing(spark: SparkSession, files: Iterable[str]) -> list[str]:
-    """Those of ``files`` that exist, found by listing each of their folders once."""
+    """Those of ``files`` that exist and have a header, found by listing each of their folders once."""
     files = sorted(set(files))
-    names = {folder: set(list_folder(spark, folder)) for folder in {file.rpartition("/")[0] for file in files}}
+    names = {folder: set(list_folder(spark, folder, least_bytes=1)) for folder in {file.rpartition("/")[0] for file in files}}
     return [file for file in files if file.rpartition("/")[2] in names[file.rpartition("/")[0]]]
 
 
@@ -46,7 +46,7 @@ def _same_form(path: str | F.Column) -> F.Column:
     return F.regexp_replace(F.regexp_replace(path, r"^file:", ""), r"(?<!:)/+", "/")
 
 
-def _read_lines(spark: SparkSession, batches: DataFrame, column: str, folder: str) -> tuple[DataFrame, DataFrame]:
+def read_lines(spark: SparkSession, batches: DataFrame, column: str, folder: str) -> tuple[DataFrame, DataFrame]:
     """All lines of the files in ``column``, and the files of which every line was read and fits."""
     named = [row[0] for row in batches.select(column).distinct().collect()]
     files, declared = _existing(spark, named), SCHEMAS[_FILES[column]]
@@ -57,6 +57,18 @@ def _read_lines(spark: SparkSession, batches: DataFrame, column: str, folder: st
     return lines, present.join(lines.where(F.col(CORRUPT).isNotNull()), column, "left_anti")
 
 
+def locate_files(batches: DataFrame, store: str | None = None) -> DataFrame:
+    """The paths of the three files of each ledger entry.
+
+    ``store`` is a folder that stands for the object store named by the ledger, with a
+    sub-folder for each bucket.
+    """
+    places = lg.resolve_batch_locations(batches)
+    if store is not None:
+        places = places.withColumns({c: F.regexp_replace(c, "^s3a://", f"{store}/") for c in _FILES})
+    return materialise(places.withColumns({c: _same_form(c) for c in _FILES}))
+
+
 def _orgs_by_event(events: DataFrame, orgs: DataFrame, batches: DataFrame) -> DataFrame:
     """The organisation of each event for each pair of lookup files; the event number is
     NULL where the id is none.  The greatest of several organisations counts."""
@@ -73,7 +85,7 @@ def _migrate(spark: SparkSession, batches: DataFrame, archive_path: str) -> tupl
     folder = f"{new_run_dir(spark, 'batch-files')}/lines"
     lines, sound = {}, batches
     for column in _FILES:
-        lines[column], whole = _read_lines(spark, batches, column, folder)
+        lines[column], whole = read_lines(spark, batches, column, folder)
         sound = sound.join(whole, column, "left_semi")
     sound = materialise(sound)
     lookup = materialise(_orgs_by_event(lines["event_lookup_path"], lines["org_lookup_path"], sound))
@@ -99,16 +111,11 @@ def migrate_batch_files(
     """Claim all claimable batches and migrate each from its own files.
 
     Returns ``(batch_id, archive_key, event_id, event_org_id, records)`` for each batch
-    and event number.  ``store`` is a folder that stands for the object store named by
-    the ledger, with a sub-folder for each bucket.
+    and event number.  ``store`` is as in :func:`locate_files`.
     """
     claimed = claim_batches(spark, ledger_dir, run)
     try:
-        batches = lg.resolve_batch_locations(claimed)
-        if store is not None:
-            batches = batches.withColumns({c: F.regexp_replace(c, "^s3a://", f"{store}/") for c in _FILES})
-        batches = materialise(batches.withColumns({c: _same_form(c) for c in _FILES}))
-        passed, groups = _migrate(spark, batches, archive_path)
+        passed, groups = _migrate(spark, locate_files(claimed, store), archive_path)
     except Exception:
         finish_batches(spark, ledger_dir, run, claimed, None)
         raise

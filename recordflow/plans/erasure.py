@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from recordflow.operators.lookup_join import attach_lookup, materialise
 from recordflow.plans.migration import read_day_archive
 from recordflow.session import path_exists, write_note
-from recordflow.sources.archive import write_archive
-from recordflow.sources.jsonl import write_json_lines
+from recordflow.sources.archive import replace_folders
 
 
 def _copy_others(spark: SparkSession, archive: str, members: DataFrame, work_dir: str) -> None:
@@ -47,9 +46,7 @@ def erase_members(spark: SparkSession, archive: str, members: DataFrame, work_di
     report = spark.read.parquet(f"{work_dir}/report")
     if not path_exists(spark, f"{work_dir}/_finished"):
         others = spark.read.parquet(f"{work_dir}/others")
-        write_archive(others, archive, ["day"], replace_folders=True, range_columns=["mtime", "rsvp_id"])
-        emptied = report.join(others.select("day").distinct(), "day", "left_anti")
-        for row in emptied.select("day").collect():
-            write_json_lines(others.drop("day").limit(0), f"{archive}/day={row['day']}", overwrite=True)
+        days = [row["day"] for row in report.select("day").collect()]
+        replace_folders(others, archive, "day", days, range_columns=["mtime", "rsvp_id"])
         write_note(spark, f"{work_dir}/_finished", {})
     return report

@@ -177,6 +177,14 @@ def add_arrived_records(ledger: DataFrame, arrived: DataFrame, *, changes: bool
     return _merge(ledger, upd, values, F.col("_records"), changes)
 
 
+def correct_batch_counts(ledger: DataFrame, differences: DataFrame, *, changes: bool = False) -> DataFrame:
+    """Add ``(process_id, records, keys)``, which may be negative, to the counts of migrated batches; statuses stay."""
+    upd = differences.select(F.col("process_id").alias("_pid"), F.col("records").alias("_records"), F.col("keys").alias("_keys"))
+    grown = lambda count, by: F.coalesce(count, F.lit(0)) + F.col(by)
+    values = {"migrated_count": grown("migrated_count", "_records"), "keys_count": grown("keys_count", "_keys")}
+    return _merge(ledger, upd, values, F.col("_records"), changes)
+
+
 def completion_updates(totals: DataFrame) -> DataFrame:
     """Ledger updates for migrated batches from ``(batch_id, records, keys)``."""
     return totals.select(

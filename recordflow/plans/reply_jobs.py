@@ -228,8 +228,6 @@ def forecast_event_attendance_job(spark: SparkSession, data_dir: str) -> DataFra
 def archive_key_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate all replies, then read back the records of the largest archive key
     (ties by key), touching only that key's bucket folder."""
-    from pyspark.sql import types as T
-
     rsvps = _rsvps(spark, data_dir)
     path = f"{new_run_dir(spark, 'migration')}/archive"
     groups, _ = mg.migrate_replies(rsvps, lk.event_org_lookup(rsvps, _orgs(spark, data_dir)), path)
@@ -237,9 +235,4 @@ def archive_key_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
         groups.groupBy("archive_key").agg(F.sum("records").alias("n"))
         .orderBy(F.desc("n"), F.asc("archive_key")).first()["archive_key"]
     )
-    schema = T.StructType(SCHEMAS["rsvps"].fields + [
-        T.StructField("event_number", T.IntegerType()),
-        T.StructField("archive_key", T.StringType()),
-        T.StructField("event_org_id", T.StringType()),
-    ])
-    return mg.read_archive_key(spark, path, key, schema)
+    return mg.read_archive_key(spark, path, key, mg.ARCHIVED_SCHEMA)

@@ -94,10 +94,11 @@ def mark_finished(spark: SparkSession, path: str) -> None:
     fs.delete(marker, False)
 
 
-def list_folder(spark: SparkSession, path: str) -> list[str]:
-    """Names of what lies in a folder; none if it doesn't exist."""
+def list_folder(spark: SparkSession, path: str, *, least_bytes: int = 0) -> list[str]:
+    """Names of what lies in a folder and has ``least_bytes``; none if it doesn't exist."""
     fs, jpath = _hadoop_path(spark, path)
-    return [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
+    statuses = fs.listStatus(jpath) if fs.exists(jpath) else []
+    return [status.getPath().getName() for status in statuses if not least_bytes or status.getLen() >= least_bytes]
 
 
 def rename_to_new(spark: SparkSession, source: str, target: str) -> bool:

@@ -13,7 +13,7 @@ empty table instead of an error.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +53,19 @@ def write_archive(
     )
 
 
+def replace_folders(
+    rows: DataFrame, path: str, column: str, values: Iterable[dt.date | int], *, range_columns: Sequence[str] = ()
+) -> None:
+    """Make ``rows`` all that the folders ``values`` of an archive hold; other folders stay.
+
+    It can be repeated after a stop, so ``rows`` must not come from these folders.
+    """
+    write_archive(rows, path, [column], replace_folders=True, range_columns=range_columns)
+    filled = {row[0] for row in rows.select(column).distinct().collect()}
+    for value in set(values) - filled:
+        write_json_lines(rows.drop(column).limit(0), f"{path}/{column}={value}", overwrite=True)
+
+
 def read_archive(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a whole archive (all partition folders) with a declared schema.
 

@@ -77,7 +77,7 @@ def change_ledger(
     if another writer was faster, so it must take all it knows of the ledger from its
     argument.  ``run`` names the writer in the history.  A stream passes its own name
     and the number of the micro-batch; one that is in the ledger already changes
-    nothing and gives None.
+    nothing and gives None.  So does any job that may be repeated, with number 0.
     """
     while True:
         newest = newest_version(spark, ledger_dir)
