@@ -34,6 +34,15 @@ def _neg_micros(ts: str) -> Column:
     return -F.unix_micros(F.col(ts))
 
 
+def first_copy_order() -> Column:
+    """A copy of a reply as a struct, of which the greatest is the copy that :func:`distinct_replies` keeps."""
+    resp = normalise_response("response")
+    return F.struct(
+        _neg_micros("received_at").alias("_r"), resp.isNotNull().alias("_has"), resp.alias("response"),
+        "guests", "member_id", "event_id", "batch_id", "received_at",
+    )
+
+
 def distinct_replies(rsvps: DataFrame) -> DataFrame:
     """One row per ``(rsvp_id, mtime)``: the copy received first.
 
@@ -41,20 +50,7 @@ def distinct_replies(rsvps: DataFrame) -> DataFrame:
     response, guests, member_id, event_id and batch_id (NULL lowest).  The
     response is returned trimmed and lower-cased.
     """
-    resp = normalise_response("response")
-    best = F.max(
-        F.struct(
-            _neg_micros("received_at").alias("_r"),
-            resp.isNotNull().alias("_has"),
-            resp.alias("response"),
-            F.col("guests"),
-            F.col("member_id"),
-            F.col("event_id"),
-            F.col("batch_id"),
-            F.col("received_at"),
-        )
-    ).alias("b")
-    return rsvps.groupBy("rsvp_id", "mtime").agg(best).select(
+    return rsvps.groupBy("rsvp_id", "mtime").agg(F.max(first_copy_order()).alias("b")).select(
         "rsvp_id", "mtime", "b.event_id", "b.batch_id", "b.member_id", "b.response",
         "b.guests", "b.received_at",
     )

@@ -1,15 +1,17 @@
 """Structured Streaming versions of the reply jobs.
 
 Replies arrive as files in roughly ``received_at`` order, up to ten days after
-the member replied, and none may be dropped as late.  So no watermark filters
-them and no state is kept in executors: each micro-batch is reduced natively to
-one copy per ``(rsvp_id, mtime)`` and written to a folder of its own, which is
-replaced if the micro-batch is replayed after a failure.
-
-Readers reduce the folders again by the same rule.  The rule picks the same copy
-in whatever order copies arrive and however they are split over micro-batches, so
-the results equal those of the batch jobs.  Attendance, which is asked for often, is
-kept current instead: see :mod:`recordflow.streaming.event_totals`.
+the member replied, and none may be dropped as late.
+
+The archive holds every reply once, so its day folders can be read by any job.  Spark
+keeps the copies of each reply as state: one that comes again adds nothing, and one that
+was received before the archived copy takes its place.
+
+For hourly counts and reply states no state is kept.  Each micro-batch is reduced to one
+copy per ``(rsvp_id, mtime)`` and written to a folder of its own, which is replaced if the
+micro-batch is replayed after a failure.  Readers reduce the folders again by the same
+rule, which picks the same copy in whatever order copies arrive.  Attendance, which is
+asked for often, is kept current instead: see :mod:`recordflow.streaming.event_totals`.
 """
 
 from __future__ import annotations
@@ -21,14 +23,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.functions.text import normalise_response
 from recordflow.functions.timekeys import utc_day
+from recordflow.operators.lookup_join import attach_lookup, materialise
 from recordflow.plans import ledger as lg
 from recordflow.plans.replies import (
     distinct_replies,
+    first_copy_order,
     hourly_replies_per_event,
     latest_reply_state,
 )
-from recordflow.sources.archive import CODEC
-from recordflow.sources.jsonl import TIMESTAMP_FORMAT
+from recordflow.session import delete_own_folder, path_exists
+from recordflow.sources.archive import read_archive, write_archive
 from recordflow.sources.ledger_versions import change_ledger
 from recordflow.sources.tables import SCHEMAS
 
@@ -53,48 +57,88 @@ def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
 
 # --- archive -----------------------------------------------------------------------
 
+ARCHIVE_SCHEMA = T.StructType(
+    COPY_SCHEMA.fields + [T.StructField("day", T.DateType()), T.StructField("batch", T.LongType())]
+)
+_REPLY = ["rsvp_id", "mtime"]
+
+
+def _first_copies(replies: DataFrame, keep_days: int | None) -> DataFrame:
+    """Copies that a micro-batch adds to the archive, or puts (``replaces``) in place of archived ones."""
+    if keep_days is not None:
+        replies = replies.withWatermark("mtime", f"{keep_days} days")
+    # all rows of a micro-batch have the same time, also when it is replayed
+    arrived = replies.withColumn("arrived", F.current_timestamp())
+    # copies of one reply are few, so the set is small
+    seen = F.collect_set(F.struct(first_copy_order().alias("copy"), "arrived")).alias("seen")
+    kept = arrived.groupBy(*_REPLY).agg(seen).withColumn("now", F.current_timestamp())
+    first = lambda some: F.array_max(F.transform(some, lambda one: one["copy"]))
+    earlier = F.filter("seen", lambda one: one["arrived"] != F.col("now"))
+    states = kept.select(*_REPLY, first(F.col("seen")).alias("copy"), first(earlier).alias("archived")).where("not copy <=> archived")
+    return states.select(*_REPLY, *[f"copy.{c}" for c in COPY_COLUMNS[2:]], F.col("archived").isNotNull().alias("replaces"))
+
+
+def _write_folders(rows: DataFrame, archive: str) -> None:
+    # ranges of equal size: nearly all of a live micro-batch has the same day
+    write_archive(rows, archive, ["day", "batch"], replace_folders=True, range_columns=["mtime", "rsvp_id"])
+
+
+def _read_folders(spark: SparkSession, archive: str) -> DataFrame:
+    return read_archive(spark, archive, ARCHIVE_SCHEMA)
+
+
+def _replace_copies(copies: DataFrame, archive: str, content: str) -> None:
+    """Put ``copies`` in place of those archived for the same replies.
+
+    Only the folders that hold these are rewritten, from ``content``, where a replayed
+    micro-batch finds them whole if it was stopped meanwhile.
+    """
+    spark = copies.sparkSession
+    if not path_exists(spark, f"{content}/_SUCCESS"):
+        # as literals the days keep other folders from being read
+        days = [row["day"] for row in copies.select("day").distinct().collect()]
+        archived = _read_folders(spark, archive).where(F.col("day").isin(days))
+        replaced = materialise(copies.select(*_REPLY))
+        places = materialise(attach_lookup(archived.select(*_REPLY, "day", "batch"), replaced, _REPLY, how="left_semi", materialised=True))
+        rewritten = attach_lookup(archived, places.select("day", "batch").distinct(), ["day", "batch"], how="left_semi")
+        others = attach_lookup(rewritten, replaced, _REPLY, how="left_anti", materialised=True)
+        others.unionByName(copies.drop("day").join(places, _REPLY)).write.mode("overwrite").parquet(content)
+    _write_folders(spark.read.parquet(content), archive)
+
+
 def archive_reply_stream(
-    replies: DataFrame, archive: str, checkpoint: str, *, trigger: dict | None = None
+    replies: DataFrame, archive: str, checkpoint: str, *, trigger: dict | None = None, keep_days: int | None = None
 ) -> StreamingQuery:
-    """Append the distinct replies of each micro-batch to bzip2 JSON-lines folders by UTC day of ``mtime``.
+    """Archive each reply once, as bzip2 JSON lines in folders by UTC day of ``mtime``.
+
+    A micro-batch writes ``archive/day=<d>/batch=<id>/``; a replayed one replaces only its
+    own folders.  The copy received first is archived.  In the rare case that it arrives
+    after another one, the folder of that one is rewritten.
 
-    Each micro-batch writes ``archive/day=<d>/batch=<id>/`` with dynamic partition
-    overwrite, so a replayed one replaces only its own files.  A copy of a reply
-    archived before is resolved by :func:`read_stream_archive`.
+    Copies are remembered for good, so no reply is lost or repeated however late it comes.
+    ``keep_days`` bounds this state: replies whose ``mtime`` lies more days than that before
+    the newest one are then dropped.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            distinct_replies(batch)
-            .withColumns({"day": utc_day("mtime"), "batch": F.lit(batch_id).cast("long")})
-            # ranges of equal size: nearly all of a live micro-batch has the same day
-            .repartitionByRange("day", "mtime", "rsvp_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("compression", CODEC)
-            .option("timestampFormat", TIMESTAMP_FORMAT)
-            .option("timeZone", "UTC")
-            .partitionBy("day", "batch")
-            .json(archive)
-        )
-
-    return _start(replies.writeStream.foreachBatch(write), checkpoint, trigger)
-
+        spark, work = batch.sparkSession, f"{archive}/_unfinished/{batch_id}"
+        resumed = path_exists(spark, f"{work}/content")
+        batch.withColumn("day", utc_day("mtime")).write.mode("overwrite").parquet(f"{work}/copies")
+        copies = spark.read.parquet(f"{work}/copies")
+        _write_folders(copies.where("not replaces").drop("replaces").withColumn("batch", F.lit(batch_id).cast("long")), archive)
+        earlier = copies.where("replaces").drop("replaces")
+        if not earlier.isEmpty():
+            _replace_copies(earlier, archive, f"{work}/content")
+        # what a stopped run left stays
+        delete_own_folder(spark, f"{work}/copies" if resumed else work)
 
-ARCHIVE_SCHEMA = T.StructType(
-    COPY_SCHEMA.fields + [T.StructField("day", T.DateType()), T.StructField("batch", T.LongType())]
-)
+    writer = _first_copies(replies, keep_days).writeStream.outputMode("update").foreachBatch(write)
+    return _start(writer, checkpoint, trigger)
 
 
 def read_stream_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """The archived replies, each once as the copy received first, with their ``day``."""
-    copies = (
-        spark.read.schema(ARCHIVE_SCHEMA)
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .option("timeZone", "UTC")
-        .json(archive)
-    )
-    return distinct_replies(copies).withColumn("day", utc_day("mtime"))
+    """The archived replies with their ``day``."""
+    return _read_folders(spark, archive).drop("batch")
 
 
 # --- per-micro-batch tables ---------------------------------------------------------
