@@ -8,7 +8,8 @@ one by one, in every window that holds the seed: enough equal words prove the le
 
 The benchmark is handled in blocks of a stated number of seeds, each broadcast
 to one pass over the documents, so that a large benchmark costs more passes and
-not more memory.  Only the words around hits are shuffled.
+not more memory.  The words of items are not broadcast with the seeds but joined to the
+hits.  Only the words around hits are shuffled.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ MASKS = {
     15: ("11101011", "11001000111", "10110010011"),
 }
 BLOCK_SEEDS = 1_000_000
+#: Passages of up to 48 word hashes each that are broadcast to the hits; more are joined by a shuffle.
+BROADCAST_PASSAGES = 100_000
 
 
 def _seed(start: Column, mask: str) -> Column:
@@ -79,19 +82,23 @@ def find_leaks(
     for length in [row["length"] for row in items.select("length").distinct().collect()] or [window]:
         for mask in masks[max(least for least in masks if least <= length)]:
             lengths[mask].append(length)
-    # the item's words in whole blocks around the seed, so that seeds close to each other share them
-    first = F.greatest(F.lit(0), F.col("at") - F.col("at") % window - window)
+    # a seed is compared with the three blocks of item words around it, so seeds close to each other share them
+    first_at = lambda at: F.greatest(F.lit(0), at - at % window - window)
+    first, last = first_at(F.col("at")), first_at(F.size("words") - 1)
     seeds = materialise(_with_seeds(items, {mask: F.col("length").isin(of) for mask, of in lengths.items()}).select(
-        F.col("row").alias("item_row"), F.col("id").alias("item"), (F.col("at") - first).alias("ahead"), first.alias("first"),
-        F.slice("words", first + 1, F.lit(3 * window)).alias("there"), "seed",
+        F.col("row").alias("item_row"), (F.col("at") - first).alias("ahead"), first.alias("first"),
+        F.least(F.size("words") - first, F.lit(3 * window)).alias("span"), "seed",
     ))
+    passages = items.select("row", "id", "words", F.explode(F.sequence(F.lit(0), last, F.lit(window))).alias("first")).select(
+        F.col("row").alias("item_row"), F.col("id").alias("item"), "first", F.slice("words", F.col("first") + 1, F.lit(3 * window)).alias("there")
+    )
     places = _with_seeds(word_hashes(docs, id_col, text_col, GAPS), dict.fromkeys(lengths, F.lit(True)))
     begin = F.col("at") - F.col("ahead")
     # an item may begin before the document does
     missing = F.greatest(F.lit(0), -F.col("begin"))
     here = F.concat(
         F.array_repeat(F.lit(None).cast("long"), missing),
-        F.slice("words", F.greatest(F.lit(0), F.col("begin")) + 1, F.size("there") - missing),
+        F.slice("words", F.greatest(F.lit(0), F.col("begin")) + 1, F.col("span") - missing),
     )
     blocks = max(1, -(-seeds.count() // block_seeds))
     found = []
@@ -99,13 +106,12 @@ def find_leaks(
         part = seeds.where(F.pmod("seed", F.lit(blocks)) == block) if blocks > 1 else seeds
         found.append(
             places.join(F.broadcast(part), "seed")
-            .select("row", "id", "words", "item_row", "item", "first", "there", begin.alias("begin"))
-            .select("row", "id", "item_row", "item", "first", "begin", here.alias("here"), "there")
+            .select("row", "id", "words", "item_row", "first", "span", begin.alias("begin"))
+            .select("row", "id", "item_row", "first", "begin", here.alias("here"))
         )
     # several seeds hit the same words; they are compared once
-    hits = reduce(DataFrame.unionByName, found).groupBy("row", "id", "item_row", "item", "first", "begin").agg(
-        F.first("here").alias("here"), F.first("there").alias("there")
-    )
+    hits = reduce(DataFrame.unionByName, found).groupBy("row", "id", "item_row", "first", "begin").agg(F.first("here").alias("here"))
+    hits = attach_lookup(hits, passages, ["item_row", "first"], how="inner", max_broadcast_rows=BROADCAST_PASSAGES)
     length = F.least(F.lit(window), F.size("there"))
     part_of = lambda words, start: F.slice(words, start + 1, length)
 
