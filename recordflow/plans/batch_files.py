@@ -69,15 +69,17 @@ def locate_files(batches: DataFrame, store: str | None = None) -> DataFrame:
     return materialise(places.withColumns({c: _same_form(c) for c in _FILES}))
 
 
-def _orgs_by_event(events: DataFrame, orgs: DataFrame, batches: DataFrame) -> DataFrame:
-    """The organisation of each event for each pair of lookup files; the event number is
-    NULL where the id is none.  The greatest of several organisations counts."""
-    pairs = batches.select("event_lookup_path", "org_lookup_path").distinct()
+def _orgs_by_event(events: DataFrame, orgs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The organisation of each event for each of ``pairs``, which number the pairs of lookup
+    files as ``lookup``; the event number is NULL where the id is none.  The greatest of
+    several organisations counts."""
     best = orgs.where("event_org_id is not null").groupBy("org_lookup_path", "rsvp_id").agg(F.max("event_org_id").alias("event_org_id"))
-    named = attach_lookup(events.where("event_id is not null").select("event_lookup_path", "rsvp_id", "event_id"), pairs, "event_lookup_path", how="inner")
-    return named.join(best, ["org_lookup_path", "rsvp_id"]).groupBy(
-        "event_lookup_path", "org_lookup_path", lenient_event_number("event_id").alias("event_number")
-    ).agg(F.max("event_org_id").alias("event_org_id"))
+    named = attach_lookup(
+        events.where("event_id is not null").select("event_lookup_path", "rsvp_id", "event_id"), pairs, "event_lookup_path", how="inner", materialised=True
+    )
+    return named.join(best, ["org_lookup_path", "rsvp_id"]).groupBy("lookup", lenient_event_number("event_id").alias("event_number")).agg(
+        F.max("event_org_id").alias("event_org_id")
+    )
 
 
 def _migrate(spark: SparkSession, batches: DataFrame, archive_path: str) -> tuple[DataFrame, DataFrame]:
@@ -88,21 +90,25 @@ def _migrate(spark: SparkSession, batches: DataFrame, archive_path: str) -> tupl
         lines[column], whole = read_lines(spark, batches, column, folder)
         sound = sound.join(whole, column, "left_semi")
     sound = materialise(sound)
-    lookup = materialise(_orgs_by_event(lines["event_lookup_path"], lines["org_lookup_path"], sound))
-    sound = sound.join(lookup.where("event_number is null"), ["event_lookup_path", "org_lookup_path"], "left_anti")
-    batch_of_file = materialise(sound.select("data_path", F.col("process_id").alias("batch_id")))
-    records = attach_lookup(lines["data_path"].drop("batch_id", CORRUPT, FILE), batch_of_file, "data_path", how="inner", materialised=True)
+    files = ["event_lookup_path", "org_lookup_path"]
+    pairs = materialise(sound.select(*files).distinct().withColumn("lookup", F.monotonically_increasing_id()))
+    lookup = materialise(_orgs_by_event(lines["event_lookup_path"], lines["org_lookup_path"], pairs))
+    sound = sound.join(pairs, files).join(lookup.where("event_number is null"), "lookup", "left_anti")
+    batch_of_file = materialise(sound.select("data_path", F.col("process_id").alias("batch_id"), "lookup"))
+    records = attach_lookup(
+        lines["data_path"].drop("batch_id", CORRUPT, FILE), batch_of_file.drop("lookup"), "data_path", how="inner", materialised=True
+    )
     groups = count_groups(records, lenient_event_number)
     totals = batch_of_file.select("batch_id").join(batch_statistics(groups), "batch_id", "left").na.fill(0)
     passed = materialise(totals.where("invalid = 0"))
-    orgs = materialise(sound.select(F.col("process_id").alias("batch_id"), "event_lookup_path", "org_lookup_path").join(
-        lookup, ["event_lookup_path", "org_lookup_path"]
-    ).select("batch_id", "event_number", "event_org_id"))
+    # lookup files name the events of all batches of a day, so only those that a batch has are paired with it
+    numbered = groups.join(passed.select("batch_id"), "batch_id", "left_semi").join(batch_of_file.select("batch_id", "lookup"), "batch_id")
+    groups = materialise(numbered.join(lookup, ["lookup", "event_number"], "left").drop("lookup"))
+    orgs = groups.select("batch_id", "event_number", "event_org_id")
     with_org = lambda rows: attach_lookup(rows, orgs, ["batch_id", "event_number"], materialised=True)
-    groups = groups.join(passed.select("batch_id"), "batch_id", "left_semi")
     migrated = records.join(passed.select("batch_id"), "batch_id", "left_semi").select(*SCHEMAS["rsvps"].names)
     archive_run(migrated, groups, archive_path, transforms=[with_org], event_number=lenient_event_number)
-    return passed, with_org(groups)
+    return passed, groups
 
 
 def migrate_batch_files(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from recordflow.plans import batch_files
 from recordflow.plans.batch_files import migrate_batch_files
 from recordflow.sources.ledger_versions import read_ledger, start_ledger
 from recordflow.sources.tables import SCHEMAS
@@ -47,3 +48,28 @@ def test_a_bad_file_fails_only_the_batches_that_name_it(spark, tmp_path):
     assert ledger == {
         "good": ("COMPLETED", 3, 2), "other": ("COMPLETED", 1, 1), "missing": waiting, "event": waiting, "line": waiting, "pair": waiting
     }
+
+
+def test_tables_kept_on_the_way_do_not_pair_every_batch_with_every_event(spark, tmp_path, monkeypatch):
+    (tmp_path / "bucket").mkdir()
+    numbers, write = range(1, 21), lambda name, lines: (tmp_path / "bucket" / name).write_text("\n".join(lines) + "\n")
+    for number in numbers:
+        write(f"{number}.csv", [HEADER, reply(number, number)])
+    write("events.csv", ["rsvp_id,event_id", *[f"{number},{number}" for number in numbers]])
+    write("orgs.csv", ["rsvp_id,event_org_id", *[f"{number},org-{number}" for number in numbers]])
+    row = lambda number: {
+        "process_id": str(number), "data_key": f"s3://bucket/{number}.csv", "verified_status": "COMPLETED", "migrated_status": "PENDING",
+        "lookup_keys": "s3://bucket/events.csv,s3://bucket/orgs.csv",
+    }
+    rows = [tuple(row(number).get(field) for field in SCHEMAS["batches"].names) for number in numbers]
+    start_ledger(spark.createDataFrame(rows, SCHEMAS["batches"]), f"{tmp_path}/ledger")
+    kept, materialise = [], batch_files.materialise
+
+    def counted(table):
+        kept.append(materialise(table))
+        return kept[-1]
+
+    monkeypatch.setattr(batch_files, "materialise", counted)
+    groups = migrate_batch_files(spark, f"{tmp_path}/ledger", f"{tmp_path}/archive", store=str(tmp_path))
+    assert sorted(map(tuple, groups.collect())) == sorted((str(n), f"rsvp-{n}", n, f"org-{n}", 1) for n in numbers)
+    assert max(table.count() for table in kept) == len(numbers)
