@@ -69,11 +69,11 @@ def _changes(replies: DataFrame) -> DataFrame:
 
 
 def _add(totals: DataFrame | None, changes: DataFrame) -> DataFrame:
-    paired = changes.where("event_org_id is not null").select(
-        required_event_number("event_id").alias("event_id"), *[F.lit(0).cast("long").alias(name) for name in COUNTS], "event_org_id"
-    )
-    counted = changes.where("event_org_id is null").withColumn("event_id", strict_int("event_id")).where("event_id is not null")
-    rows = paired.unionByName(counted) if totals is None else totals.unionByName(paired).unionByName(counted)
+    # in one pass, since each further one would go through the state again
+    number = F.when(F.col("event_org_id").isNotNull(), required_event_number("event_id")).otherwise(strict_int("event_id"))
+    rows = changes.withColumn("event_id", number).where("event_id is not null")
+    if totals is not None:
+        rows = totals.unionByName(rows)
     return rows.groupBy("event_id").agg(*[F.sum(name).alias(name) for name in COUNTS], F.max("event_org_id").alias("event_org_id"))
 
 

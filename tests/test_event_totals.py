@@ -46,3 +46,13 @@ def test_an_event_moves_with_all_its_replies_and_bad_ids_fail(spark, tmp_path):
     assert arrive(reply(2, "7")) == [("org-b", 1, 2, 4)]
     with pytest.raises(Exception, match="not a 32-bit integer"):
         arrive(reply(3, "seven"))
+
+
+def test_a_micro_batch_goes_through_the_state_once(spark, tmp_path):
+    row = {"rsvp_id": 1, "event_id": "7", "event_name": "made up", "batch_id": "b", "member_name": "A", "response": "yes", "guests": 1}
+    reply = tuple(row.get(name) for name in SCHEMAS["rsvps"].names)
+    spark.createDataFrame([reply], SCHEMAS["rsvps"]).write.parquet(f"{tmp_path}/in")
+    query = et.event_totals_stream(reply_stream(spark, f"{tmp_path}/in"), f"{tmp_path}/t", f"{tmp_path}/c")
+    query.awaitTermination()
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["numRowsTotal"] == 1
