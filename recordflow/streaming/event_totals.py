@@ -25,6 +25,7 @@ from recordflow.functions.events import required_event_number, strict_int
 from recordflow.functions.text import normalise_response
 from recordflow.plans.lookup import org_per_reply
 from recordflow.session import delete_own_folder, list_folder, path_exists
+from recordflow.streaming.replies import start_keeping_replies
 
 COUNTS = ("yes_replies", "no_replies", "guests", "replies")
 CHANGE = T.StructType([
@@ -105,8 +106,8 @@ def event_totals_stream(
             for part in ("events", "organisations"):
                 delete_own_folder(spark, f"{table}/{part}/version={old}")
 
-    writer = _changes(paired).writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    writer = _changes(paired).writeStream.outputMode("update").foreachBatch(write)
+    return start_keeping_replies(replies.sparkSession, writer, checkpoint, trigger)
 
 
 def _newest(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,7 +48,7 @@ def test_an_event_moves_with_all_its_replies_and_bad_ids_fail(spark, tmp_path):
         arrive(reply(3, "seven"))
 
 
-def test_a_micro_batch_goes_through_the_state_once(spark, tmp_path):
+def test_a_micro_batch_goes_through_the_state_once_and_keeps_it_on_disk(spark, tmp_path):
     row = {"rsvp_id": 1, "event_id": "7", "event_name": "made up", "batch_id": "b", "member_name": "A", "response": "yes", "guests": 1}
     reply = tuple(row.get(name) for name in SCHEMAS["rsvps"].names)
     spark.createDataFrame([reply], SCHEMAS["rsvps"]).write.parquet(f"{tmp_path}/in")
@@ -56,3 +56,5 @@ def test_a_micro_batch_goes_through_the_state_once(spark, tmp_path):
     query.awaitTermination()
     (state,) = query.lastProgress["stateOperators"]
     assert state["numRowsTotal"] == 1
+    assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+    assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", None) is None
