@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from recordflow.operators.lookup_join import attach_lookup, materialise
 from recordflow.plans.migration import read_day_archive
-from recordflow.session import path_exists, write_note
+from recordflow.session import delete_own_folder, path_exists, write_note
 from recordflow.sources.archive import replace_folders
 
 
 def _copy_others(spark: SparkSession, archive: str, members: DataFrame, work_dir: str) -> None:
     """Copy the replies that stay, of all days that lose some, and count those that go."""
-    replies = read_day_archive(spark, archive)
+    # the archive's compressed text is slow to read, so it is read once
+    read_day_archive(spark, archive).write.mode("overwrite").parquet(f"{work_dir}/replies")
+    replies = spark.read.parquet(f"{work_dir}/replies")
     named = attach_lookup(replies.select("rsvp_id", "member_id"), members.select("member_id").distinct(), "member_id", how="left_semi")
     erased = materialise(named.select("rsvp_id").distinct())
     per_day = attach_lookup(replies.select("rsvp_id", "day"), erased, "rsvp_id", how="left_semi", materialised=True)
@@ -29,6 +31,8 @@ def _copy_others(spark: SparkSession, archive: str, members: DataFrame, work_dir
     days = [row["day"] for row in report.select("day").collect()]
     others = attach_lookup(replies.where(F.col("day").isin(days)), erased, "rsvp_id", how="left_anti", materialised=True)
     others.write.mode("overwrite").parquet(f"{work_dir}/others")
+    # it has the erased replies too
+    delete_own_folder(spark, f"{work_dir}/replies")
     report.write.mode("overwrite").parquet(f"{work_dir}/report")
 
 
