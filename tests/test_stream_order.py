@@ -64,3 +64,12 @@ def test_archive_folders_hold_each_reply_once_also_when_a_stopped_micro_batch_is
             arrive(_reply(1, "maybe", 5, 6), _reply(3, "no", 6, 11))  # received first, arrives last
     arrive(_reply(4, "no", 6, 12))
     assert lines() == [(1, "maybe", "2026-03-05"), (2, "yes", "2026-03-05"), (3, "no", "2026-03-06"), (4, "no", "2026-03-06")]
+
+
+def test_the_archive_stream_keeps_its_state_on_disk(spark):
+    run = new_run_dir(spark, "stream-state")
+    spark.createDataFrame([_reply(1, "no", 20, 20)], SCHEMAS["rsvps"]).write.parquet(f"{run}/in")
+    query = rs.archive_reply_stream(rs.reply_stream(spark, f"{run}/in"), f"{run}/a", f"{run}/c")
+    query.awaitTermination()
+    (state,) = query.lastProgress["stateOperators"]
+    assert any(name.startswith("rocksdb") for name in state["customMetrics"])
