@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from recordflow.plans import batch_files
 from recordflow.plans.batch_files import migrate_batch_files
+from recordflow.sources.delimited import files_by_header
 from recordflow.sources.ledger_versions import read_ledger, start_ledger
 from recordflow.sources.tables import SCHEMAS
 
@@ -73,3 +74,15 @@ def test_tables_kept_on_the_way_do_not_pair_every_batch_with_every_event(spark,
     groups = migrate_batch_files(spark, f"{tmp_path}/ledger", f"{tmp_path}/archive", store=str(tmp_path))
     assert sorted(map(tuple, groups.collect())) == sorted((str(n), f"rsvp-{n}", n, f"org-{n}", 1) for n in numbers)
     assert max(table.count() for table in kept) == len(numbers)
+
+
+def test_reading_a_header_takes_few_calls_to_the_jvm(spark, tmp_path, monkeypatch):
+    files = [str(tmp_path / f"{number}.csv") for number in range(60)]
+    for file in files:
+        with open(file, "w") as stream:
+            stream.write("a,b\n1,2\n")
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *args, **kwargs: calls.append(1) or send(*args, **kwargs))
+    assert files_by_header(spark, files, ",") == {("a", "b"): files}
+    assert len(calls) < 15 * len(files)
